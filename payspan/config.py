@@ -59,3 +59,6 @@ class ReportConfig:
 
 
 LEGACY_CONFIG = ReportConfig(current_department=RANGER_HR_DEPARTMENT)
+
+# Org group codes of the three ranger groups (HR department 104).
+RANGER_GROUP_CODES: tuple[str, ...] = ("2010", "2011", "2013")

@@ -231,3 +231,8 @@ def batch_year_classification(pay_batch: DataFrame, config: ReportConfig = Repor
         F.lit("reversed").alias("Class"), F.lit(0).cast("int").alias("InYearDays"),
     )
     return forward.unionByName(reversed_)
+
+
+def pay_period_labels(pay_batch: DataFrame) -> DataFrame:
+    """The legacy printed pay period of every distinct batch."""
+    return distinct_batches(pay_batch).select("PayBatchID", D.pay_period_text("StartDate", "EndDate").alias("PayPeriod"))
