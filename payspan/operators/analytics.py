@@ -333,8 +333,11 @@ def journal_earnings_reconciliation(tables: PayrollTables, payroll_type: int = 1
     earned = on_entries.unionByName(bonus).groupBy(*key).agg(
         F.sum("TransactionAmount").cast(TOTAL).alias("Earned")
     )
-    both = posted.join(earned, key, "full_outer")
-    return both.where(~F.col("Posted").eqNullSafe(F.col("Earned")) | F.col("Posted").isNull() | F.col("Earned").isNull()).select(
+    both = posted.withColumn("_posted", F.lit(True)).join(
+        earned.withColumn("_earned", F.lit(True)), key, "full_outer"
+    )
+    one_sided = F.col("_posted").isNull() | F.col("_earned").isNull()
+    return both.where(one_sided | ~F.col("Posted").eqNullSafe(F.col("Earned"))).select(
         *key, "Posted", "Earned",
         (F.coalesce("Posted", F.lit(0)) - F.coalesce("Earned", F.lit(0))).cast("decimal(29,2)").alias("Difference"),
     )
