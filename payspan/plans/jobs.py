@@ -284,3 +284,28 @@ def org_unit_departments(spark: SparkSession, root: str) -> DataFrame:
 
 def pay_period_labels(spark: SparkSession, root: str) -> DataFrame:
     return periods.pay_period_labels(_tables(spark, root).pay_batch)
+
+
+# --- SQL access -----------------------------------------------------------------------
+
+
+def year_table_functions(spark: SparkSession, root: str, year=DEFAULT_REPORT_YEAR) -> DataFrame:
+    """Register the four year jobs as SQL table functions and call each through SQL.
+
+    Returns one row per function: its name, the year it was called with, and
+    the rows and money (where the function returns money) it gave.
+    """
+    from payspan.plans.sql_functions import register_year_functions
+
+    register_year_functions(spark, _tables(spark, root))
+    y = "NULL" if year is None else str(int(year))
+    return spark.sql(f"""
+        SELECT 'batches_by_year' AS Function, {y} AS Year, count(*) AS RowCount,
+               CAST(NULL AS DECIMAL(28,2)) AS Amount FROM batches_by_year({y})
+        UNION ALL SELECT 'batches_with_hanging_dates', {y}, count(*), CAST(NULL AS DECIMAL(28,2))
+               FROM batches_with_hanging_dates({y})
+        UNION ALL SELECT 'wages_by_work_day', {y}, count(*), CAST(sum(SumTransactionAmount) AS DECIMAL(28,2))
+               FROM wages_by_work_day({y})
+        UNION ALL SELECT 'wages_by_batch', {y}, count(*), CAST(sum(TransactionAmount) AS DECIMAL(28,2))
+               FROM wages_by_batch({y})
+    """)
