@@ -309,3 +309,44 @@ def year_table_functions(spark: SparkSession, root: str, year=DEFAULT_REPORT_YEA
         UNION ALL SELECT 'wages_by_batch', {y}, count(*), CAST(sum(TransactionAmount) AS DECIMAL(28,2))
                FROM wages_by_batch({y})
     """)
+
+
+# --- stored outputs -------------------------------------------------------------------
+
+
+def wage_report_upsert(spark: SparkSession, root: str, years=(2023, 2024, 2023), path: str | None = None,
+                       departments=None) -> DataFrame:
+    """Run ``years`` in order against a stored year-partitioned report; returns the final table.
+
+    Without ``path`` the stored report starts empty in a new folder under the
+    session's shared checkpoint folder.
+    """
+    from payspan.plans.stored_report import upsert_report_years
+    from payspan.sources.sinks import run_dir
+
+    target = path or run_dir(spark, "wage_report")
+    return upsert_report_years(spark, _tables(spark, root), target, years, _config(departments))
+
+
+def payroll_tables_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the twelve tables with declared schemas into typed tables plus a quarantine."""
+    from payspan.sources.load import load_payroll_tables
+    from payspan.sources.sinks import run_dir
+
+    return load_payroll_tables(spark, root, out or run_dir(spark, "payroll_load"))
+
+
+def export_annual_wage_report(spark: SparkSession, root: str, out: str, year=DEFAULT_REPORT_YEAR,
+                              departments=None) -> str:
+    """Build the yearly report and write it as a CSV folder with a header."""
+    from payspan.sources.sinks import write_report_csv
+
+    return write_report_csv(annual_wage_report(spark, root, year, departments), out)
+
+
+def export_multi_year_wage_report(spark: SparkSession, root: str, out: str, years=DEFAULT_REPORT_YEARS,
+                                  departments=None) -> str:
+    """Back-fill several years into one parquet folder partitioned by ReportYear."""
+    from payspan.sources.sinks import write_by_year
+
+    return write_by_year(multi_year_wage_report(spark, root, years, departments), out)
