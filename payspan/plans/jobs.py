@@ -350,3 +350,44 @@ def export_multi_year_wage_report(spark: SparkSession, root: str, out: str, year
     from payspan.sources.sinks import write_by_year
 
     return write_by_year(multi_year_wage_report(spark, root, years, departments), out)
+
+
+# --- streams --------------------------------------------------------------------------
+
+
+def _table_stream(root: str, table: str):
+    from payspan.streaming.jobs import StreamSource
+
+    return StreamSource(root, f"{table}.parquet")
+
+
+def streaming_daily_wage_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the earning lines of ``root`` into a fresh daily totals table; return the table."""
+    from payspan.sources.sinks import run_dir
+    from payspan.streaming.jobs import daily_wage_totals_stream, read_daily_wage_totals
+
+    run = run_dir(spark, "daily_wage_totals")
+    daily_wage_totals_stream(spark, _table_stream(root, "earning_detail"), _tables(spark, root),
+                             f"{run}/table", f"{run}/checkpoint")
+    return read_daily_wage_totals(spark, f"{run}/table")
+
+
+def streaming_journal_batch_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the journal lines of ``root`` into a fresh batch totals table; return the table."""
+    from payspan.sources.sinks import run_dir
+    from payspan.streaming.jobs import journal_batch_totals_stream, read_journal_batch_totals
+
+    run = run_dir(spark, "journal_batch_totals")
+    journal_batch_totals_stream(spark, _table_stream(root, "payroll_journal"), f"{run}/table", f"{run}/checkpoint")
+    return read_journal_batch_totals(spark, f"{run}/table")
+
+
+def streaming_late_entry_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the time entries of ``root`` into a fresh alert folder; return the alerts."""
+    from payspan.sources.sinks import run_dir
+    from payspan.streaming.jobs import late_entry_alerts_stream, read_late_entry_alerts
+
+    run = run_dir(spark, "late_entry_alerts")
+    late_entry_alerts_stream(spark, _table_stream(root, "payroll_hours"), _tables(spark, root),
+                             f"{run}/alerts", f"{run}/checkpoint")
+    return read_late_entry_alerts(spark, f"{run}/alerts")
