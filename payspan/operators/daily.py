@@ -42,14 +42,17 @@ def labelled_lines(tables: PayrollTables, year) -> DataFrame:
     return labelled_lines_where(tables, cond)
 
 
-def labelled_lines_where(tables: PayrollTables, work_date_condition, department_filter=None) -> DataFrame:
+def labelled_lines_where(tables: PayrollTables, work_date_condition, department_filter=None,
+                         batches: DataFrame | None = None, days: DataFrame | None = None) -> DataFrame:
     """:func:`labelled_lines` for any WorkDate condition.
 
     ``department_filter`` (report labels, matched ignoring case and trailing
     spaces) is applied to the broadcast department dimension, so lines of
-    other departments are dropped by the join itself.
+    other departments are dropped by the join itself.  ``batches`` and
+    ``days`` restrict the facts before they are shuffled (see
+    :func:`payspan.operators.lines.worked_lines`).
     """
-    lines = paid_lines(tables, work_date_condition)
+    lines = paid_lines(tables, work_date_condition, batches, days)
     departments = unit_departments(tables)
     if department_filter is not None:
         departments = F.broadcast(departments.where(L.matches_any_label("Department", department_filter)))

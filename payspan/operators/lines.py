@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payspan.functions import dates as D
 from payspan.functions import labels as L
 from payspan.sources.tables import PayrollTables
 
@@ -97,13 +98,15 @@ def display_names(tables: PayrollTables) -> DataFrame:
 
 def worked_lines(tables: PayrollTables, hours_condition: Column | None = None, hours_columns=(),
                  earnings_condition: Column | None = None, earning_columns=(),
-                 batches: DataFrame | None = None) -> DataFrame:
+                 batches: DataFrame | None = None, days: DataFrame | None = None) -> DataFrame:
     """Distinct earning lines joined to their distinct time entry.
 
     Bonus lines have no time entry (null PayrollID) and drop, as do lines
     whose PayrollID names no entry.  The null filter runs before the shuffle.
     ``batches`` (a small frame with PayBatchID) keeps only lines paid in those
-    batches, as a broadcast semi-join ahead of every shuffle.
+    batches and ``days`` (a small frame of midnight ``WorkDate`` values) only
+    entries worked on those days, both as broadcast semi-joins ahead of every
+    shuffle.
     """
     cond = F.col("PayrollID").isNotNull()
     if earnings_condition is not None:
@@ -116,13 +119,18 @@ def worked_lines(tables: PayrollTables, hours_condition: Column | None = None, h
     )
     # The entry's own EmployeeID and PayBatchID are not carried: the earning
     # line's are the ones paid.
-    hours = distinct_hours(tables.payroll_hours, hours_condition, list(hours_columns)).withColumnRenamed(
+    hour_rows = tables.payroll_hours
+    if days is not None:
+        wanted = F.broadcast(days.select(F.col("WorkDate").alias("_day")).distinct())
+        hour_rows = hour_rows.join(wanted, D.day_of("WorkDate") == F.col("_day"), "left_semi")
+    hours = distinct_hours(hour_rows, hours_condition, list(hours_columns)).withColumnRenamed(
         "PayrollHoursID", "PayrollID"
     )
     return earnings.join(hours, "PayrollID", "inner")
 
 
-def paid_lines(tables: PayrollTables, year_condition: Column | None = None) -> DataFrame:
+def paid_lines(tables: PayrollTables, year_condition: Column | None = None,
+               batches: DataFrame | None = None, days: DataFrame | None = None) -> DataFrame:
     """Distinct earning lines on non-voided time entries with a work date.
 
     Columns: EarningDetailID, PayrollID, EmployeeID, PayBatchID, SeparateCheckID,
@@ -137,6 +145,8 @@ def paid_lines(tables: PayrollTables, year_condition: Column | None = None) -> D
         hours_condition=cond,
         hours_columns=("OrgStructureID", "WorkDate", "HoursWorked"),
         earning_columns=("SeparateCheckID", "GLAccountID", "EarningCode", "TransactionAmount"),
+        batches=batches,
+        days=days,
     )
 
 

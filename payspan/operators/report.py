@@ -60,10 +60,14 @@ def daily_branch(tables: PayrollTables, years, config: ReportConfig = ReportConf
         .select(F.lit(y).alias("ReportYear"), "PayBatchID", "WorkDate")
         for y in years
     ]) if years else None
+    # Only lines paid in a hanging batch on a hanging day can reach the
+    # report, so both facts are cut to those before any shuffle.
     lines = daily.labelled_lines_where(
         tables,
         _years_condition("WorkDate", years) if years else F.lit(False),
         department_filter=config.departments,
+        batches=hanging,
+        days=hanging,
     ).withColumn("WorkDate", D.day_of("WorkDate"))
     if hanging is not None:
         lines = lines.withColumn("ReportYear", F.year("WorkDate")).join(
