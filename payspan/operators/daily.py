@@ -43,7 +43,8 @@ def labelled_lines(tables: PayrollTables, year) -> DataFrame:
 
 
 def labelled_lines_where(tables: PayrollTables, work_date_condition, department_filter=None,
-                         batches: DataFrame | None = None, days: DataFrame | None = None) -> DataFrame:
+                         batches: DataFrame | None = None, days: DataFrame | None = None,
+                         earnings_condition=None) -> DataFrame:
     """:func:`labelled_lines` for any WorkDate condition.
 
     ``department_filter`` (report labels, matched ignoring case and trailing
@@ -52,7 +53,7 @@ def labelled_lines_where(tables: PayrollTables, work_date_condition, department_
     ``days`` restrict the facts before they are shuffled (see
     :func:`payspan.operators.lines.worked_lines`).
     """
-    lines = paid_lines(tables, work_date_condition, batches, days)
+    lines = paid_lines(tables, work_date_condition, batches, days, earnings_condition)
     departments = unit_departments(tables)
     if department_filter is not None:
         departments = F.broadcast(departments.where(L.matches_any_label("Department", department_filter)))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from payspan.config import LEGACY_CONFIG, ReportConfig
 from payspan.functions import dates as D
 from payspan.functions.money import MONEY, share_of, truncate_to_int
+from payspan.operators.keys import in_values
 from payspan.operators.lines import batch_gl_labels, not_voided, unit_departments, worked_lines
 from payspan.operators.periods import distinct_batches, empty_like
 from payspan.sources.tables import PayrollTables
@@ -32,16 +33,19 @@ OUTPUT_COLUMNS = (
 LINE_KEY = ("EmployeeID", "PayBatchID", "GLAccountID")
 
 
-def wage_journal_lines(tables: PayrollTables, batches: DataFrame, config: ReportConfig = ReportConfig()) -> DataFrame:
+def wage_journal_lines(tables: PayrollTables, batches: DataFrame, config: ReportConfig = ReportConfig(),
+                       batch_ids=None) -> DataFrame:
     """Wage journal lines of the given batches with GL and employee labels.
 
     Every journal row counts, even two equal ones.  ``batches`` must hold one
     row per PayBatchID with BatchNumber, StartDate and EndDate; any further
-    columns (such as a report year) are carried along.
+    columns (such as a report year) are carried along.  ``batch_ids``, when
+    the ids of ``batches`` are known, becomes a predicate on the journal scan.
     """
-    journal = tables.payroll_journal.where(
-        (F.col("PayrollTypeID") == config.payroll_type) & F.col("OrgSetID").isin(list(config.org_sets))
-    ).select("PayrollJournalID", "EmployeeID", "PayBatchID", "GLAccountID", "PayrollTypeID", "TransactionAmount")
+    wanted = (F.col("PayrollTypeID") == config.payroll_type) & F.col("OrgSetID").isin(list(config.org_sets))
+    if batch_ids is not None:
+        wanted = wanted & in_values("PayBatchID", batch_ids)
+    journal = tables.payroll_journal.where(wanted).select("PayrollJournalID", "EmployeeID", "PayBatchID", "GLAccountID", "PayrollTypeID", "TransactionAmount")
     info = tables.employee_info.select(
         F.col("EmployeeId").alias("EmployeeID"), "EmployeeNumber", "EmployeeName", "DepartmentId"
     )
@@ -54,7 +58,7 @@ def wage_journal_lines(tables: PayrollTables, batches: DataFrame, config: Report
     )
 
 
-def department_weights(tables: PayrollTables, batches: DataFrame) -> DataFrame:
+def department_weights(tables: PayrollTables, batches: DataFrame, batch_ids=None) -> DataFrame:
     """Per employee, batch and GL account: the departments it earned in.
 
     ``Shares`` is an array of (NegWeight, Department, Weight) for departments
@@ -67,7 +71,8 @@ def department_weights(tables: PayrollTables, batches: DataFrame) -> DataFrame:
         hours_condition=not_voided(),
         hours_columns=("OrgStructureID",),
         earning_columns=("GLAccountID", "TransactionAmount"),
-        batches=batches,
+        earnings_condition=None if batch_ids is None else in_values("PayBatchID", batch_ids),
+        batches=batches if batch_ids is None else None,
     ).join(unit_departments(tables), "OrgStructureID", "inner")
     per_department = (
         lines.groupBy(*LINE_KEY, "Department")
@@ -115,10 +120,11 @@ def allocate(lines: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def allocated_wage_lines(tables: PayrollTables, batches: DataFrame, config: ReportConfig = ReportConfig()) -> DataFrame:
+def allocated_wage_lines(tables: PayrollTables, batches: DataFrame, config: ReportConfig = ReportConfig(),
+                         batch_ids=None) -> DataFrame:
     """Allocated wage journal lines of ``batches`` (all columns, extras kept)."""
-    lines = wage_journal_lines(tables, batches, config)
-    return allocate(lines, department_weights(tables, batches.select("PayBatchID")))
+    lines = wage_journal_lines(tables, batches, config, batch_ids)
+    return allocate(lines, department_weights(tables, batches.select("PayBatchID"), batch_ids))
 
 
 def overlapping_batches(pay_batch: DataFrame, year: int) -> DataFrame:

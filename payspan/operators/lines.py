@@ -130,7 +130,8 @@ def worked_lines(tables: PayrollTables, hours_condition: Column | None = None, h
 
 
 def paid_lines(tables: PayrollTables, year_condition: Column | None = None,
-               batches: DataFrame | None = None, days: DataFrame | None = None) -> DataFrame:
+               batches: DataFrame | None = None, days: DataFrame | None = None,
+               earnings_condition: Column | None = None) -> DataFrame:
     """Distinct earning lines on non-voided time entries with a work date.
 
     Columns: EarningDetailID, PayrollID, EmployeeID, PayBatchID, SeparateCheckID,
@@ -144,6 +145,7 @@ def paid_lines(tables: PayrollTables, year_condition: Column | None = None,
         tables,
         hours_condition=cond,
         hours_columns=("OrgStructureID", "WorkDate", "HoursWorked"),
+        earnings_condition=earnings_condition,
         earning_columns=("SeparateCheckID", "GLAccountID", "EarningCode", "TransactionAmount"),
         batches=batches,
         days=days,

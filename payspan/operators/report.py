@@ -29,6 +29,7 @@ from payspan.functions import dates as D
 from payspan.functions.labels import matches_any_label
 from payspan.functions.money import MONEY
 from payspan.operators import daily, journal, periods
+from payspan.operators.keys import bounded_rows, in_values, local_frame, on_days
 from payspan.sources.tables import PayrollTables
 
 REPORT_COLUMNS = ("Account", "EmployeeNumber", "EmployeeName", "Wages", "PayPeriod")
@@ -49,32 +50,48 @@ def _years_condition(column: str, years: list[int]):
     return span & F.year(column).isin(years)
 
 
+def _hanging_days(tables: PayrollTables, years, config: ReportConfig) -> DataFrame:
+    return _union([
+        periods.batches_with_hanging_dates(tables.pay_batch, tables.utility_calendar, y, config)
+        .select(F.lit(y).alias("ReportYear"), "PayBatchID", "WorkDate")
+        for y in years
+    ])
+
+
 def daily_branch(tables: PayrollTables, years, config: ReportConfig = ReportConfig()) -> DataFrame:
     """Daily wage rows of the years' hanging days, for the chosen departments.
 
+    Only lines paid in a hanging batch on a hanging day can reach the report,
+    so both facts are cut to those before any shuffle: by literal predicates
+    pushed into the scans when the hanging set is small (it is bounded by the
+    calendar), else by broadcast semi-joins.
+
     Columns: ReportYear, Department, PayBatchID, plus the report columns.
     """
     years = _years(years)
-    hanging = _union([
-        periods.batches_with_hanging_dates(tables.pay_batch, tables.utility_calendar, y, config)
-        .select(F.lit(y).alias("ReportYear"), "PayBatchID", "WorkDate")
-        for y in years
-    ]) if years else None
-    # Only lines paid in a hanging batch on a hanging day can reach the
-    # report, so both facts are cut to those before any shuffle.
-    lines = daily.labelled_lines_where(
-        tables,
-        _years_condition("WorkDate", years) if years else F.lit(False),
-        department_filter=config.departments,
-        batches=hanging,
-        days=hanging,
-    ).withColumn("WorkDate", D.day_of("WorkDate"))
-    if hanging is not None:
-        lines = lines.withColumn("ReportYear", F.year("WorkDate")).join(
-            F.broadcast(hanging), ["ReportYear", "PayBatchID", "WorkDate"], "left_semi"
+    if not years:
+        hanging = periods.empty_like(_hanging_days(tables, [2000], config))
+    else:
+        hanging = _hanging_days(tables, years, config)
+    rows = bounded_rows(hanging) if years else []
+    work_dates = _years_condition("WorkDate", years) if years else F.lit(False)
+    if rows is not None:
+        hanging = local_frame(hanging, rows)
+        lines = daily.labelled_lines_where(
+            tables,
+            work_dates & on_days("WorkDate", [r["WorkDate"] for r in rows]),
+            department_filter=config.departments,
+            earnings_condition=in_values("PayBatchID", [r["PayBatchID"] for r in rows]),
         )
     else:
-        lines = lines.withColumn("ReportYear", F.year("WorkDate")).where(F.lit(False))
+        lines = daily.labelled_lines_where(
+            tables, work_dates, department_filter=config.departments, batches=hanging, days=hanging
+        )
+    lines = (
+        lines.withColumn("WorkDate", D.day_of("WorkDate"))
+        .withColumn("ReportYear", F.year("WorkDate"))
+        .join(F.broadcast(hanging), ["ReportYear", "PayBatchID", "WorkDate"], "left_semi")
+    )
     grouped = lines.groupBy("ReportYear", *daily.GROUP_COLUMNS).agg(
         F.sum("TransactionAmount").cast(MONEY).alias("Wages")
     )
@@ -86,18 +103,24 @@ def daily_branch(tables: PayrollTables, years, config: ReportConfig = ReportConf
 
 
 def batch_branch(tables: PayrollTables, years, config: ReportConfig = ReportConfig()) -> DataFrame:
-    """Allocated journal lines of the years' whole batches, for the chosen departments."""
+    """Allocated journal lines of the years' whole batches, for the chosen departments.
+
+    The whole batches (a few dozen per year) are collected once and their ids
+    become a literal predicate on the journal and earning scans.
+    """
     years = _years(years)
-    if years:
-        whole = _union([
-            periods.batches_by_year(tables.pay_batch, y, config).withColumn("ReportYear", F.lit(y))
-            for y in years
-        ])
-    else:
-        whole = periods.empty_like(
-            periods.batches_by_year(tables.pay_batch, 2000, config).withColumn("ReportYear", F.lit(0))
-        )
-    lines = journal.allocated_wage_lines(tables, whole, config).where(
+    whole = _union([
+        periods.batches_by_year(tables.pay_batch, y, config).withColumn("ReportYear", F.lit(y))
+        for y in (years or [2000])
+    ])
+    if not years:
+        whole = periods.empty_like(whole)
+    rows = bounded_rows(whole) if years else []
+    batch_ids = None
+    if rows is not None:
+        whole = local_frame(whole, rows)
+        batch_ids = [r["PayBatchID"] for r in rows]
+    lines = journal.allocated_wage_lines(tables, whole, config, batch_ids).where(
         matches_any_label("Department", config.departments)
     )
     return lines.select(
