@@ -391,3 +391,20 @@ def streaming_late_entry_alerts(spark: SparkSession, root: str) -> DataFrame:
     late_entry_alerts_stream(spark, _table_stream(root, "payroll_hours"), _tables(spark, root),
                              f"{run}/alerts", f"{run}/checkpoint")
     return read_late_entry_alerts(spark, f"{run}/alerts")
+
+
+# --- forecasts and scores ---------------------------------------------------------------
+
+
+def wage_expense_forecast(spark: SparkSession, root: str, basis_years=DEFAULT_REPORT_YEARS) -> DataFrame:
+    """Next year's monthly wage expense per department from the basis years."""
+    from payspan.operators.predictive import wage_expense_forecast as forecast
+
+    return forecast(_tables(spark, root), basis_years)
+
+
+def void_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Risk that each time entry is voided, from a model trained on known void flags."""
+    from payspan.operators.predictive import void_risk_scores as scores
+
+    return scores(_tables(spark, root))[0]
