@@ -21,6 +21,7 @@ from payspan.operators.lines import (
     unit_departments,
     worked_lines,
 )
+from payspan.operators.ordering import exact_median
 from payspan.operators.periods import distinct_batches
 from payspan.sources.tables import PayrollTables
 
@@ -413,8 +414,9 @@ def employee_work_streaks(tables: PayrollTables, min_days: int = 7) -> DataFrame
 def hourly_rate_outliers(tables: PayrollTables, factor: float = 3.0, earning_code: str = "REG") -> DataFrame:
     """Regular earning lines whose hourly rate is far from the employee's median.
 
-    The median is exact (the mean of the two middle rates for an even count)
-    and is computed per employee, a group bounded by one employee's lines.
+    The median is exact (the mean of the two middle rates for an even count);
+    it is computed from a range-partitioned sort, so an employee with a very
+    large number of lines is spread over many tasks.
     """
     lines = worked_lines(
         tables,
@@ -423,7 +425,7 @@ def hourly_rate_outliers(tables: PayrollTables, factor: float = 3.0, earning_cod
         earnings_condition=(F.col("EarningCode") == earning_code) & F.col("TransactionAmount").isNotNull(),
         earning_columns=("TransactionAmount",),
     ).withColumn("Rate", F.col("TransactionAmount").cast("double") / F.col("HoursWorked").cast("double"))
-    medians = lines.groupBy("EmployeeID").agg(F.median("Rate").alias("MedianRate"))
+    medians = exact_median(lines, "EmployeeID", "Rate", "MedianRate")
     return lines.join(medians, "EmployeeID", "inner").where(
         (F.col("Rate") > factor * F.col("MedianRate")) | (F.col("Rate") < F.col("MedianRate") / factor)
     ).select("EarningDetailID", "EmployeeID", "Rate", "MedianRate")
