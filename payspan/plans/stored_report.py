@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payspan.config import ReportConfig
 from payspan.operators.report import multi_year_wage_report
-from payspan.sources.checks import require_consistent_batches
+from payspan.sources.checks import check_report_inputs
 from payspan.sources.tables import PayrollTables
 
 STORED_COLUMNS = (
@@ -64,9 +64,9 @@ def upsert_report_years(spark: SparkSession, tables: PayrollTables, path: str, y
                         config: ReportConfig = ReportConfig()) -> DataFrame:
     """Run ``years`` in the given order against the stored report and return the final table.
 
-    The batch keys are checked once before anything is written.
+    The batch keys and fixed-table sizes are checked once before anything is written.
     """
-    require_consistent_batches(tables.pay_batch)
+    check_report_inputs(tables)
     for year in years:
         store_report_year(spark, tables, path, year, config)
     return read_stored_report(spark, path)

@@ -45,3 +45,9 @@ def check_fixed_table_sizes(tables: PayrollTables, max_rows: int = FIXED_TABLE_M
     if too_big:
         raise FixedTableSizeError(f"tables too large to broadcast: {too_big}")
     return sizes
+
+
+def check_report_inputs(tables: PayrollTables) -> None:
+    """The checks run before any report: consistent batch keys, broadcastable fixed tables."""
+    require_consistent_batches(tables.pay_batch)
+    check_fixed_table_sizes(tables)

@@ -230,3 +230,17 @@ def test_control_totals_match_report(t):
     assert sum(r["RowCount"] for r in totals) == 6
     assert sum(r["Wages"] for r in totals) == Decimal("2262.10")
     assert {r["Branch"] for r in totals} == {"daily", "batch"}
+
+
+def test_report_inputs_checks(spark):
+    from payspan.sources.checks import (
+        FixedTableSizeError, PayBatchKeyError, check_fixed_table_sizes, check_report_inputs,
+    )
+
+    check_report_inputs(fx.tables(spark))
+    conflicting = list(fx.BATCHES[1])
+    conflicting[1] = 20200125
+    with pytest.raises(PayBatchKeyError):
+        check_report_inputs(fx.tables(spark, batches=fx.BATCHES + [tuple(conflicting)]))
+    with pytest.raises(FixedTableSizeError):
+        check_fixed_table_sizes(fx.tables(spark), max_rows=5)
