@@ -114,8 +114,14 @@ def worked_lines(tables: PayrollTables, hours_condition: Column | None = None, h
     earning_rows = tables.earning_detail
     if batches is not None:
         earning_rows = earning_rows.join(F.broadcast(batches.select("PayBatchID")), "PayBatchID", "left_semi")
-    earnings = distinct_earnings(
-        earning_rows, cond, ["PayrollID", "EmployeeID", "PayBatchID", *earning_columns]
+    # Copies of a line are identical rows, so de-duplicating on (PayrollID,
+    # EarningDetailID) after hashing on PayrollID keeps the same lines, and the
+    # de-duplication and the join below both reuse that one shuffle.
+    earnings = (
+        earning_rows.where(cond)
+        .select(*dict.fromkeys(["EarningDetailID", "PayrollID", "EmployeeID", "PayBatchID", *earning_columns]))
+        .repartition("PayrollID")
+        .dropDuplicates(["PayrollID", "EarningDetailID"])
     )
     # The entry's own EmployeeID and PayBatchID are not carried: the earning
     # line's are the ones paid.
