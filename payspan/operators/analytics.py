@@ -457,3 +457,57 @@ def approx_daily_hours_quantiles(tables: PayrollTables, accuracy: int = 10000) -
         "Department", "WorkYear", "Days",
         F.col("_q")[0].cast(TOTAL).alias("P50"), F.col("_q")[1].cast(TOTAL).alias("P95"),
     )
+
+
+PREMIUM_CODES = ("OT", "DIFF", "HOL")
+
+
+def premium_pay_share(tables: PayrollTables, codes=PREMIUM_CODES) -> DataFrame:
+    """Share of premium earnings (overtime, differential, holiday) in each department's wages per work month."""
+    lines = paid_lines(tables).join(unit_departments(tables), "OrgStructureID", "inner")
+    premium = F.col("EarningCode").isin(list(codes))
+    out = lines.groupBy("Department", F.date_trunc("month", "WorkDate").cast("timestamp_ntz").alias("Month")).agg(
+        F.sum("TransactionAmount").cast(TOTAL).alias("Wages"),
+        F.coalesce(F.sum(F.when(premium, F.col("TransactionAmount"))), F.lit(0)).cast(TOTAL).alias("PremiumWages"),
+    )
+    return out.withColumn(
+        "PremiumShare",
+        F.when(F.col("Wages") != 0, F.col("PremiumWages").cast("double") / F.col("Wages").cast("double")),
+    )
+
+
+def pay_after_termination(tables: PayrollTables) -> DataFrame:
+    """Non-voided earning lines worked after the employee's termination date, per employee and batch."""
+    lines = paid_lines(tables)
+    ended = tables.employee.where(F.col("TerminationDate").isNotNull()).select(
+        F.col("EmployeeId").alias("EmployeeID"), "TerminationDate"
+    )
+    after = lines.join(ended, "EmployeeID", "inner").where(F.col("WorkDate") > F.col("TerminationDate"))
+    return after.groupBy("EmployeeID", "PayBatchID", "TerminationDate").agg(
+        F.count(F.lit(1)).alias("Lines"),
+        F.sum("TransactionAmount").cast(TOTAL).alias("Amount"),
+        F.min("WorkDate").alias("FirstWorkDate"),
+        F.max("WorkDate").alias("LastWorkDate"),
+    )
+
+
+def journal_posting_lag(tables: PayrollTables, payroll_type: int = 1, late_days: int = 14) -> DataFrame:
+    """How long after the check date each batch's wage lines were posted, per batch and org set.
+
+    Lines posted more than ``late_days`` after the check date can move wages
+    between two runs of the same report.
+    """
+    batches = F.broadcast(
+        distinct_batches(tables.pay_batch).where(F.col("CheckDate").isNotNull()).select("PayBatchID", "CheckDate")
+    )
+    lines = tables.payroll_journal.where(F.col("PayrollTypeID") == payroll_type).join(batches, "PayBatchID", "inner")
+    lag = F.timestamp_diff("DAY", F.col("CheckDate"), F.col("PostedAt"))
+    return lines.groupBy("PayBatchID", "OrgSetID").agg(
+        F.count(F.lit(1)).alias("Lines"),
+        F.sum("TransactionAmount").cast(TOTAL).alias("Amount"),
+        F.max(lag).cast("int").alias("MaxLagDays"),
+        F.count(F.when(lag > late_days, F.lit(1))).alias("LateLines"),
+        F.coalesce(F.sum(F.when(lag > late_days, F.col("TransactionAmount"))), F.lit(0)).cast(TOTAL).alias(
+            "LateAmount"
+        ),
+    )

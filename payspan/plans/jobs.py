@@ -408,3 +408,15 @@ def void_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     from payspan.operators.predictive import void_risk_scores as scores
 
     return scores(_tables(spark, root))[0]
+
+
+def premium_pay_share(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.premium_pay_share(_tables(spark, root))
+
+
+def pay_after_termination(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.pay_after_termination(_tables(spark, root))
+
+
+def journal_posting_lag(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.journal_posting_lag(_tables(spark, root))

@@ -244,3 +244,15 @@ def test_report_inputs_checks(spark):
         check_report_inputs(fx.tables(spark, batches=fx.BATCHES + [tuple(conflicting)]))
     with pytest.raises(FixedTableSizeError):
         check_fixed_table_sizes(fx.tables(spark), max_rows=5)
+
+
+def test_pay_after_termination_flags_only_later_work(spark):
+    from payspan.operators import analytics
+
+    # Made-up termination: employee 1 left on 2020-06-30, so the December entries are after it.
+    employees = [(1, 1001, fx.d(2010, 1, 1), fx.d(2020, 6, 30)), (2, 1002, fx.d(2010, 1, 1), None)]
+    t = fx.tables(spark, employee=employees)
+    rows = {r["PayBatchID"]: r for r in analytics.pay_after_termination(t).collect()}
+    assert set(rows) == {3, 6}
+    assert rows[3]["Lines"] == 3 and rows[3]["Amount"] == Decimal("480.00")
+    assert rows[6]["Amount"] == Decimal("500.00")
