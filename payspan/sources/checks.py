@@ -28,7 +28,7 @@ def require_consistent_batches(pay_batch: DataFrame) -> None:
     bad = pay_batch_key_violations(pay_batch).where(
         F.col("PayBatchID").isNull() | (F.col("DistinctRows") > 1)
     )
-    found = bad.limit(20).collect()
+    found = bad.collect()
     if found:
         ids = ", ".join("null" if r["PayBatchID"] is None else str(r["PayBatchID"]) for r in found)
         raise PayBatchKeyError(f"pay_batch has conflicting or null PayBatchID: {ids}")
@@ -47,7 +47,24 @@ def check_fixed_table_sizes(tables: PayrollTables, max_rows: int = FIXED_TABLE_M
     return sizes
 
 
-def check_report_inputs(tables: PayrollTables) -> None:
-    """The checks run before any report: consistent batch keys, broadcastable fixed tables."""
-    require_consistent_batches(tables.pay_batch)
-    check_fixed_table_sizes(tables)
+def check_report_inputs(tables: PayrollTables, max_rows: int = FIXED_TABLE_MAX_ROWS) -> None:
+    """The checks run before any report, as one small job.
+
+    Fails when a PayBatchID is null or has two different rows, or when a
+    broadcast table is larger than ``max_rows``.
+    """
+    sizes = [
+        tables.table(n).groupBy(F.lit(n).alias("Name")).agg(F.count(F.lit(1)).alias("Value"))
+        for n in FIXED_TABLES
+    ]
+    conflicts = pay_batch_key_violations(tables.pay_batch).where(
+        F.col("PayBatchID").isNull() | (F.col("DistinctRows") > 1)
+    ).select(F.concat(F.lit("batch:"), F.coalesce(F.col("PayBatchID").cast("string"), F.lit("null"))).alias("Name"),
+             F.col("DistinctRows").alias("Value"))
+    found = reduce(DataFrame.unionByName, sizes + [conflicts]).collect()
+    bad_ids = [r["Name"].removeprefix("batch:") for r in found if r["Name"].startswith("batch:")]
+    if bad_ids:
+        raise PayBatchKeyError(f"pay_batch has conflicting or null PayBatchID: {', '.join(bad_ids)}")
+    too_big = {r["Name"]: r["Value"] for r in found if not r["Name"].startswith("batch:") and r["Value"] > max_rows}
+    if too_big:
+        raise FixedTableSizeError(f"tables too large to broadcast: {too_big}")
