@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from payspan.sources.sinks import shared_dir
+
 _ROW_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
 
 
@@ -27,6 +29,7 @@ def with_position(df: DataFrame, keys, descending: bool = False, nulls_last: boo
     """
     if nulls_last is None:
         nulls_last = descending
+    shared_dir(df.sparkSession)
     order = []
     for k in keys:
         c = F.col(k)
