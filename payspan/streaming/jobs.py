@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from payspan.functions import dates as D
 from payspan.operators.lines import distinct_hours, not_voided, unit_departments
 from payspan.operators.periods import distinct_batches
+from payspan.sources.sinks import shared_dir
 from payspan.sources.tables import SCHEMAS, PayrollTables
 
 TOTAL = "decimal(28,2)"
@@ -69,16 +70,21 @@ def daily_wage_totals_stream(spark: SparkSession, source: StreamSource, tables:
                              table_path: str, checkpoint: str, until_caught_up: bool = True):
     """Keep daily non-voided wage totals per department current as earning lines arrive.
 
-    Time entries, org units and departments are looked up as tables.
-    Returns the started query (already finished when ``until_caught_up``).
+    Time entries, org units and departments are looked up as tables, as they
+    stand when the query starts.  Returns the started query (already finished
+    when ``until_caught_up``).
     """
     lines = read_stream(spark, "earning_detail", source).where(F.col("PayrollID").isNotNull())
     lines = lines.select("EarningDetailID", "PayrollID", "TransactionAmount").dropDuplicates(["EarningDetailID"])
+    # The lookup (entry id -> department, day) is built once per query start
+    # and checkpointed, so a micro-batch scans three narrow columns instead of
+    # de-duplicating and labelling every time entry again.
+    shared_dir(spark)
     entries = distinct_hours(
         tables.payroll_hours, not_voided() & F.col("WorkDate").isNotNull(), ["OrgStructureID", "WorkDate"]
     ).join(unit_departments(tables), "OrgStructureID", "inner").select(
         F.col("PayrollHoursID").alias("PayrollID"), "Department", D.day_of("WorkDate").alias("WorkDay")
-    )
+    ).checkpoint(eager=True)
     totals = lines.join(entries, "PayrollID", "inner").groupBy("Department", "WorkDay").agg(
         F.sum("TransactionAmount").cast(TOTAL).alias("Wages"), F.count(F.lit(1)).alias("Lines")
     ).withColumn("WorkMonth", F.date_format("WorkDay", "yyyy-MM"))
