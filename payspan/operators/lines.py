@@ -156,18 +156,3 @@ def paid_lines(tables: PayrollTables, year_condition: Column | None = None,
         batches=batches,
         days=days,
     )
-
-
-def paid_department_lines(tables: PayrollTables, year_condition: Column | None = None) -> DataFrame:
-    """:func:`paid_lines` with the entry's department (inner: lines without one drop)."""
-    return paid_lines(tables, year_condition).join(unit_departments(tables), "OrgStructureID", "inner")
-
-
-def paid_entries(tables: PayrollTables) -> DataFrame:
-    """Distinct non-voided time entries with a work date, with their department."""
-    hours = distinct_hours(
-        tables.payroll_hours,
-        not_voided() & F.col("WorkDate").isNotNull(),
-        ["EmployeeID", "PayBatchID", "OrgStructureID", "WorkDate", "HoursWorked"],
-    )
-    return hours.join(unit_departments(tables), "OrgStructureID", "inner")
