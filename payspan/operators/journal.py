@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from payspan.config import LEGACY_CONFIG, ReportConfig
 from payspan.functions import dates as D
 from payspan.functions.money import MONEY, share_of, truncate_to_int
-from payspan.operators.keys import in_values
+from payspan.operators.keys import bounded_rows, in_values, local_frame
 from payspan.operators.lines import batch_gl_labels, not_voided, unit_departments, worked_lines
 from payspan.operators.periods import distinct_batches, empty_like
 from payspan.sources.tables import PayrollTables
@@ -135,11 +135,21 @@ def overlapping_batches(pay_batch: DataFrame, year: int) -> DataFrame:
 
 
 def wages_by_batch(tables: PayrollTables, year, config: ReportConfig = ReportConfig()) -> DataFrame:
-    """Wage journal lines of batches overlapping the year, split by department."""
+    """Wage journal lines of batches overlapping the year, split by department.
+
+    The year's batches (a few dozen) are collected once so their ids reach
+    the journal and earning scans as a literal predicate.
+    """
     year = D.parse_year(year)
     batches = distinct_batches(tables.pay_batch).select("PayBatchID", "BatchNumber", "StartDate", "EndDate")
-    batches = empty_like(batches) if year is None else overlapping_batches(tables.pay_batch, year)
-    return allocated_wage_lines(tables, batches, config).select(*OUTPUT_COLUMNS)
+    if year is None:
+        return allocated_wage_lines(tables, empty_like(batches), config).select(*OUTPUT_COLUMNS)
+    batches = overlapping_batches(tables.pay_batch, year)
+    rows = bounded_rows(batches)
+    batch_ids = None
+    if rows is not None:
+        batches, batch_ids = local_frame(batches, rows), [r["PayBatchID"] for r in rows]
+    return allocated_wage_lines(tables, batches, config, batch_ids).select(*OUTPUT_COLUMNS)
 
 
 def wages_by_batch_by_name(tables: PayrollTables, year, config: ReportConfig = ReportConfig()) -> DataFrame:
