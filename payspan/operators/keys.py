@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 MAX_LITERAL_KEYS = 20_000
 
 
-def bounded_rows(df: DataFrame, limit: int = MAX_LITERAL_KEYS) -> list | None:
-    """The distinct rows of ``df`` if there are at most ``limit``, else ``None``."""
+def bounded_rows(df: DataFrame, limit: int | None = None) -> list | None:
+    """The distinct rows of ``df`` if there are at most ``limit`` (default
+    :data:`MAX_LITERAL_KEYS`), else ``None``; at most ``limit + 1`` rows are
+    ever brought to the driver."""
+    limit = MAX_LITERAL_KEYS if limit is None else limit
     rows = df.distinct().limit(limit + 1).collect()
     return None if len(rows) > limit else rows
 

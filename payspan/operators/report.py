@@ -19,6 +19,7 @@ per year.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -58,7 +59,59 @@ def _hanging_days(tables: PayrollTables, years, config: ReportConfig) -> DataFra
     ])
 
 
-def daily_branch(tables: PayrollTables, years, config: ReportConfig = ReportConfig()) -> DataFrame:
+def _whole_batches(tables: PayrollTables, years, config: ReportConfig) -> DataFrame:
+    return _union([
+        periods.batches_by_year(tables.pay_batch, y, config).withColumn("ReportYear", F.lit(y))
+        for y in years
+    ])
+
+
+@dataclass(frozen=True)
+class ReportKeys:
+    """The years' hanging days and whole batches, as frames and, when small, as rows."""
+
+    hanging: DataFrame
+    whole: DataFrame
+    hanging_rows: list | None
+    whole_rows: list | None
+
+
+def report_keys(tables: PayrollTables, years, config: ReportConfig = ReportConfig()) -> ReportKeys:
+    """Build both key sets and collect them in one small job (bounded by the calendar).
+
+    When together they exceed the literal-key bound, the rows stay ``None``
+    and the branches fall back to broadcast semi-joins.
+    """
+    years = _years(years)
+    hanging = _hanging_days(tables, years or [2000], config)
+    whole = _whole_batches(tables, years or [2000], config)
+    if not years:
+        empty_h, empty_w = periods.empty_like(hanging), periods.empty_like(whole)
+        return ReportKeys(empty_h, empty_w, [], [])
+    ts = "timestamp_ntz"
+    both = hanging.select(
+        F.lit("hanging").alias("Kind"), "ReportYear", "PayBatchID", "WorkDate",
+        F.lit(None).cast("bigint").alias("BatchNumber"), F.lit(None).cast(ts).alias("StartDate"),
+        F.lit(None).cast(ts).alias("EndDate"),
+    ).unionByName(whole.select(
+        F.lit("whole").alias("Kind"), "ReportYear", "PayBatchID", F.lit(None).cast(ts).alias("WorkDate"),
+        "BatchNumber", "StartDate", "EndDate",
+    ))
+    rows = bounded_rows(both)
+    if rows is None:
+        return ReportKeys(hanging, whole, None, None)
+    hanging_rows = [(r["ReportYear"], r["PayBatchID"], r["WorkDate"]) for r in rows if r["Kind"] == "hanging"]
+    whole_rows = [
+        (r["PayBatchID"], r["BatchNumber"], r["StartDate"], r["EndDate"], r["ReportYear"])
+        for r in rows if r["Kind"] == "whole"
+    ]
+    return ReportKeys(
+        local_frame(hanging, hanging_rows), local_frame(whole, whole_rows), hanging_rows, whole_rows
+    )
+
+
+def daily_branch(tables: PayrollTables, years, config: ReportConfig = ReportConfig(),
+                 keys: ReportKeys | None = None) -> DataFrame:
     """Daily wage rows of the years' hanging days, for the chosen departments.
 
     Only lines paid in a hanging batch on a hanging day can reach the report,
@@ -69,19 +122,15 @@ def daily_branch(tables: PayrollTables, years, config: ReportConfig = ReportConf
     Columns: ReportYear, Department, PayBatchID, plus the report columns.
     """
     years = _years(years)
-    if not years:
-        hanging = periods.empty_like(_hanging_days(tables, [2000], config))
-    else:
-        hanging = _hanging_days(tables, years, config)
-    rows = bounded_rows(hanging) if years else []
+    keys = keys or report_keys(tables, years, config)
+    hanging, rows = keys.hanging, keys.hanging_rows
     work_dates = _years_condition("WorkDate", years) if years else F.lit(False)
     if rows is not None:
-        hanging = local_frame(hanging, rows)
         lines = daily.labelled_lines_where(
             tables,
-            work_dates & on_days("WorkDate", [r["WorkDate"] for r in rows]),
+            work_dates & on_days("WorkDate", [r[2] for r in rows]),
             department_filter=config.departments,
-            earnings_condition=in_values("PayBatchID", [r["PayBatchID"] for r in rows]),
+            earnings_condition=in_values("PayBatchID", [r[1] for r in rows]),
         )
     else:
         lines = daily.labelled_lines_where(
@@ -102,25 +151,16 @@ def daily_branch(tables: PayrollTables, years, config: ReportConfig = ReportConf
     )
 
 
-def batch_branch(tables: PayrollTables, years, config: ReportConfig = ReportConfig()) -> DataFrame:
+def batch_branch(tables: PayrollTables, years, config: ReportConfig = ReportConfig(),
+                 keys: ReportKeys | None = None) -> DataFrame:
     """Allocated journal lines of the years' whole batches, for the chosen departments.
 
     The whole batches (a few dozen per year) are collected once and their ids
     become a literal predicate on the journal and earning scans.
     """
-    years = _years(years)
-    whole = _union([
-        periods.batches_by_year(tables.pay_batch, y, config).withColumn("ReportYear", F.lit(y))
-        for y in (years or [2000])
-    ])
-    if not years:
-        whole = periods.empty_like(whole)
-    rows = bounded_rows(whole) if years else []
-    batch_ids = None
-    if rows is not None:
-        whole = local_frame(whole, rows)
-        batch_ids = [r["PayBatchID"] for r in rows]
-    lines = journal.allocated_wage_lines(tables, whole, config, batch_ids).where(
+    keys = keys or report_keys(tables, years, config)
+    batch_ids = None if keys.whole_rows is None else [r[0] for r in keys.whole_rows]
+    lines = journal.allocated_wage_lines(tables, keys.whole, config, batch_ids).where(
         matches_any_label("Department", config.departments)
     )
     return lines.select(
@@ -132,8 +172,9 @@ def batch_branch(tables: PayrollTables, years, config: ReportConfig = ReportConf
 
 def report_branches(tables: PayrollTables, years, config: ReportConfig = ReportConfig()) -> DataFrame:
     """Both branches before the union, tagged with ``Branch`` ('daily' or 'batch')."""
-    return daily_branch(tables, years, config).withColumn("Branch", F.lit("daily")).unionByName(
-        batch_branch(tables, years, config).withColumn("Branch", F.lit("batch"))
+    keys = report_keys(tables, years, config)
+    return daily_branch(tables, years, config, keys).withColumn("Branch", F.lit("daily")).unionByName(
+        batch_branch(tables, years, config, keys).withColumn("Branch", F.lit("batch"))
     )
 
 

@@ -256,3 +256,13 @@ def test_pay_after_termination_flags_only_later_work(spark):
     assert set(rows) == {3, 6}
     assert rows[3]["Lines"] == 3 and rows[3]["Amount"] == Decimal("480.00")
     assert rows[6]["Amount"] == Decimal("500.00")
+
+
+def test_report_is_the_same_without_literal_keys(t, monkeypatch):
+    import payspan.operators.keys as keys
+
+    literal = report.multi_year_wage_report(t, [2020, 2021], CONFIG).collect()
+    monkeypatch.setattr(keys, "MAX_LITERAL_KEYS", 1)
+    joined = report.multi_year_wage_report(t, [2020, 2021], CONFIG).collect()
+    assert sorted(map(tuple, joined)) == sorted(map(tuple, literal))
+    assert len(literal) > 0
