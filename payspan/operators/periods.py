@@ -236,3 +236,50 @@ def batch_year_classification(pay_batch: DataFrame, config: ReportConfig = Repor
 def pay_period_labels(pay_batch: DataFrame) -> DataFrame:
     """The legacy printed pay period of every distinct batch."""
     return distinct_batches(pay_batch).select("PayBatchID", D.pay_period_text("StartDate", "EndDate").alias("PayPeriod"))
+
+
+def _y0(year_col) -> "F.Column":
+    return F.make_timestamp_ntz(year_col, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+
+
+def _y1(year_col) -> "F.Column":
+    return F.make_timestamp_ntz(year_col + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+
+
+def whole_batches_for_years(pay_batch: DataFrame, years, config: ReportConfig = ReportConfig()) -> DataFrame:
+    """:func:`batches_by_year` for every year in ``years`` at once, tagged ReportYear.
+
+    A batch lies inside year Y exactly when year(EndDate) <= Y <= year(StartDate),
+    so each batch is expanded over those years only; one plan serves any
+    number of years.
+    """
+    b = distinct_batches(pay_batch).where(
+        is_regular(config.batch_threshold) & F.col("StartDate").isNotNull() & F.col("EndDate").isNotNull()
+        & (F.year("EndDate") <= F.year("StartDate"))
+    )
+    y = F.col("ReportYear")
+    return (
+        b.withColumn("ReportYear", F.explode(F.sequence(F.year("EndDate"), F.year("StartDate"))))
+        .where(y.isin(list(years)) & (F.col("StartDate") >= _y0(y)) & (F.col("EndDate") < _y1(y)))
+        .select(*BATCH_COLUMNS, F.col("ReportYear").cast("int").alias("ReportYear"))
+    )
+
+
+def hanging_days_for_years(pay_batch: DataFrame, calendar: DataFrame, years,
+                           config: ReportConfig = ReportConfig()) -> DataFrame:
+    """:func:`batches_with_hanging_dates` for every year in ``years`` at once, tagged ReportYear."""
+    b = distinct_batches(pay_batch).where(
+        is_regular(config.batch_threshold) & F.col("StartDate").isNotNull() & F.col("EndDate").isNotNull()
+    )
+    first, last = F.year("StartDate"), F.year("EndDate")
+    y = F.col("ReportYear")
+    crossing = b.withColumn(
+        "ReportYear", F.explode(F.sequence(F.least(first, last), F.greatest(first, last)))
+    ).where(
+        y.isin(list(years))
+        & (F.col("StartDate") < _y1(y)) & (F.col("EndDate") >= _y0(y))
+        & ~((F.col("StartDate") >= _y0(y)) & (F.col("EndDate") < _y1(y)))
+    )
+    return expand_days(crossing, calendar, _y0(y), _y1(y)).select(
+        *HANGING_COLUMNS, F.col("ReportYear").cast("int").alias("ReportYear")
+    )

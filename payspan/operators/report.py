@@ -20,7 +20,6 @@ per year.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,10 +40,6 @@ def _years(years) -> list[int]:
     return sorted({y for y in parsed if y is not None})
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def _years_condition(column: str, years: list[int]):
     """WorkDate inside one of ``years``; the outer range reaches the parquet scan."""
     span = (F.col(column) >= D.year_start(min(years))) & (F.col(column) < D.year_end(max(years)))
@@ -52,18 +47,13 @@ def _years_condition(column: str, years: list[int]):
 
 
 def _hanging_days(tables: PayrollTables, years, config: ReportConfig) -> DataFrame:
-    return _union([
-        periods.batches_with_hanging_dates(tables.pay_batch, tables.utility_calendar, y, config)
-        .select(F.lit(y).alias("ReportYear"), "PayBatchID", "WorkDate")
-        for y in years
-    ])
+    return periods.hanging_days_for_years(tables.pay_batch, tables.utility_calendar, years, config).select(
+        "ReportYear", "PayBatchID", "WorkDate"
+    )
 
 
 def _whole_batches(tables: PayrollTables, years, config: ReportConfig) -> DataFrame:
-    return _union([
-        periods.batches_by_year(tables.pay_batch, y, config).withColumn("ReportYear", F.lit(y))
-        for y in years
-    ])
+    return periods.whole_batches_for_years(tables.pay_batch, years, config)
 
 
 @dataclass(frozen=True)

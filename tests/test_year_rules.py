@@ -266,3 +266,21 @@ def test_report_is_the_same_without_literal_keys(t, monkeypatch):
     joined = report.multi_year_wage_report(t, [2020, 2021], CONFIG).collect()
     assert sorted(map(tuple, joined)) == sorted(map(tuple, literal))
     assert len(literal) > 0
+
+
+def test_year_sets_in_one_plan_equal_each_year(spark, data_dir):
+    import os
+
+    from payspan.sources.tables import PayrollTables
+
+    for t in (fx.tables(spark), PayrollTables.parquet(spark, os.path.join(data_dir, "odd"))):
+        years = [2019, 2020, 2021, 2022, 2023, 2024, 2025]
+        whole = periods.whole_batches_for_years(t.pay_batch, years).collect()
+        hanging = periods.hanging_days_for_years(t.pay_batch, t.utility_calendar, years).collect()
+        for y in years:
+            assert sorted(tuple(r)[:4] for r in whole if r["ReportYear"] == y) == sorted(
+                map(tuple, periods.batches_by_year(t.pay_batch, y).collect())
+            )
+            assert sorted(tuple(r)[:6] for r in hanging if r["ReportYear"] == y) == sorted(
+                map(tuple, periods.batches_with_hanging_dates(t.pay_batch, t.utility_calendar, y).collect())
+            )
