@@ -14,10 +14,12 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payspan.config import ReportConfig
 from payspan.operators.report import multi_year_wage_report
 from payspan.sources.checks import check_report_inputs
+from payspan.sources.sinks import shared_dir
 from payspan.sources.tables import PayrollTables
 
 STORED_COLUMNS = (
@@ -44,10 +46,17 @@ def _register(spark: SparkSession, path: str) -> str:
 def store_report_year(spark: SparkSession, tables: PayrollTables, path: str, year: int,
                       config: ReportConfig = ReportConfig()) -> None:
     """Replace ``year`` in the stored report at ``path`` with a fresh run of the yearly report."""
+    _replace_year(spark, _register(spark, path), multi_year_wage_report(tables, [year], config), year)
+
+
+def read_stored_report(spark: SparkSession, path: str) -> DataFrame:
     name = _register(spark, path)
-    rows = multi_year_wage_report(tables, [year], config).drop("ReportYear")
+    return spark.table(name).select("ReportYear", "Account", "EmployeeNumber", "EmployeeName", "Wages", "PayPeriod")
+
+
+def _replace_year(spark: SparkSession, name: str, rows: DataFrame, year: int) -> None:
     view = f"{name}_incoming"
-    rows.createOrReplaceTempView(view)
+    rows.where(F.col("ReportYear") == int(year)).createOrReplaceTempView(view)
     spark.sql(
         f"INSERT OVERWRITE TABLE {name} PARTITION (ReportYear = {int(year)}) "
         f"SELECT Account, EmployeeNumber, EmployeeName, Wages, PayPeriod FROM {view}"
@@ -55,18 +64,23 @@ def store_report_year(spark: SparkSession, tables: PayrollTables, path: str, yea
     spark.catalog.dropTempView(view)
 
 
-def read_stored_report(spark: SparkSession, path: str) -> DataFrame:
-    name = _register(spark, path)
-    return spark.table(name).select("ReportYear", "Account", "EmployeeNumber", "EmployeeName", "Wages", "PayPeriod")
-
-
 def upsert_report_years(spark: SparkSession, tables: PayrollTables, path: str, years,
                         config: ReportConfig = ReportConfig()) -> DataFrame:
     """Run ``years`` in the given order against the stored report and return the final table.
 
-    The batch keys and fixed-table sizes are checked once before anything is written.
+    The inputs do not change during one call, so the report of all distinct
+    years is computed in one pass over the facts and checkpointed; each run
+    in the list then replaces its year's partition from that result.  The
+    batch keys and fixed-table sizes are checked once before anything is
+    written.
     """
     check_report_inputs(tables)
+    years = [int(y) for y in years]
+    if not years:
+        return read_stored_report(spark, path)
+    shared_dir(spark)
+    rows = multi_year_wage_report(tables, sorted(set(years)), config).checkpoint(eager=True)
+    name = _register(spark, path)
     for year in years:
-        store_report_year(spark, tables, path, year, config)
+        _replace_year(spark, name, rows, year)
     return read_stored_report(spark, path)
