@@ -49,9 +49,11 @@ def read_stream(spark: SparkSession, table: str, source: StreamSource) -> DataFr
 
 
 def _overwrite_partitions(path: str, partition: str):
+    # Totals are small: one file per output partition instead of one per
+    # state partition keeps the stored table free of small files.
     def write(batch: DataFrame, _batch_id: int) -> None:
         (
-            batch.write.mode("overwrite")
+            batch.repartition(partition).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition)
             .parquet(path)
