@@ -68,3 +68,26 @@ def test_command_line_report(spark, data_dir, scratch):
     written = read_report_csv(spark, out, REPORT_SCHEMA)
     expected = jobs.annual_wage_report(spark, os.path.join(data_dir, "sf0.001"), 2024)
     assert multiset(written.collect()) == multiset(expected.collect())
+
+
+def test_load_quarantines_bad_rows(spark, scratch):
+    from payspan.sources.load import load_payroll_tables
+
+    # Made-up bad rows: an entry with a null id, an earning line on an unknown
+    # GL account and a journal line of an unknown employee.
+    entries = fx.ENTRIES + [(None, 1, 2, fx.d(2020, 1, 9), "1.00", "10.00", False, 1)]
+    frames = fx.frames(spark, entries=entries, journal=fx.JOURNAL + [(77, 2, 102, 1, "5.00")])
+    bad_line = spark.createDataFrame([(900, 5, 1, 2, 0, 42, "REG", fx.money("9.99"))], frames["earning_detail"].schema)
+    frames["earning_detail"] = frames["earning_detail"].where(F.col("EarningDetailID").isNotNull()).unionByName(bad_line)
+    source = f"{scratch}/raw"
+    for name, df in frames.items():
+        df.write.parquet(f"{source}/{name}.parquet")
+    summary = {r["TableName"]: r for r in load_payroll_tables(spark, source, f"{scratch}/out").collect()}
+    assert summary["payroll_hours"]["RowsBad"] == 1
+    assert summary["earning_detail"]["RowsBad"] == 1
+    assert summary["payroll_journal"]["RowsBad"] == 1
+    assert summary["pay_batch"]["RowsBad"] == 0
+    reasons = {r["Reason"] for r in spark.read.parquet(f"{scratch}/out/quarantine/earning_detail").collect()}
+    assert reasons == {"no GLAccountID"}
+    loaded = spark.read.parquet(f"{scratch}/out/tables/payroll_journal").count()
+    assert loaded == summary["payroll_journal"]["RowsLoaded"] == len(fx.JOURNAL)
