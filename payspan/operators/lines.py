@@ -114,25 +114,24 @@ def worked_lines(tables: PayrollTables, hours_condition: Column | None = None, h
     earning_rows = tables.earning_detail
     if batches is not None:
         earning_rows = earning_rows.join(F.broadcast(batches.select("PayBatchID")), "PayBatchID", "left_semi")
-    # Copies of a line are identical rows, so de-duplicating on (PayrollID,
-    # EarningDetailID) after hashing on PayrollID keeps the same lines, and the
-    # de-duplication and the join below both reuse that one shuffle.
-    earnings = (
-        earning_rows.where(cond)
-        .select(*dict.fromkeys(["EarningDetailID", "PayrollID", "EmployeeID", "PayBatchID", *earning_columns]))
-        .repartition("PayrollID")
-        .dropDuplicates(["PayrollID", "EarningDetailID"])
+    earnings = earning_rows.where(cond).select(
+        *dict.fromkeys(["EarningDetailID", "PayrollID", "EmployeeID", "PayBatchID", *earning_columns])
     )
-    # The entry's own EmployeeID and PayBatchID are not carried: the earning
-    # line's are the ones paid.
     hour_rows = tables.payroll_hours
     if days is not None:
         wanted = F.broadcast(days.select(F.col("WorkDate").alias("_day")).distinct())
         hour_rows = hour_rows.join(wanted, D.day_of("WorkDate") == F.col("_day"), "left_semi")
-    hours = distinct_hours(hour_rows, hours_condition, list(hours_columns)).withColumnRenamed(
-        "PayrollHoursID", "PayrollID"
-    )
-    return earnings.join(hours, "PayrollID", "inner")
+    if hours_condition is not None:
+        hour_rows = hour_rows.where(hours_condition)
+    # The entry's own EmployeeID and PayBatchID are not carried: the earning
+    # line's are the ones paid.
+    hours = hour_rows.select(F.col("PayrollHoursID").alias("PayrollID"), *hours_columns)
+    # Both facts go straight from their filtered scans into one join on the
+    # entry id, so each is shuffled once and Spark's runtime filters can reach
+    # either scan.  Repeated deliveries are identical rows, so dropping
+    # repeats of (PayrollID, EarningDetailID) after the join keeps one row per
+    # line and entry, inside the join's own partitioning.
+    return earnings.join(hours, "PayrollID", "inner").dropDuplicates(["PayrollID", "EarningDetailID"])
 
 
 def paid_lines(tables: PayrollTables, year_condition: Column | None = None,
