@@ -4,7 +4,8 @@ A row is bad when its first column is null, when a column that must be filled
 is null, or when a reference column (PayBatchID, EmployeeID, OrgStructureID,
 GLAccountID, AccountID) names a key its table does not have.  Good rows go
 to ``<out>/tables/<name>``; bad rows go to ``<out>/quarantine/<name>`` with the
-reasons.  Repeated rows are loaded as they are and only counted.
+reasons.  Repeated rows are loaded as they are and only counted.  The job
+never writes over an existing table folder: load into a new ``out``.
 
 Reference checks are left anti-joins against the distinct keys of the
 referenced table; the employee keys grow with the data and are joined by
@@ -61,8 +62,8 @@ def load_payroll_tables(spark: SparkSession, source_root: str, out: str) -> Data
         checked = _checked(raw, name)
         good = checked.where(F.size("_reasons") == 0).drop("_reasons")
         bad = checked.where(F.size("_reasons") > 0).withColumn("Reason", F.array_join("_reasons", "; ")).drop("_reasons")
-        good.write.mode("overwrite").parquet(f"{out}/tables/{name}")
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
+        good.write.mode("errorifexists").parquet(f"{out}/tables/{name}")
+        bad.write.mode("errorifexists").parquet(f"{out}/quarantine/{name}")
         loaded = spark.read.schema(SCHEMAS[name]).parquet(f"{out}/tables/{name}")
         quarantined = spark.read.parquet(f"{out}/quarantine/{name}")
         read_rows = raw[name]
