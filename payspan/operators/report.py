@@ -30,6 +30,7 @@ from payspan.functions.labels import matches_any_label
 from payspan.functions.money import MONEY
 from payspan.operators import daily, journal, periods
 from payspan.operators.keys import bounded_rows, in_values, local_frame, on_days
+from payspan.sources.checks import check_report_inputs, raise_on_findings, report_input_findings
 from payspan.sources.tables import PayrollTables
 
 REPORT_COLUMNS = ("Account", "EmployeeNumber", "EmployeeName", "Wages", "PayPeriod")
@@ -66,16 +67,20 @@ class ReportKeys:
     whole_rows: list | None
 
 
-def report_keys(tables: PayrollTables, years, config: ReportConfig = ReportConfig()) -> ReportKeys:
+def report_keys(tables: PayrollTables, years, config: ReportConfig = ReportConfig(),
+                checked: bool = False) -> ReportKeys:
     """Build both key sets and collect them in one small job (bounded by the calendar).
 
     When together they exceed the literal-key bound, the rows stay ``None``
-    and the branches fall back to broadcast semi-joins.
+    and the branches fall back to broadcast semi-joins.  With ``checked`` the
+    pre-report input checks ride along in the same job and fail it first.
     """
     years = _years(years)
     hanging = _hanging_days(tables, years or [2000], config)
     whole = _whole_batches(tables, years or [2000], config)
     if not years:
+        if checked:
+            check_report_inputs(tables)
         empty_h, empty_w = periods.empty_like(hanging), periods.empty_like(whole)
         return ReportKeys(empty_h, empty_w, [], [])
     ts = "timestamp_ntz"
@@ -87,9 +92,22 @@ def report_keys(tables: PayrollTables, years, config: ReportConfig = ReportConfi
         F.lit("whole").alias("Kind"), "ReportYear", "PayBatchID", F.lit(None).cast(ts).alias("WorkDate"),
         "BatchNumber", "StartDate", "EndDate",
     ))
+    if checked:
+        both = both.unionByName(report_input_findings(tables).select(
+            F.concat(F.lit("check|"), F.col("Name")).alias("Kind"), F.lit(None).cast("int").alias("ReportYear"),
+            F.lit(None).cast("bigint").alias("PayBatchID"), F.lit(None).cast(ts).alias("WorkDate"),
+            F.col("Value").alias("BatchNumber"), F.lit(None).cast(ts).alias("StartDate"),
+            F.lit(None).cast(ts).alias("EndDate"),
+        ))
     rows = bounded_rows(both)
     if rows is None:
+        if checked:
+            check_report_inputs(tables)
         return ReportKeys(hanging, whole, None, None)
+    if checked:
+        raise_on_findings([
+            (r["Kind"].removeprefix("check|"), r["BatchNumber"]) for r in rows if r["Kind"].startswith("check|")
+        ])
     hanging_rows = [(r["ReportYear"], r["PayBatchID"], r["WorkDate"]) for r in rows if r["Kind"] == "hanging"]
     whole_rows = [
         (r["PayBatchID"], r["BatchNumber"], r["StartDate"], r["EndDate"], r["ReportYear"])
@@ -160,26 +178,33 @@ def batch_branch(tables: PayrollTables, years, config: ReportConfig = ReportConf
     )
 
 
-def report_branches(tables: PayrollTables, years, config: ReportConfig = ReportConfig()) -> DataFrame:
-    """Both branches before the union, tagged with ``Branch`` ('daily' or 'batch')."""
-    keys = report_keys(tables, years, config)
+def report_branches(tables: PayrollTables, years, config: ReportConfig = ReportConfig(),
+                    checked: bool = False) -> DataFrame:
+    """Both branches before the union, tagged with ``Branch`` ('daily' or 'batch').
+
+    ``checked`` runs the pre-report input checks (batch keys, broadcast table
+    sizes) in the same small job that collects the report's key sets.
+    """
+    keys = report_keys(tables, years, config, checked)
     return daily_branch(tables, years, config, keys).withColumn("Branch", F.lit("daily")).unionByName(
         batch_branch(tables, years, config, keys).withColumn("Branch", F.lit("batch"))
     )
 
 
-def annual_wage_report(tables: PayrollTables, year, config: ReportConfig = ReportConfig()) -> DataFrame:
+def annual_wage_report(tables: PayrollTables, year, config: ReportConfig = ReportConfig(),
+                       checked: bool = False) -> DataFrame:
     """The yearly payroll expense report for the chosen departments.
 
     A null year gives no rows.  Rows have no order.
     """
     year = D.parse_year(year)
-    return report_branches(tables, [] if year is None else [year], config).select(*REPORT_COLUMNS)
+    return report_branches(tables, [] if year is None else [year], config, checked).select(*REPORT_COLUMNS)
 
 
-def multi_year_wage_report(tables: PayrollTables, years, config: ReportConfig = ReportConfig()) -> DataFrame:
+def multi_year_wage_report(tables: PayrollTables, years, config: ReportConfig = ReportConfig(),
+                           checked: bool = False) -> DataFrame:
     """The yearly report for every year in ``years`` at once, tagged ReportYear."""
-    return report_branches(tables, years, config).select("ReportYear", *REPORT_COLUMNS)
+    return report_branches(tables, years, config, checked).select("ReportYear", *REPORT_COLUMNS)
 
 
 def report_control_totals(tables: PayrollTables, years, config: ReportConfig = ReportConfig()) -> DataFrame:

@@ -18,7 +18,7 @@ from payspan.config import (
     ReportConfig,
 )
 from payspan.operators import analytics, daily, journal, periods, quality, report
-from payspan.sources.checks import check_report_inputs, require_consistent_batches
+from payspan.sources.checks import require_consistent_batches
 from payspan.sources.tables import PayrollTables
 
 
@@ -86,8 +86,7 @@ def wages_by_batch_by_name(spark: SparkSession, root: str, year=DEFAULT_REPORT_Y
 def annual_wage_report(spark: SparkSession, root: str, year=DEFAULT_REPORT_YEAR, departments=None) -> DataFrame:
     """The yearly report; checks the batch keys and the fixed tables' sizes first."""
     t = _tables(spark, root)
-    check_report_inputs(t)
-    return report.annual_wage_report(t, year, _config(departments))
+    return report.annual_wage_report(t, year, _config(departments), checked=True)
 
 
 def annual_wage_report_compat(spark: SparkSession, root: str, year=str(DEFAULT_REPORT_YEAR),
@@ -97,8 +96,7 @@ def annual_wage_report_compat(spark: SparkSession, root: str, year=str(DEFAULT_R
 
 def multi_year_wage_report(spark: SparkSession, root: str, years=DEFAULT_REPORT_YEARS, departments=None) -> DataFrame:
     t = _tables(spark, root)
-    check_report_inputs(t)
-    return report.multi_year_wage_report(t, years, _config(departments))
+    return report.multi_year_wage_report(t, years, _config(departments), checked=True)
 
 
 def report_control_totals(spark: SparkSession, root: str, years=DEFAULT_REPORT_YEARS, departments=None) -> DataFrame:

@@ -74,12 +74,12 @@ def upsert_report_years(spark: SparkSession, tables: PayrollTables, path: str, y
     batch keys and fixed-table sizes are checked once before anything is
     written.
     """
-    check_report_inputs(tables)
     years = [int(y) for y in years]
     if not years:
+        check_report_inputs(tables)
         return read_stored_report(spark, path)
     shared_dir(spark)
-    rows = multi_year_wage_report(tables, sorted(set(years)), config).checkpoint(eager=True)
+    rows = multi_year_wage_report(tables, sorted(set(years)), config, checked=True).checkpoint(eager=True)
     name = _register(spark, path)
     for year in years:
         _replace_year(spark, name, rows, year)

@@ -47,24 +47,38 @@ def check_fixed_table_sizes(tables: PayrollTables, max_rows: int = FIXED_TABLE_M
     return sizes
 
 
-def check_report_inputs(tables: PayrollTables, max_rows: int = FIXED_TABLE_MAX_ROWS) -> None:
-    """The checks run before any report, as one small job.
+def report_input_findings(tables: PayrollTables) -> DataFrame:
+    """One small frame (Name, Value) holding what the pre-report checks need.
 
-    Fails when a PayBatchID is null or has two different rows, or when a
-    broadcast table is larger than ``max_rows``.
+    ``size:<table>`` rows count each broadcast table; ``batch:<id>`` rows name
+    PayBatchIDs that are null or have two different rows.
     """
     sizes = [
-        tables.table(n).groupBy(F.lit(n).alias("Name")).agg(F.count(F.lit(1)).alias("Value"))
+        tables.table(n).groupBy(F.concat(F.lit("size:"), F.lit(n)).alias("Name"))
+        .agg(F.count(F.lit(1)).alias("Value"))
         for n in FIXED_TABLES
     ]
     conflicts = pay_batch_key_violations(tables.pay_batch).where(
         F.col("PayBatchID").isNull() | (F.col("DistinctRows") > 1)
     ).select(F.concat(F.lit("batch:"), F.coalesce(F.col("PayBatchID").cast("string"), F.lit("null"))).alias("Name"),
              F.col("DistinctRows").alias("Value"))
-    found = reduce(DataFrame.unionByName, sizes + [conflicts]).collect()
-    bad_ids = [r["Name"].removeprefix("batch:") for r in found if r["Name"].startswith("batch:")]
+    return reduce(DataFrame.unionByName, sizes + [conflicts])
+
+
+def raise_on_findings(found, max_rows: int = FIXED_TABLE_MAX_ROWS) -> None:
+    """Fail on the collected rows of :func:`report_input_findings`."""
+    bad_ids = [r[0].removeprefix("batch:") for r in found if r[0].startswith("batch:")]
     if bad_ids:
         raise PayBatchKeyError(f"pay_batch has conflicting or null PayBatchID: {', '.join(bad_ids)}")
-    too_big = {r["Name"]: r["Value"] for r in found if not r["Name"].startswith("batch:") and r["Value"] > max_rows}
+    too_big = {r[0].removeprefix("size:"): r[1] for r in found if r[0].startswith("size:") and r[1] > max_rows}
     if too_big:
         raise FixedTableSizeError(f"tables too large to broadcast: {too_big}")
+
+
+def check_report_inputs(tables: PayrollTables, max_rows: int = FIXED_TABLE_MAX_ROWS) -> None:
+    """The checks run before any report, as one small job.
+
+    Fails when a PayBatchID is null or has two different rows, or when a
+    broadcast table is larger than ``max_rows``.
+    """
+    raise_on_findings([(r["Name"], r["Value"]) for r in report_input_findings(tables).collect()], max_rows)

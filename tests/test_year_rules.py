@@ -284,3 +284,14 @@ def test_year_sets_in_one_plan_equal_each_year(spark, data_dir):
             assert sorted(tuple(r)[:6] for r in hanging if r["ReportYear"] == y) == sorted(
                 map(tuple, periods.batches_with_hanging_dates(t.pay_batch, t.utility_calendar, y).collect())
             )
+
+
+def test_checked_report_fails_on_conflicting_batch(spark):
+    from payspan.sources.checks import PayBatchKeyError
+
+    conflicting = list(fx.BATCHES[1])
+    conflicting[3] = fx.d(2020, 1, 7)
+    t = fx.tables(spark, batches=fx.BATCHES + [tuple(conflicting)])
+    with pytest.raises(PayBatchKeyError):
+        report.annual_wage_report(t, fx.YEAR, CONFIG, checked=True)
+    assert report.annual_wage_report(fx.tables(spark), fx.YEAR, CONFIG, checked=True).count() == 6
