@@ -45,7 +45,9 @@ def wage_journal_lines(tables: PayrollTables, batches: DataFrame, config: Report
     wanted = (F.col("PayrollTypeID") == config.payroll_type) & F.col("OrgSetID").isin(list(config.org_sets))
     if batch_ids is not None:
         wanted = wanted & in_values("PayBatchID", batch_ids)
-    journal = tables.payroll_journal.where(wanted).select("PayrollJournalID", "EmployeeID", "PayBatchID", "GLAccountID", "PayrollTypeID", "TransactionAmount")
+    journal = tables.payroll_journal.where(wanted).select(
+        "PayrollJournalID", "EmployeeID", "PayBatchID", "GLAccountID", "PayrollTypeID", "TransactionAmount"
+    )
     info = tables.employee_info.select(
         F.col("EmployeeId").alias("EmployeeID"), "EmployeeNumber", "EmployeeName", "DepartmentId"
     )
