@@ -72,8 +72,14 @@ def earning_orphans(tables: PayrollTables) -> DataFrame:
     employees = tables.employee.select(F.col("EmployeeId").alias("EmployeeID"), F.lit(True).alias("_has_employee"))
     accounts = F.broadcast(tables.gl_account.select("GLAccountID", F.lit(True).alias("_has_account")).distinct())
     batches = F.broadcast(distinct_batches(tables.pay_batch).select("PayBatchID", F.lit(True).alias("_has_batch")))
+    # Lines without a PayrollID (bonus lines) can match no entry; they skip
+    # the shuffled join so that null keys never pile up in one task.
+    unmatched = lines.where(F.col("PayrollID").isNull()).select(
+        *lines.columns, F.lit(None).cast("bigint").alias("OrgStructureID"), F.lit(None).cast("boolean").alias("_has_entry")
+    )
+    with_entries = lines.where(F.col("PayrollID").isNotNull()).join(entries, "PayrollID", "left").unionByName(unmatched)
     joined = (
-        lines.join(entries, "PayrollID", "left")
+        with_entries
         .join(departments, "OrgStructureID", "left")
         .join(employees, "EmployeeID", "left")
         .join(accounts, "GLAccountID", "left")
