@@ -163,8 +163,9 @@ class LineIndex:
             else:
                 chain.insert(*(pair if change == "force" else pair[:, ~known]))
             new = pd.DataFrame({"shard": keys["shard"].iloc[0], "slots": [f.to_bytes() for f in chain.filters]})
-            answers = keys.assign(known=known)
-            return pd.concat([answers, new]).reindex(columns=columns).astype({c: "Int64" for c in columns[:5]})
+            # Nullable integers throughout: a missing value would turn 64-bit keys into inexact floats.
+            exact = [d.reindex(columns=columns).astype({c: "Int64" for c in columns[:5]}) for d in (keys.assign(known=known), new)]
+            return pd.concat(exact)
 
         schema = "key_hi long, key_lo long, documents long, keeper long, shard long, known boolean, slots binary"
         sharded = counts.withColumn("shard", F.pmod("key_lo", F.lit(self.shards)).cast("long"))

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from payspan.sources.sinks import run_dir
 
+#: Folders that :func:`stored` made in this process and that still exist.
+_working: list[str] = []
+
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
@@ -18,14 +21,25 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as Parquet under the cluster's shared checkpoint folder and read it back.
 
     This cuts the lineage: what follows reads files that survive a lost
-    executor, and each reader loads only the columns it uses.  The tables of a
-    run stay until the checkpoint folder is cleaned, because results read them.
+    executor, and each reader loads only the columns it uses.  Results read
+    these tables, so they stay until :func:`drop_working_tables`.
     """
     path = f"{run_dir(df.sparkSession, job)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _working.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def drop_working_tables(spark: SparkSession) -> None:
+    """Delete the tables :func:`stored` has made in this process.
+
+    Only call this once every result that reads them has been written.
+    """
+    while _working:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_working.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def whole_row(df: DataFrame) -> Column:
     """All columns as one struct, so added columns cannot clash with a caller's names."""
     return F.struct(*[F.col(f"`{c}`") for c in df.columns])
