@@ -26,13 +26,14 @@ SHARDS = 40
 SEED = 17
 #: Bytes a row takes besides its text.
 ROW_OVERHEAD = 16
-ROWS_PER_RANGE = 10_000
+#: Rows of the table per range of sort values, about; a source with a third of all rows has as many ranges as a small one.
+ROWS_PER_RANGE = 5_000
 
 
 def rank_by_range(df: DataFrame, by: list[str], value: str, ranges: Column, ties: list[str]) -> DataFrame:
     """Add ``rank`` (from 0) and ``total`` per group of ``by``, in order of ``value`` (from 0 to below 1) and ``ties``.
 
-    ``ranges`` is the number of equal ranges a group's values are split into.
+    ``ranges`` is the number of equal ranges that the values of every group are split into.
     """
     df = df.withColumn("range", F.floor(F.col(value) * ranges))
     counts = df.groupBy(*by, "range").agg(F.count(F.lit(1)).alias("in_range"))
@@ -56,11 +57,10 @@ def assign_shards(rows: DataFrame, key: str = "doc_id", source: str = "source",
         F.xxhash64("page").alias("tie"),
     ).withColumn("at", F.shiftrightunsigned("order", 11) * F.lit(2.0**-53))
     df = stored(df, "sharding")
-    sizes = df.groupBy("stratum").agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_RANGE).alias("ranges"))
-    ranked = rank_by_range(df.join(sizes, "stratum"), ["stratum"], "at", F.col("ranges"), ["order", "tie"])
-    ranked = ranked.withColumn("through", (F.col("rank") + 0.5) / F.col("total")).drop("rank", "total", "ranges")
-    n = F.lit(df.count())
-    ordered = rank_by_range(ranked, [], "through", F.ceil(n / ROWS_PER_RANGE), ["stratum", "order", "tie"])
+    ranges = F.lit(-(-df.count() // ROWS_PER_RANGE))
+    ranked = rank_by_range(df, ["stratum"], "at", ranges, ["order", "tie"])
+    ranked = ranked.withColumn("through", (F.col("rank") + 0.5) / F.col("total")).drop("rank", "total")
+    ordered = rank_by_range(ranked, [], "through", ranges, ["stratum", "order", "tie"])
     # Integer arithmetic: the first rank r with r * shards >= shard * n.
     shard = F.expr(f"(rank * {shards}) div total")
     begin = F.expr(f"(shard * total + {shards - 1}) div {shards}")
