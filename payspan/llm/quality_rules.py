@@ -138,11 +138,9 @@ def judge_pages(
     """
     measured = stored(measure_pages(pages, keep_text=keep_text), "host-rules")
     worst = F.greatest(*[F.col(f"{r}_rate") for r in RULES])
-    rejected = (
-        host_failure_rates(measured, host, rules)
-        .where(worst > rules.max_host_failure_rate)
-        .select("host", F.lit(True).alias("host_rejected"))
-    )
+    rejected = host_failure_rates(measured, host, rules).where(worst > rules.max_host_failure_rate)
+    # As a table of known size it is broadcast if small; otherwise a host with very many pages can still be split.
+    rejected = stored(rejected.select("host", F.lit(True).alias("host_rejected")), "host-rules")
     failed = _failures(rules)
     base = failed["too_short"] | failed["repetitive"]
     return measured.join(rejected, F.col("page")[host] == F.col("host"), "left").select(
