@@ -58,30 +58,38 @@ class TemplateCodes(WordCodes):
         return super().code(lower) & ~7 | kind
 
 
-def template_runs(text: str, codes: TemplateCodes, width: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, slot pattern and number of literal words of every run of ``width`` template words."""
+def template(text: str, codes: TemplateCodes) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a text as codes, and for each the kind of slot it fills (0: none)."""
     tokens = codes.of(TOKEN.findall(text))
-    kind, value = tokens & np.uint64(7), tokens & ~np.uint64(7)
-    before = np.r_[np.uint64(STOP), kind[:-1]] if len(kind) else kind
-    slot = np.select([kind == NUMBER, (kind == CAPITALISED) & (before != STOP), (kind == UNIT) & (before == NUMBER)], [1, 2, 3], 0)
+    kind = (tokens & np.uint64(7)).astype(np.int8)
+    before = np.r_[np.int8(STOP), kind[:-1]] if len(kind) else kind
+    name = (kind == CAPITALISED) & (before != STOP)
+    slot = (kind == NUMBER) * 1 + name * 2 + ((kind == UNIT) & (before == NUMBER)) * 3
     real = kind != STOP
-    slot, value = slot[real], value[real]
+    return (tokens & ~np.uint64(7))[real], slot[real]
+
+
+def runs_of(value: np.ndarray, slot: np.ndarray, width: int = WINDOW) -> np.ndarray:
+    """A hash of every run of ``width`` template words, the same whatever fills the slots."""
     if len(value) < width:
-        none = np.zeros(0, np.uint64)
-        return none, none, none
-    runs = phrases(np.where(slot > 0, slot.astype(np.uint64), value), width)
-    # How far back the same value last filled a slot; further than the run's start doesn't count.
-    back = np.zeros(len(value), np.uint64)
+        return np.zeros(0, np.uint64)
+    return phrases(np.where(slot > 0, slot.astype(np.uint64), value), width)
+
+
+def slot_patterns(value: np.ndarray, slot: np.ndarray, width: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+    """For every run, which of its slots repeat an earlier value, and its number of words that are not slots."""
+    back = np.zeros(len(value), np.int64)  # how many words ago the same value last filled a slot
     at = np.flatnonzero(slot)
     order = at[np.argsort(value[at], kind="stable")]
     same = value[order[1:]] == value[order[:-1]]
     back[order[1:][same]] = (order[1:] - order[:-1])[same]
-    pattern, literals = np.zeros(len(runs), np.uint64), np.zeros(len(runs), np.uint64)
+    runs = len(value) - width + 1
+    pattern, literals = np.zeros(runs, np.int64), np.zeros(runs, np.int64)
     for k in range(width):
-        here = back[k : len(runs) + k]
-        pattern = pattern * np.uint64(width + 1) + np.where(here <= k, here, 0).astype(np.uint64)
-        literals += slot[k : len(runs) + k] == 0
-    return runs, pattern, literals
+        here = back[k : runs + k]
+        pattern = pattern * (width + 1) + np.where(here <= k, here, 0)
+        literals += slot[k : runs + k] == 0
+    return pattern, literals
 
 
 def _runs(texts: DataFrame, bitmap: bytes | None = None) -> DataFrame:
@@ -94,14 +102,14 @@ def _runs(texts: DataFrame, bitmap: bytes | None = None) -> DataFrame:
         for batch in batches:
             found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64),) * 4]
             for key, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1)), strict=True):
-                run, pattern, literals = template_runs(text, codes)
-                keep = literals >= MIN_LITERALS
-                if bits is not None:
-                    bit = run & np.uint64((1 << BITMAP_BITS) - 1)
-                    keep &= (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                if keep.any():
-                    at = np.flatnonzero(keep)
-                    found.append((np.full(len(at), key), at, run[at].view(np.int64), pattern[at].view(np.int64)))
+                words = template(text, codes)
+                run = runs_of(*words)
+                bit = run & np.uint64((1 << BITMAP_BITS) - 1)
+                known = bits is None or (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                if len(run) and np.any(known):
+                    pattern, literals = slot_patterns(*words)
+                    at = np.flatnonzero((literals >= MIN_LITERALS) & known)
+                    found.append((np.full(len(at), key), at, run[at].view(np.int64), pattern[at]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["id", "at", "run", "pattern"])
 
     narrow = texts.where("id IS NOT NULL").select(F.col("id").cast("long"), F.col("text").cast("string"))
