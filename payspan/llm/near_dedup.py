@@ -6,12 +6,12 @@ keeps the element hit by its earliest dart.  Two documents agree in a
 coordinate with a probability equal to their weighted Jaccard similarity, and
 one pass over the phrases fills all coordinates.
 
-Signatures are cut into bands.  Documents that share a band meet in a bucket and
-are compared there, on all their phrases, with the bucket's two most
-central members.  Members whose group still differs from that of the centre afterwards
-are compared with the rest of the bucket, so no candidate pair between
-different groups goes unchecked, while a bucket of a thousand variants of
-one text costs a thousand comparisons, not half a million.
+Signatures are cut into bands, and documents that share a band meet in a bucket.
+Each is first compared, on all its phrases, with the most central document it
+meets.  Only documents whose groups still differ are compared further: with the
+centres of their other buckets, then by a set similarity join with the
+remaining members.  A thousand variants of one text thus cost about a thousand
+comparisons, not half a million, and no link between two groups is given up.
 
 Defined cases: a text of fewer than five words is one phrase; empty and null
 texts are copies of each other; rows that share a doc_id are one document; rows
@@ -29,7 +29,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from payspan.llm.components import connected_components
 from payspan.llm.tables import documents, stored
@@ -116,6 +116,11 @@ def _similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(found)
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def _as_array(units: pd.Series) -> pd.Series:
+    return units.map(lambda u: np.frombuffer(u, np.uint32).astype(np.int64))
+
+
 def _compared(pairs: DataFrame, units: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with the similarity of their texts, stored."""
     left = pairs.join(units.select(F.col("doc_id").alias("a"), F.col("units").alias("a_units")), "a")
@@ -145,51 +150,72 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(members.join(shared, "bucket"), "near-dedup")
     # The text that variants were made from shares more buckets with them than they do with each other.
-    central = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    weighted = members.join(central, "node").select("bucket", F.struct("weight", (-F.col("node")).alias("minus")).alias("rank"))
-    centres = weighted.groupBy("bucket").agg(F.max("rank").alias("top"))
-    second = weighted.join(centres, "bucket").where("rank <> top").groupBy("bucket").agg(F.max("rank").alias("top"))
-    centres = stored(
-        centres.select("bucket", (-F.col("top.minus")).alias("centre"), F.lit(1).alias("nth")).unionByName(
-            second.select("bucket", (-F.col("top.minus")).alias("centre"), F.lit(2).alias("nth"))
-        ),
-        "near-dedup",
-    )
-    pairs = members.join(centres, "bucket").where("node <> centre").select(*_pairs("node", "centre")).distinct()
-    compared = _compared(pairs, sketched)
-    links = compared.where(F.col("similarity") >= similarity).select("a", "b")
-    links = links.unionByName(first.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
+    members = members.join(weight, "node").select("bucket", "node", F.struct("weight", (-F.col("node")).alias("minus")).alias("rank"))
+    centres = members.groupBy("bucket").agg(F.max("rank").alias("centre"))
+    members = stored(members.join(centres, "bucket").select("bucket", "node", "centre", (-F.col("centre.minus")).alias("centre_node")), "near-dedup")
+
+    # Most texts join their group by one comparison, with the most central text they share a bucket with.
+    best = members.groupBy("node").agg((-F.max("centre").getField("minus")).alias("centre_node"))
+    compared = _compared(best.where("node <> centre_node").select(*_pairs("node", "centre_node")).distinct(), sketched)
+    copied = first.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    links = compared.where(F.col("similarity") >= similarity).select("a", "b").unionByName(copied)
     classes = connected_components(links)
-
-    left_over = _unchecked(members, centres.where("nth = 1"), classes, compared, similarity)
-    if not left_over.isEmpty():
-        more = _compared(left_over, sketched).where(F.col("similarity") >= similarity).select("a", "b")
-        classes = connected_components(links.unionByName(more))
+    # Then only texts of different groups are compared: first with every bucket's centre, then with its other members.
+    for candidates in (_other_centres, _other_members):
+        pairs = stored(candidates(_classed(members, classes), compared, similarity, sketched), "near-dedup")
+        if not pairs.isEmpty():
+            more = _compared(pairs, sketched)
+            compared = compared.unionByName(more)
+            links = links.unionByName(more.where(F.col("similarity") >= similarity).select("a", "b"))
+            classes = connected_components(links)
     ids = sketched.select("doc_id").distinct()
     return ids.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
     )
 
 
-def _unchecked(members: DataFrame, centres: DataFrame, classes: DataFrame, compared: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of a bucket that lie in different classes and may still be alike.
+def _classed(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``members`` with the classes of each node and of its bucket's centre."""
+    of_centre = classes.select(F.col("node").alias("centre_node"), F.col("class_id").alias("centre_class"))
+    both = members.join(classes, "node", "left").join(of_centre, "centre_node", "left")
+    return both.select(
+        "bucket", "node", "centre_node",
+        F.coalesce("class_id", "node").alias("class"), F.coalesce("centre_class", "centre_node").alias("centre_class"),
+    )
+
+
+def _other_centres(classed: DataFrame, compared: DataFrame, *_) -> DataFrame:
+    """Pairs of a text and the centre of one of its buckets that lie in different classes."""
+    pairs = classed.where("class <> centre_class").select(*_pairs("node", "centre_node")).distinct()
+    return pairs.join(compared, ["a", "b"], "left_anti")
+
 
-    One minus the similarity is a distance: two texts within ``1 - similarity``
-    of each other are about as far from the bucket's centre, which leaves few pairs.
+def _other_members(classed: DataFrame, compared: DataFrame, similarity: float, sketched: DataFrame) -> DataFrame:
+    """Pairs of different classes that meet in a bucket of several classes and may be alike.
+
+    A set similarity join: each text's phrases are put in order, those fewest of these
+    texts have first.  Two texts alike enough must share one of the first phrases of
+    both, with enough phrases left after it to reach the similarity.  Variants of
+    one text that have grown too far apart differ in all their first phrases.
     """
-    classed = members.join(classes, "node", "left").select("bucket", "node", F.coalesce("class_id", "node").alias("class"))
-    of_centre = centres.join(classes, F.col("centre") == F.col("node"), "left").select(
-        "bucket", "centre", F.coalesce("class_id", "centre").alias("centre_class")
-    )
-    seen = compared.select("a", "b", "similarity")
-    known = classed.join(of_centre, "bucket").where("node <> centre").select("*", *_pairs("node", "centre")).join(seen, ["a", "b"])
-    known = stored(known.select("bucket", "node", "class", "centre_class", "similarity"), "near-dedup")
-    odd = known.where(F.col("class") != F.col("centre_class"))
-    other = known.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("node", "class", "similarity")])
-    near = F.abs(F.col("similarity") - F.col("other_similarity")) <= 1 - similarity + 1e-9
-    pairs = odd.join(other, "bucket").where((F.col("class") != F.col("other_class")) & near)
-    pairs = pairs.select(*_pairs("node", "other_node")).distinct()
-    return stored(pairs.join(seen, ["a", "b"], "left_anti"), "near-dedup")
+    odd = classed.where("class <> centre_class").select("bucket").distinct()
+    texts = classed.join(odd, "bucket", "left_semi").select("node", "class").distinct()
+    units = sketched.select(F.col("doc_id").alias("node"), "units").join(texts, "node")
+    units = units.select("node", "class", _as_array("units").alias("units"))
+    phrases_of = stored(units.select("node", "class", F.size("units").alias("n"), F.explode("units").alias("phrase")), "near-dedup")
+    shared = stored(phrases_of.groupBy("phrase").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "near-dedup")
+    listed = phrases_of.join(shared, "phrase").groupBy("node", "class", "n").agg(F.sort_array(F.collect_list(F.struct("texts", "phrase"))).alias("shared"))
+    # Phrases that only one text has come first of all; they take up places but match nothing.
+    alone = F.col("n") - F.size("shared")
+    first = F.greatest(F.floor(F.col("n") * (1 - similarity) + 1e-9).cast("int") + 1 - alone, F.lit(0))
+    entries = listed.select("node", "class", "n", alone.alias("alone"), F.posexplode(F.slice("shared", F.lit(1), first)).alias("at", "entry"))
+    entries = entries.select("node", "class", "n", F.col("entry.phrase").alias("phrase"), (F.col("n") - F.col("alone") - F.col("at")).alias("left"))
+    entries = stored(entries, "near-dedup")
+    other = entries.select("phrase", *[F.col(c).alias(f"other_{c}") for c in ("node", "class", "n", "left")])
+    enough = F.least("left", "other_left") >= (F.col("n") + F.col("other_n")) * (similarity / (1 + similarity)) - 1e-6
+    pairs = entries.join(other, "phrase").where((F.col("class") < F.col("other_class")) & enough)
+    return pairs.select(*_pairs("node", "other_node")).distinct().join(compared, ["a", "b"], "left_anti")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
