@@ -21,7 +21,6 @@ from payspan.operators.lines import (
     unit_departments,
     worked_lines,
 )
-from payspan.operators.ordering import exact_median
 from payspan.operators.periods import distinct_batches
 from payspan.sources.tables import PayrollTables
 
@@ -210,8 +209,7 @@ def boundary_batch_year_split(tables: PayrollTables, threshold: int | None = Non
     crossing = distinct_batches(tables.pay_batch).where(
         (F.col("BatchNumber") > limit) & (F.year("StartDate") != F.year("EndDate"))
     ).select("PayBatchID", "BatchNumber")
-    lines = paid_lines(tables)
-    lines = lines.join(F.broadcast(crossing), "PayBatchID", "inner")
+    lines = paid_lines(tables, batches=crossing).join(crossing, "PayBatchID", "inner")
     return lines.groupBy("PayBatchID", "BatchNumber", F.year("WorkDate").cast("int").alias("WorkYear")).agg(
         F.sum("TransactionAmount").cast(TOTAL).alias("Amount"),
         F.sum("HoursWorked").cast(TOTAL).alias("Hours"),
@@ -414,9 +412,8 @@ def employee_work_streaks(tables: PayrollTables, min_days: int = 7) -> DataFrame
 def hourly_rate_outliers(tables: PayrollTables, factor: float = 3.0, earning_code: str = "REG") -> DataFrame:
     """Regular earning lines whose hourly rate is far from the employee's median.
 
-    The median is exact (the mean of the two middle rates for an even count);
-    it is computed from a range-partitioned sort, so an employee with a very
-    large number of lines is spread over many tasks.
+    The median is exact (the mean of the two middle rates for an even count).
+    One employee's lines are bounded by a working life, so they fit one task.
     """
     lines = worked_lines(
         tables,
@@ -425,7 +422,7 @@ def hourly_rate_outliers(tables: PayrollTables, factor: float = 3.0, earning_cod
         earnings_condition=(F.col("EarningCode") == earning_code) & F.col("TransactionAmount").isNotNull(),
         earning_columns=("TransactionAmount",),
     ).withColumn("Rate", F.col("TransactionAmount").cast("double") / F.col("HoursWorked").cast("double"))
-    medians = exact_median(lines, "EmployeeID", "Rate", "MedianRate")
+    medians = lines.groupBy("EmployeeID").agg(F.median("Rate").alias("MedianRate"))
     return lines.join(medians, "EmployeeID", "inner").where(
         (F.col("Rate") > factor * F.col("MedianRate")) | (F.col("Rate") < F.col("MedianRate") / factor)
     ).select("EarningDetailID", "EmployeeID", "Rate", "MedianRate")
@@ -482,7 +479,7 @@ def pay_after_termination(tables: PayrollTables) -> DataFrame:
     ended = tables.employee.where(F.col("TerminationDate").isNotNull()).select(
         F.col("EmployeeId").alias("EmployeeID"), "TerminationDate"
     )
-    after = lines.join(ended, "EmployeeID", "inner").where(F.col("WorkDate") > F.col("TerminationDate"))
+    after = lines.join(ended, "EmployeeID", "inner").where(F.to_date("WorkDate") > F.to_date("TerminationDate"))
     return after.groupBy("EmployeeID", "PayBatchID", "TerminationDate").agg(
         F.count(F.lit(1)).alias("Lines"),
         F.sum("TransactionAmount").cast(TOTAL).alias("Amount"),
@@ -502,12 +499,13 @@ def journal_posting_lag(tables: PayrollTables, payroll_type: int = 1, late_days:
     )
     lines = tables.payroll_journal.where(F.col("PayrollTypeID") == payroll_type).join(batches, "PayBatchID", "inner")
     lag = F.timestamp_diff("DAY", F.col("CheckDate"), F.col("PostedAt"))
+    late = F.col("PostedAt") > F.col("CheckDate") + F.make_dt_interval(F.lit(late_days))
     return lines.groupBy("PayBatchID", "OrgSetID").agg(
         F.count(F.lit(1)).alias("Lines"),
         F.sum("TransactionAmount").cast(TOTAL).alias("Amount"),
         F.max(lag).cast("int").alias("MaxLagDays"),
-        F.count(F.when(lag > late_days, F.lit(1))).alias("LateLines"),
-        F.coalesce(F.sum(F.when(lag > late_days, F.col("TransactionAmount"))), F.lit(0)).cast(TOTAL).alias(
+        F.count(F.when(late, F.lit(1))).alias("LateLines"),
+        F.coalesce(F.sum(F.when(late, F.col("TransactionAmount"))), F.lit(0)).cast(TOTAL).alias(
             "LateAmount"
         ),
     )

@@ -55,21 +55,3 @@ def with_position(df: DataFrame, keys, descending: bool = False, nulls_last: boo
         .withColumn("Position", (F.coalesce(F.col("_offset"), F.lit(0)) + index_in_part + 1).cast("bigint"))
         .drop("_part", "_row", "_offset")
     )
-
-
-def exact_median(df: DataFrame, key: str, value: str, name: str = "Median") -> DataFrame:
-    """Exact median of ``value`` per ``key`` (mean of the two middle values for an even count).
-
-    Rows are numbered by the range-partitioned sort on (key, value), which
-    spreads a key holding many rows over several partitions instead of one
-    task; a row's rank inside its key is its position minus the key's first
-    position.  Only the one or two middle rows of each key are then averaged.
-    """
-    values = df.select(key, value).where(F.col(value).isNotNull())
-    ranked = with_position(values, [key, value])
-    spans = ranked.groupBy(key).agg(F.min("Position").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    rank = F.col("Position") - F.col("_first") + 1
-    low = F.floor((F.col("_n") + 1) / 2)
-    high = F.ceil((F.col("_n") + 1) / 2)
-    middle = ranked.join(spans, key, "inner").where((rank == low) | (rank == high))
-    return middle.groupBy(key).agg(F.avg(value).alias(name))

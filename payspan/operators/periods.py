@@ -69,11 +69,10 @@ def batches_by_year_compat(pay_batch: DataFrame, year, config: ReportConfig = Re
         & is_regular(config.batch_threshold)
     )
     copies = F.count(F.lit(1)).over(Window.partitionBy("PayBatchID"))
-    guarded = F.when(
-        copies > 1,
-        F.raise_error(F.concat(F.lit("duplicate PayBatchID in whole batches: "), F.col("PayBatchID").cast("string"))),
-    ).otherwise(F.col("PayBatchID"))
-    return selected.select(guarded.cast("bigint").alias("PayBatchID"), "BatchNumber", "StartDate", "EndDate")
+    repeated = F.raise_error(F.concat(F.lit("duplicate PayBatchID in whole batches: "), F.col("PayBatchID").cast("string")))
+    # As a filter the check runs whichever columns a caller uses.
+    unique = F.when(F.col("_copies") > 1, repeated.cast("boolean")).otherwise(F.lit(True))
+    return selected.withColumn("_copies", copies).where(unique).drop("_copies")
 
 
 def expand_days(batches: DataFrame, calendar: DataFrame, lo=None, hi=None) -> DataFrame:

@@ -19,7 +19,7 @@ from payspan.config import (
 )
 from payspan.operators import analytics, daily, journal, periods, quality, report
 from payspan.sources.checks import require_consistent_batches
-from payspan.sources.tables import PayrollTables
+from payspan.sources.tables import PayrollTables, table_path
 
 
 def _tables(spark: SparkSession, root: str) -> PayrollTables:
@@ -353,10 +353,13 @@ def export_multi_year_wage_report(spark: SparkSession, root: str, out: str, year
 # --- streams --------------------------------------------------------------------------
 
 
-def _table_stream(root: str, table: str):
+def _table_stream(spark: SparkSession, root: str, table: str):
+    """A stream of a table's files, whether it is one file or a folder of them."""
     from payspan.streaming.jobs import StreamSource
 
-    return StreamSource(root, f"{table}.parquet")
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, table))
+    is_folder = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+    return StreamSource(table_path(root, table)) if is_folder else StreamSource(root, f"{table}.parquet")
 
 
 def streaming_daily_wage_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -365,7 +368,7 @@ def streaming_daily_wage_totals(spark: SparkSession, root: str) -> DataFrame:
     from payspan.streaming.jobs import daily_wage_totals_stream, read_daily_wage_totals
 
     run = run_dir(spark, "daily_wage_totals")
-    daily_wage_totals_stream(spark, _table_stream(root, "earning_detail"), _tables(spark, root),
+    daily_wage_totals_stream(spark, _table_stream(spark, root, "earning_detail"), _tables(spark, root),
                              f"{run}/table", f"{run}/checkpoint")
     return read_daily_wage_totals(spark, f"{run}/table")
 
@@ -376,7 +379,7 @@ def streaming_journal_batch_totals(spark: SparkSession, root: str) -> DataFrame:
     from payspan.streaming.jobs import journal_batch_totals_stream, read_journal_batch_totals
 
     run = run_dir(spark, "journal_batch_totals")
-    journal_batch_totals_stream(spark, _table_stream(root, "payroll_journal"), f"{run}/table", f"{run}/checkpoint")
+    journal_batch_totals_stream(spark, _table_stream(spark, root, "payroll_journal"), f"{run}/table", f"{run}/checkpoint")
     return read_journal_batch_totals(spark, f"{run}/table")
 
 
@@ -386,7 +389,7 @@ def streaming_late_entry_alerts(spark: SparkSession, root: str) -> DataFrame:
     from payspan.streaming.jobs import late_entry_alerts_stream, read_late_entry_alerts
 
     run = run_dir(spark, "late_entry_alerts")
-    late_entry_alerts_stream(spark, _table_stream(root, "payroll_hours"), _tables(spark, root),
+    late_entry_alerts_stream(spark, _table_stream(spark, root, "payroll_hours"), _tables(spark, root),
                              f"{run}/alerts", f"{run}/checkpoint")
     return read_late_entry_alerts(spark, f"{run}/alerts")
 

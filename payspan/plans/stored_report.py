@@ -1,17 +1,16 @@
-"""Keep a stored, year-partitioned wage report current.
-
-The stored report is a parquet folder partitioned by ``ReportYear``.  Running
-a year replaces that year's partition and nothing else, through Spark's
-``INSERT OVERWRITE ... PARTITION``: the new files are staged and the year's
-folder is swapped when the write commits, so a run stopped midway leaves the
-previous rows of that year in place and a rerun simply replaces them again.
-A year whose rerun has no rows ends with no rows, which a dynamic partition
-overwrite could not express.
+"""Keep a stored wage report current, one year at a time.
+
+Each run of a year is written to a new folder under ``runs``.  Only when it is
+complete is it published, by creating one empty file whose name carries a
+version, the year and the run.  Readers take the latest published run of
+each year.  A run that fails midway therefore leaves the year's earlier rows in
+place, a rerun replaces them as a whole, and any session that can read the
+folder sees every stored year.  A run without rows leaves its year empty.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,46 +21,35 @@ from payspan.sources.checks import check_report_inputs
 from payspan.sources.sinks import shared_dir
 from payspan.sources.tables import PayrollTables
 
-STORED_COLUMNS = (
-    ("Account", "STRING"), ("EmployeeNumber", "BIGINT"), ("EmployeeName", "STRING"),
-    ("Wages", "DECIMAL(18,2)"), ("PayPeriod", "STRING"), ("ReportYear", "INT"),
+STORED_SCHEMA = (
+    "ReportYear INT, Account STRING, EmployeeNumber BIGINT, EmployeeName STRING, Wages DECIMAL(18,2), PayPeriod STRING"
 )
 
 
-def _table_name(path: str) -> str:
-    return "payspan_report_" + hashlib.sha1(path.encode()).hexdigest()[:12]
-
-
-def _register(spark: SparkSession, path: str) -> str:
-    name = _table_name(path)
-    columns = ", ".join(f"{c} {t}" for c, t in STORED_COLUMNS)
-    location = path.replace("'", "\\'")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-        f"PARTITIONED BY (ReportYear) LOCATION '{location}'"
-    )
-    return name
+def _published(spark: SparkSession, path: str):
+    """The folder of published runs with its file system, and (version, year, run) of each, oldest first."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/published")
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    return folder, fs, sorted((int(v), int(year), run) for v, year, run in (n.split("-") for n in names))
 
 
-def store_report_year(spark: SparkSession, tables: PayrollTables, path: str, year: int,
-                      config: ReportConfig = ReportConfig()) -> None:
-    """Replace ``year`` in the stored report at ``path`` with a fresh run of the yearly report."""
-    _replace_year(spark, _register(spark, path), multi_year_wage_report(tables, [year], config), year)
+def store_year(spark: SparkSession, rows: DataFrame, path: str, year: int) -> None:
+    """Replace ``year`` in the stored report at ``path`` by those of ``rows`` that belong to it."""
+    run = uuid.uuid4().hex
+    columns = [c.split()[0] for c in STORED_SCHEMA.split(", ")]
+    rows.where(F.col("ReportYear") == year).select(*columns).write.parquet(f"{path}/runs/{run}")
+    folder, fs, runs = _published(spark, path)
+    version = runs[-1][0] + 1 if runs else 1
+    fs.create(spark._jvm.org.apache.hadoop.fs.Path(folder, f"{version:012d}-{year}-{run}"), False).close()
 
 
 def read_stored_report(spark: SparkSession, path: str) -> DataFrame:
-    name = _register(spark, path)
-    return spark.table(name).select("ReportYear", "Account", "EmployeeNumber", "EmployeeName", "Wages", "PayPeriod")
-
-
-def _replace_year(spark: SparkSession, name: str, rows: DataFrame, year: int) -> None:
-    view = f"{name}_incoming"
-    rows.where(F.col("ReportYear") == int(year)).createOrReplaceTempView(view)
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {name} PARTITION (ReportYear = {int(year)}) "
-        f"SELECT Account, EmployeeNumber, EmployeeName, Wages, PayPeriod FROM {view}"
-    )
-    spark.catalog.dropTempView(view)
+    """The latest published rows of every year."""
+    latest = {year: run for _, year, run in _published(spark, path)[2]}
+    if not latest:
+        return spark.createDataFrame([], STORED_SCHEMA)
+    return spark.read.schema(STORED_SCHEMA).parquet(*[f"{path}/runs/{run}" for run in latest.values()])
 
 
 def upsert_report_years(spark: SparkSession, tables: PayrollTables, path: str, years,
@@ -70,9 +58,8 @@ def upsert_report_years(spark: SparkSession, tables: PayrollTables, path: str, y
 
     The inputs do not change during one call, so the report of all distinct
     years is computed in one pass over the facts and checkpointed; each run
-    in the list then replaces its year's partition from that result.  The
-    batch keys and fixed-table sizes are checked once before anything is
-    written.
+    in the list then replaces its year from that result.  The inputs are
+    checked once before anything is written.
     """
     years = [int(y) for y in years]
     if not years:
@@ -80,7 +67,6 @@ def upsert_report_years(spark: SparkSession, tables: PayrollTables, path: str, y
         return read_stored_report(spark, path)
     shared_dir(spark)
     rows = multi_year_wage_report(tables, sorted(set(years)), config, checked=True).checkpoint(eager=True)
-    name = _register(spark, path)
     for year in years:
-        _replace_year(spark, name, rows, year)
+        store_year(spark, rows, path, year)
     return read_stored_report(spark, path)

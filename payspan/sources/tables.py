@@ -1,8 +1,8 @@
 """The twelve payroll inputs: declared schemas and a lazy bundle.
 
 Every job reads its inputs through :class:`PayrollTables`, which opens a table
-only when a job first asks for it and always applies the declared schema, so a
-file whose columns drift fails at read time instead of producing wrong sums.
+only when a job first asks for it and always applies the declared schema.  A column
+of another type fails when it is read; a column that a file lacks reads as null.
 """
 
 from __future__ import annotations

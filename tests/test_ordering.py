@@ -1,12 +1,10 @@
-"""Listing positions and the exact median, against brute force."""
+"""Listing positions, against brute force."""
 
 from __future__ import annotations
 
 import os
-import random
-import statistics
 
-from payspan.operators.ordering import exact_median, with_position
+from payspan.operators.ordering import with_position
 from payspan.plans import jobs
 
 
@@ -36,21 +34,3 @@ def test_listing_jobs_are_permutations_in_order(spark, data_dir):
     names = [r["EmployeeName"] for r in by_name]
     present = [n for n in names if n is not None]
     assert present == sorted(present, key=lambda s: s.encode(), reverse=True)
-
-
-def test_exact_median_matches_brute_force_with_a_hot_key(spark):
-    rng = random.Random(11)
-    # Made-up values: key 0 holds most rows, others a few, one key has an even count.
-    rows = [(0, rng.uniform(0, 100)) for _ in range(3000)]
-    rows += [(k, float(rng.randint(0, 20))) for k in range(1, 40) for _ in range(k % 7 + 1)]
-    rows += [(99, 1.0), (99, 3.0), (99, None)]
-    df = spark.createDataFrame(rows, "k int, v double").repartition(8)
-    got = {r["k"]: r["Median"] for r in exact_median(df, "k", "v").collect()}
-    expected = {}
-    for k in {k for k, _ in rows}:
-        values = [v for kk, v in rows if kk == k and v is not None]
-        expected[k] = statistics.median(values)
-    assert got.keys() == expected.keys()
-    for k in expected:
-        assert abs(got[k] - expected[k]) < 1e-9
-    assert got[99] == 2.0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 import edge_fixture as fx
@@ -13,7 +14,7 @@ from payspan.__main__ import main
 from payspan.config import ReportConfig
 from payspan.operators import report
 from payspan.plans import jobs
-from payspan.plans.stored_report import upsert_report_years
+from payspan.plans.stored_report import read_stored_report, store_year, upsert_report_years
 from payspan.sources.sinks import read_report_csv, write_by_year, write_report_csv
 
 CONFIG = ReportConfig(departments=fx.DEPARTMENTS)
@@ -53,6 +54,16 @@ def test_upsert_reruns_are_idempotent_and_replace_a_year(spark, scratch):
     assert wages == Decimal("2262.10") - Decimal("600.00")
 
 
+def test_failed_rerun_leaves_the_stored_year(spark, scratch):
+    path = f"{scratch}/stored"
+    stored = multiset(upsert_report_years(spark, fx.tables(spark), path, [2020], CONFIG).collect())
+    rows = read_stored_report(spark, path)
+    broken = rows.withColumn("Wages", F.when(F.col("Wages") > 0, F.raise_error(F.lit("stopped midway")).cast("decimal(18,2)")))
+    with pytest.raises(Exception, match="stopped midway"):
+        store_year(spark, broken, path, 2020)
+    assert len(stored) and multiset(read_stored_report(spark.newSession(), path).collect()) == stored
+
+
 def test_load_counts_and_quarantine(spark, data_dir, scratch):
     summary = {r["TableName"]: r for r in jobs.payroll_tables_load(spark, os.path.join(data_dir, "odd"), scratch).collect()}
     assert set(summary) >= {"pay_batch", "payroll_hours", "earning_detail"}

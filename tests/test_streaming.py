@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from payspan.operators.reference_sql import reference_sql
+from payspan.plans import jobs
 from payspan.sources.tables import PayrollTables, read_table
 from payspan.streaming import jobs as S
 
@@ -68,6 +69,18 @@ def test_late_alerts_land_once_across_restarts(spark, root, scratch):
     assert_same(S.read_late_entry_alerts(spark, alerts), duck(root), reference_sql("streaming_late_entry_alerts"))
 
 
+def test_journal_totals_of_a_folder_resume_and_ignore_repeated_lines(spark, root, scratch):
+    lines, folder = read_table(spark, root, "payroll_journal"), f"{scratch}/payroll_journal.parquet"
+    lines.where("PayrollJournalID % 2 = 0").repartition(2).write.parquet(folder)
+    source = S.StreamSource(folder)
+    S.journal_batch_totals_stream(spark, source, f"{scratch}/table", f"{scratch}/checkpoint")
+    lines.where("PayrollJournalID % 3 > 0 OR PayrollJournalID % 2 = 1").write.mode("append").parquet(folder)
+    S.journal_batch_totals_stream(spark, source, f"{scratch}/table", f"{scratch}/checkpoint")
+    expected = reference_sql("streaming_journal_batch_totals")
+    assert_same(S.read_journal_batch_totals(spark, f"{scratch}/table"), duck(root), expected)
+    assert_same(jobs.streaming_journal_batch_totals(spark, scratch), duck(root), expected)
+
+
 def test_journal_totals(spark, root, scratch):
     source = S.StreamSource(root, "payroll_journal.parquet")
     S.journal_batch_totals_stream(spark, source, f"{scratch}/table", f"{scratch}/checkpoint")

@@ -142,6 +142,9 @@ def test_compat_whole_batches_fail_on_repeated_batch(spark):
     t = fx.tables(spark, batches=fx.BATCHES + [fx.BATCHES[1]])
     with pytest.raises(Exception, match="duplicate PayBatchID"):
         periods.batches_by_year_compat(t.pay_batch, "2020").collect()
+    for narrow in (lambda df: df.select("StartDate"), lambda df: df.groupBy().count()):  # the key itself is not read
+        with pytest.raises(Exception, match="duplicate PayBatchID"):
+            narrow(periods.batches_by_year_compat(t.pay_batch, "2020")).collect()
     assert ids(periods.batches_by_year(t.pay_batch, fx.YEAR)) == [2, 4, 6]
 
 
