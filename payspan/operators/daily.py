@@ -132,6 +132,12 @@ def wages_by_work_day_compat(tables: PayrollTables, year) -> DataFrame:
     )
 
 
+def employee_hours_by_date(tables: PayrollTables, year) -> DataFrame:
+    """The year's labelled time-entry lines in order of their work date, time of day included."""
+    rows = employee_hours_detail(tables, year)
+    return with_position(rows, ["WorkDate"], descending=False).select("Position", *rows.columns).orderBy("Position")
+
+
 def wages_by_work_day_sorted(tables: PayrollTables, year) -> DataFrame:
     """Daily wage rows with their legacy listing position.
 

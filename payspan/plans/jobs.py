@@ -71,6 +71,10 @@ def employee_hours_detail(spark: SparkSession, root: str, year=DEFAULT_REPORT_YE
     return daily.employee_hours_detail(_tables(spark, root), year)
 
 
+def employee_hours_by_date(spark: SparkSession, root: str, year=DEFAULT_REPORT_YEAR) -> DataFrame:
+    return daily.employee_hours_by_date(_tables(spark, root), year)
+
+
 def wages_by_batch(spark: SparkSession, root: str, year=DEFAULT_REPORT_YEAR) -> DataFrame:
     return journal.wages_by_batch(_tables(spark, root), year)
 

@@ -34,3 +34,11 @@ def test_listing_jobs_are_permutations_in_order(spark, data_dir):
     names = [r["EmployeeName"] for r in by_name]
     present = [n for n in names if n is not None]
     assert present == sorted(present, key=lambda s: s.encode(), reverse=True)
+
+
+def test_hours_by_date_lists_every_line_in_date_order(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    rows = jobs.employee_hours_by_date(spark, root).collect()
+    assert [r["Position"] for r in rows] == list(range(1, len(rows) + 1))
+    assert all(a["WorkDate"] <= b["WorkDate"] for a, b in zip(rows, rows[1:]))
+    assert sorted(r["EarningDetailID"] for r in rows) == sorted(r["EarningDetailID"] for r in jobs.employee_hours_detail(spark, root).collect())
