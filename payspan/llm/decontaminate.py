@@ -58,9 +58,12 @@ class TemplateCodes(WordCodes):
         return super().code(lower) & ~7 | kind
 
 
-def template(text: str, codes: TemplateCodes) -> tuple[np.ndarray, np.ndarray]:
+_codes = TemplateCodes()  # per Python worker, shared by the tasks it runs one after another
+
+
+def template(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The words of a text as codes, and for each the kind of slot it fills (0: none)."""
-    tokens = codes.of(TOKEN.findall(text))
+    tokens = _codes.of(TOKEN.findall(text))
     kind = (tokens & np.uint64(7)).astype(np.int8)
     before = np.r_[np.int8(STOP), kind[:-1]] if len(kind) else kind
     name = (kind == CAPITALISED) & (before != STOP)
@@ -97,12 +100,11 @@ def _runs(texts: DataFrame, bitmap: bytes | None = None) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = TemplateCodes()
         bits = None if shared.value is None else np.frombuffer(shared.value, np.uint8)
         for batch in batches:
             found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64),) * 4]
             for key, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1)), strict=True):
-                words = template(text, codes)
+                words = template(text)
                 run = runs_of(*words)
                 bit = run & np.uint64((1 << BITMAP_BITS) - 1)
                 known = bits is None or (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1

@@ -41,6 +41,9 @@ BANDS = 20
 ROWS = 4
 
 
+_codes = WordCodes()  # per Python worker, shared by the tasks it runs one after another
+
+
 def occurrences(codes: np.ndarray) -> np.ndarray:
     """A distinct code for each occurrence of an element: the first, second, ... of equal ones."""
     codes = np.sort(codes)
@@ -78,11 +81,11 @@ def sketches(docs: DataFrame) -> DataFrame:
     """Per document: ``digest`` of its words, the ``bands`` of its signature and its phrase ``units``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, band = WordCodes(), np.arange(BANDS, dtype=np.uint64)
+        band = np.arange(BANDS, dtype=np.uint64)
         for batch in batches:
             digests, bands, units = [], [], []
             for text in texts_of(batch.column(1)):
-                words = codes.of(text.lower().split())
+                words = _codes.of(text.lower().split())
                 digests.append(xxhash.xxh3_128_digest(words.tobytes()))
                 own = occurrences(phrases(words, PHRASE))
                 units.append(np.sort((own >> np.uint64(32)).astype(np.uint32)).tobytes())
