@@ -18,7 +18,7 @@ from payspan.operators.lines import (
     distinct_hours,
     not_voided,
     paid_lines,
-    unit_departments,
+    with_departments,
     worked_lines,
 )
 from payspan.operators.periods import distinct_batches
@@ -35,7 +35,7 @@ def department_lines(tables: PayrollTables) -> DataFrame:
     entry has two earning lines.  The window is keyed by the entry id, on
     which the line/entry join has already partitioned the rows.
     """
-    lines = paid_lines(tables).join(unit_departments(tables), "OrgStructureID", "inner")
+    lines = paid_lines(tables).transform(with_departments, tables)
     first = F.row_number().over(Window.partitionBy("PayrollID").orderBy("EarningDetailID")) == 1
     return lines.withColumn("EntryHours", F.when(first, F.col("HoursWorked")))
 
@@ -83,7 +83,7 @@ def top_earners_by_department(tables: PayrollTables, top: int = 10) -> DataFrame
     department's window sees at most ``top`` candidates (plus ties) per
     partition rather than all of its employees.
     """
-    lines = paid_lines(tables).join(unit_departments(tables), "OrgStructureID", "inner")
+    lines = paid_lines(tables).transform(with_departments, tables)
     amounts = lines.groupBy(
         "Department", F.year("WorkDate").cast("int").alias("WorkYear"), "EmployeeID"
     ).agg(F.sum("TransactionAmount").cast(TOTAL).alias("Amount"))
@@ -135,7 +135,7 @@ def employee_cumulative_wages(tables: PayrollTables) -> DataFrame:
     per_batch = lines.groupBy("EmployeeID", "PayBatchID").agg(
         F.sum("TransactionAmount").cast(TOTAL).alias("BatchAmount")
     )
-    batches = F.broadcast(
+    batches = (
         distinct_batches(tables.pay_batch).where(F.col("CheckDate").isNotNull())
         .select("PayBatchID", "PayYear", "CheckDate")
     )
@@ -157,8 +157,8 @@ def _paid_entries(tables: PayrollTables, columns) -> DataFrame:
 
 def employee_department_history(tables: PayrollTables) -> DataFrame:
     """Each employee's first and last non-voided work date in each department."""
-    entries = _paid_entries(tables, ["EmployeeID", "OrgStructureID", "WorkDate", "HoursWorked"]).join(
-        unit_departments(tables), "OrgStructureID", "inner"
+    entries = _paid_entries(tables, ["EmployeeID", "OrgStructureID", "WorkDate", "HoursWorked"]).transform(
+        with_departments, tables
     )
     return entries.groupBy("EmployeeID", "OrgGroupID").agg(
         F.min("WorkDate").alias("FirstWorkDate"),
@@ -182,7 +182,7 @@ def department_batch_headcount(tables: PayrollTables) -> DataFrame:
     """Employees paid, money and voided lines per department and pay batch."""
     lines = worked_lines(
         tables, hours_columns=("OrgStructureID", "VoidedFlag"), earning_columns=("TransactionAmount",)
-    ).join(unit_departments(tables), "OrgStructureID", "inner")
+    ).transform(with_departments, tables)
     paid = not_voided()
     return lines.groupBy("Department", "PayBatchID").agg(
         F.count_distinct(F.when(paid, F.col("EmployeeID"))).alias("Employees"),
@@ -193,8 +193,8 @@ def department_batch_headcount(tables: PayrollTables) -> DataFrame:
 
 def cross_year_pay(tables: PayrollTables) -> DataFrame:
     """Earnings worked in one year but paid in a batch of another pay year."""
-    lines = paid_lines(tables).join(unit_departments(tables), "OrgStructureID", "inner")
-    batches = F.broadcast(distinct_batches(tables.pay_batch).select("PayBatchID", "PayYear"))
+    lines = paid_lines(tables).transform(with_departments, tables)
+    batches = distinct_batches(tables.pay_batch).select("PayBatchID", "PayYear")
     crossing = lines.join(batches, "PayBatchID", "inner").where(F.year("WorkDate") != F.col("PayYear"))
     return crossing.groupBy(
         "Department", F.year("WorkDate").cast("int").alias("WorkYear"), F.col("PayYear").cast("int").alias("PayYear")
@@ -231,7 +231,7 @@ def separate_check_summary(tables: PayrollTables) -> DataFrame:
 
 def payroll_type_summary(tables: PayrollTables) -> DataFrame:
     """Posted journal money per pay year, payroll type and org set."""
-    batches = F.broadcast(distinct_batches(tables.pay_batch).select("PayBatchID", "PayYear"))
+    batches = distinct_batches(tables.pay_batch).select("PayBatchID", "PayYear")
     journal = tables.payroll_journal.join(batches, "PayBatchID", "inner")
     return journal.groupBy("PayYear", "PayrollTypeID", "OrgSetID").agg(
         F.sum("TransactionAmount").cast(TOTAL).alias("Amount"),
@@ -245,7 +245,7 @@ def org_set_coverage(tables: PayrollTables, org_sets=None, payroll_type: int = 1
     from payspan.config import REPORT_ORG_SETS
 
     sets = list(REPORT_ORG_SETS if org_sets is None else org_sets)
-    batches = F.broadcast(
+    batches = (
         distinct_batches(tables.pay_batch).where(F.col("CheckDate").isNotNull()).select("PayBatchID", "CheckDate")
     )
     journal = tables.payroll_journal.where(F.col("PayrollTypeID") == payroll_type).join(batches, "PayBatchID")
@@ -256,16 +256,13 @@ def org_set_coverage(tables: PayrollTables, org_sets=None, payroll_type: int = 1
 
 def gl_account_rollup(tables: PayrollTables, payroll_type: int = 1) -> DataFrame:
     """Posted wage totals per pay year, rolled up account -> org2 -> org1 -> year."""
-    batches = F.broadcast(distinct_batches(tables.pay_batch).select("PayBatchID", "PayYear"))
-    accounts = F.broadcast(
-        tables.gl_account.select("GLAccountID", "AccountID", "Org1Code", "Org2Code").join(
-            tables.account_chart.select("AccountID", "AccountCode"), "AccountID", "inner"
-        )
-    )
+    batches = distinct_batches(tables.pay_batch).select("PayBatchID", "PayYear")
+    accounts = tables.gl_account.select("GLAccountID", "AccountID", "Org1Code", "Org2Code")
     journal = (
         tables.payroll_journal.where(F.col("PayrollTypeID") == payroll_type)
         .join(batches, "PayBatchID", "inner")
         .join(accounts, "GLAccountID", "inner")
+        .join(tables.account_chart.select("AccountID", "AccountCode"), "AccountID", "inner")
     )
     rolled = journal.rollup("PayYear", "Org1Code", "Org2Code", "AccountCode").agg(
         F.sum("TransactionAmount").cast(TOTAL).alias("Amount"),
@@ -299,7 +296,7 @@ def voided_hours_summary(tables: PayrollTables) -> DataFrame:
 
 def hours_without_earnings(tables: PayrollTables) -> DataFrame:
     """Non-voided time entries of paid batches that no earning line pays."""
-    paid_batches = F.broadcast(
+    paid_batches = (
         distinct_batches(tables.pay_batch).where(F.col("CheckDate").isNotNull()).select("PayBatchID")
     )
     entries = distinct_hours(tables.payroll_hours, not_voided(), ["EmployeeID", "PayBatchID", "HoursWorked"])
@@ -347,7 +344,7 @@ def late_time_entries(tables: PayrollTables) -> DataFrame:
     entries = distinct_hours(
         tables.payroll_hours, F.col("WorkDate").isNotNull(), ["EmployeeID", "PayBatchID", "WorkDate", "EnteredAt"]
     )
-    batches = F.broadcast(distinct_batches(tables.pay_batch).select("PayBatchID", "StartDate", "CheckDate"))
+    batches = distinct_batches(tables.pay_batch).select("PayBatchID", "StartDate", "CheckDate")
     joined = entries.join(batches, "PayBatchID", "inner")
     entered_late = F.coalesce(F.col("EnteredAt") > F.col("CheckDate"), F.lit(False))
     paid_later = F.coalesce(F.col("WorkDate") < F.col("StartDate"), F.lit(False))
@@ -372,12 +369,10 @@ def moved_employees(tables: PayrollTables, year, group_codes=RANGER_GROUP_CODES,
     entries = distinct_hours(
         tables.payroll_hours, not_voided() & cond, ["EmployeeID", "OrgStructureID", "HoursWorked"]
     )
+    units = tables.org_structure.select("OrgStructureID", F.col("Level1ID").alias("OrgGroupID"))
     groups = tables.org_group.where(F.col("OrgGroupCode").isin(list(group_codes))).select("OrgGroupID")
-    ranger_units = F.broadcast(
-        tables.org_structure.join(groups, tables.org_structure["Level1ID"] == groups["OrgGroupID"], "inner")
-        .select("OrgStructureID")
-    )
-    worked = entries.join(ranger_units, "OrgStructureID", "inner").groupBy("EmployeeID").agg(
+    ranger_entries = entries.join(units, "OrgStructureID", "inner").join(groups, "OrgGroupID", "inner")
+    worked = ranger_entries.groupBy("EmployeeID").agg(
         F.sum("HoursWorked").cast(TOTAL).alias("WorkedHours")
     )
     info = tables.employee_info.where(F.col("DepartmentId") != department).select(
@@ -432,7 +427,7 @@ def approx_distinct_employees_by_month(tables: PayrollTables, rsd: float = 0.01)
     """Approximate distinct employees working per department and month (HyperLogLog++)."""
     entries = tables.payroll_hours.where(not_voided() & F.col("WorkDate").isNotNull()).select(
         "EmployeeID", "OrgStructureID", "WorkDate"
-    ).join(unit_departments(tables), "OrgStructureID", "inner")
+    ).transform(with_departments, tables)
     return entries.groupBy(
         "Department", F.date_trunc("month", "WorkDate").cast("timestamp_ntz").alias("Month")
     ).agg(F.approx_count_distinct("EmployeeID", rsd).alias("Employees"))
@@ -440,8 +435,8 @@ def approx_distinct_employees_by_month(tables: PayrollTables, rsd: float = 0.01)
 
 def approx_daily_hours_quantiles(tables: PayrollTables, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 95th percentile of an employee's daily hours, per department and year."""
-    entries = _paid_entries(tables, ["EmployeeID", "OrgStructureID", "WorkDate", "HoursWorked"]).join(
-        unit_departments(tables), "OrgStructureID", "inner"
+    entries = _paid_entries(tables, ["EmployeeID", "OrgStructureID", "WorkDate", "HoursWorked"]).transform(
+        with_departments, tables
     )
     daily = entries.groupBy("EmployeeID", "Department", D.day_of("WorkDate").alias("Day")).agg(
         F.sum("HoursWorked").alias("DayHours")
@@ -461,7 +456,7 @@ PREMIUM_CODES = ("OT", "DIFF", "HOL")
 
 def premium_pay_share(tables: PayrollTables, codes=PREMIUM_CODES) -> DataFrame:
     """Share of premium earnings (overtime, differential, holiday) in each department's wages per work month."""
-    lines = paid_lines(tables).join(unit_departments(tables), "OrgStructureID", "inner")
+    lines = paid_lines(tables).transform(with_departments, tables)
     premium = F.col("EarningCode").isin(list(codes))
     out = lines.groupBy("Department", F.date_trunc("month", "WorkDate").cast("timestamp_ntz").alias("Month")).agg(
         F.sum("TransactionAmount").cast(TOTAL).alias("Wages"),
@@ -494,7 +489,7 @@ def journal_posting_lag(tables: PayrollTables, payroll_type: int = 1, late_days:
     Lines posted more than ``late_days`` after the check date can move wages
     between two runs of the same report.
     """
-    batches = F.broadcast(
+    batches = (
         distinct_batches(tables.pay_batch).where(F.col("CheckDate").isNotNull()).select("PayBatchID", "CheckDate")
     )
     lines = tables.payroll_journal.where(F.col("PayrollTypeID") == payroll_type).join(batches, "PayBatchID", "inner")

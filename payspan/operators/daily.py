@@ -15,11 +15,11 @@ from payspan.functions import labels as L
 from payspan.functions.money import MONEY, truncate_to_int
 from payspan.operators.ordering import with_position
 from payspan.operators.lines import (
-    daily_gl_labels,
     display_names,
     not_voided,
     paid_lines,
-    unit_departments,
+    with_departments,
+    with_gl_labels,
 )
 from payspan.sources.tables import PayrollTables
 
@@ -43,26 +43,21 @@ def labelled_lines(tables: PayrollTables, year) -> DataFrame:
 
 
 def labelled_lines_where(tables: PayrollTables, work_date_condition, department_filter=None,
-                         batches: DataFrame | None = None, days: DataFrame | None = None,
+                         batches: DataFrame | None = None,
                          earnings_condition=None) -> DataFrame:
     """:func:`labelled_lines` for any WorkDate condition.
 
-    ``department_filter`` (report labels, matched ignoring case and trailing
-    spaces) is applied to the broadcast department dimension, so lines of
-    other departments are dropped by the join itself.  ``batches`` and
-    ``days`` restrict the facts before they are shuffled (see
-    :func:`payspan.operators.lines.worked_lines`).
+    ``department_filter`` names the report labels to keep (default all).
+    ``batches`` and ``earnings_condition`` restrict the earning lines before
+    they are shuffled (see :func:`payspan.operators.lines.worked_lines`).
     """
-    lines = paid_lines(tables, work_date_condition, batches, days, earnings_condition)
-    departments = unit_departments(tables)
-    if department_filter is not None:
-        departments = F.broadcast(departments.where(L.matches_any_label("Department", department_filter)))
+    lines = paid_lines(tables, work_date_condition, batches, earnings_condition)
     employees = tables.employee.select("EmployeeId", "EmployeeNumber")
     names = display_names(tables).select("EmployeeId", "EmployeeName")
     people = employees.join(names, "EmployeeId", "inner").withColumnRenamed("EmployeeId", "EmployeeID")
     return (
-        lines.join(departments, "OrgStructureID", "inner")
-        .join(daily_gl_labels(tables), "GLAccountID", "inner")
+        lines.transform(with_departments, tables, department_filter)
+        .transform(with_gl_labels, tables)
         .join(people, "EmployeeID", "inner")
     )
 
@@ -116,9 +111,9 @@ def wages_by_work_day_compat(tables: PayrollTables, year) -> DataFrame:
     names = tables.employee_name.select(F.col("EmployeeId").alias("EmployeeID"), L.employee_label().alias("EmployeeName"))
     rows = (
         earnings.join(hours, "PayrollID", "inner")
-        .join(unit_departments(tables), "OrgStructureID", "inner")
+        .transform(with_departments, tables)
         .join(employees, "EmployeeID", "inner")
-        .join(daily_gl_labels(tables), "GLAccountID", "inner")
+        .transform(with_gl_labels, tables)
         .join(names, "EmployeeID", "inner")
     )
     out = rows.groupBy(*GROUP_COLUMNS).agg(

@@ -15,14 +15,14 @@ from per-employee counts so the multiplied rows are never materialised.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payspan.config import LEGACY_CONFIG, ReportConfig
 from payspan.functions import dates as D
 from payspan.functions.money import MONEY, share_of, truncate_to_int
-from payspan.operators.keys import bounded_rows, in_values, local_frame
-from payspan.operators.lines import batch_gl_labels, not_voided, unit_departments, worked_lines
+from payspan.operators.keys import batch_range
+from payspan.operators.lines import batch_gl_labels, not_voided, with_departments, worked_lines
 from payspan.operators.periods import distinct_batches, empty_like
 from payspan.sources.tables import PayrollTables
 
@@ -30,21 +30,23 @@ OUTPUT_COLUMNS = (
     "Account", "EmployeeNumber", "EmployeeName", "TransactionAmount", "PayrollTypeID", "BatchNumber",
     "PayBatchID", "GLAccountID", "DepartmentId", "Department", "StartDate", "EndDate",
 )
-LINE_KEY = ("EmployeeID", "PayBatchID", "GLAccountID")
+# The dates follow from the batch; as part of the key, a filter on them reaches both facts.
+BATCH_DATES = ("StartDate", "EndDate")
+LINE_KEY = ("EmployeeID", "PayBatchID", "GLAccountID", *BATCH_DATES)
 
 
 def wage_journal_lines(tables: PayrollTables, batches: DataFrame, config: ReportConfig = ReportConfig(),
-                       batch_ids=None) -> DataFrame:
+                       in_range: Column | None = None) -> DataFrame:
     """Wage journal lines of the given batches with GL and employee labels.
 
     Every journal row counts, even two equal ones.  ``batches`` must hold one
     row per PayBatchID with BatchNumber, StartDate and EndDate; any further
-    columns (such as a report year) are carried along.  ``batch_ids``, when
-    the ids of ``batches`` are known, becomes a predicate on the journal scan.
+    columns (such as a report year) are carried along.  ``in_range``, a
+    condition on PayBatchID that all of ``batches`` meet, spares the scan the rest.
     """
     wanted = (F.col("PayrollTypeID") == config.payroll_type) & F.col("OrgSetID").isin(list(config.org_sets))
-    if batch_ids is not None:
-        wanted = wanted & in_values("PayBatchID", batch_ids)
+    if in_range is not None:
+        wanted = wanted & in_range
     journal = tables.payroll_journal.where(wanted).select(
         "PayrollJournalID", "EmployeeID", "PayBatchID", "GLAccountID", "PayrollTypeID", "TransactionAmount"
     )
@@ -54,13 +56,13 @@ def wage_journal_lines(tables: PayrollTables, batches: DataFrame, config: Report
     if config.current_department is not None:
         info = info.where(F.col("DepartmentId") == config.current_department)
     return (
-        journal.join(F.broadcast(batches), "PayBatchID", "inner")
+        journal.join(batches, "PayBatchID", "inner")
         .join(batch_gl_labels(tables), "GLAccountID", "inner")
         .join(info, "EmployeeID", "inner")
     )
 
 
-def department_weights(tables: PayrollTables, batches: DataFrame, batch_ids=None) -> DataFrame:
+def department_weights(tables: PayrollTables, batches: DataFrame, in_range: Column | None = None) -> DataFrame:
     """Per employee, batch and GL account: the departments it earned in.
 
     ``Shares`` is an array of (NegWeight, Department, Weight) for departments
@@ -73,9 +75,10 @@ def department_weights(tables: PayrollTables, batches: DataFrame, batch_ids=None
         hours_condition=not_voided(),
         hours_columns=("OrgStructureID",),
         earning_columns=("GLAccountID", "TransactionAmount"),
-        earnings_condition=None if batch_ids is None else in_values("PayBatchID", batch_ids),
-        batches=batches if batch_ids is None else None,
-    ).join(unit_departments(tables), "OrgStructureID", "inner")
+        earnings_condition=in_range,
+        batches=batches,
+        batch_columns=BATCH_DATES,
+    ).transform(with_departments, tables)
     per_department = (
         lines.groupBy(*LINE_KEY, "Department")
         .agg(F.sum("TransactionAmount").alias("Weight"))
@@ -123,10 +126,10 @@ def allocate(lines: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def allocated_wage_lines(tables: PayrollTables, batches: DataFrame, config: ReportConfig = ReportConfig(),
-                         batch_ids=None) -> DataFrame:
-    """Allocated wage journal lines of ``batches`` (all columns, extras kept)."""
-    lines = wage_journal_lines(tables, batches, config, batch_ids)
-    return allocate(lines, department_weights(tables, batches.select("PayBatchID"), batch_ids))
+                         in_range: Column | None = None) -> DataFrame:
+    """Allocated wage journal lines of ``batches``, which have both dates (all columns, extras kept)."""
+    lines = wage_journal_lines(tables, batches, config, in_range)
+    return allocate(lines, department_weights(tables, batches, in_range))
 
 
 def overlapping_batches(pay_batch: DataFrame, year: int) -> DataFrame:
@@ -139,19 +142,14 @@ def overlapping_batches(pay_batch: DataFrame, year: int) -> DataFrame:
 def wages_by_batch(tables: PayrollTables, year, config: ReportConfig = ReportConfig()) -> DataFrame:
     """Wage journal lines of batches overlapping the year, split by department.
 
-    The year's batches (a few dozen) are collected once so their ids reach
-    the journal and earning scans as a literal predicate.
+    The range of the year's batch ids is read first, for the journal and earning scans.
     """
     year = D.parse_year(year)
     batches = distinct_batches(tables.pay_batch).select("PayBatchID", "BatchNumber", "StartDate", "EndDate")
     if year is None:
         return allocated_wage_lines(tables, empty_like(batches), config).select(*OUTPUT_COLUMNS)
     batches = overlapping_batches(tables.pay_batch, year)
-    rows = bounded_rows(batches)
-    batch_ids = None
-    if rows is not None:
-        batches, batch_ids = local_frame(batches, rows), [r["PayBatchID"] for r in rows]
-    return allocated_wage_lines(tables, batches, config, batch_ids).select(*OUTPUT_COLUMNS)
+    return allocated_wage_lines(tables, batches, config, batch_range(batches)).select(*OUTPUT_COLUMNS)
 
 
 def wages_by_batch_by_name(tables: PayrollTables, year, config: ReportConfig = ReportConfig()) -> DataFrame:
@@ -179,7 +177,7 @@ def employee_department_counts(tables: PayrollTables, employees: DataFrame | Non
     )
     return (
         earnings.join(entries, "PayrollID", "inner")
-        .join(unit_departments(tables), "OrgStructureID", "inner")
+        .transform(with_departments, tables)
         .groupBy("EmployeeID", "Department")
         .agg(F.sum(F.col("_e") * F.col("_h")).alias("Pairs"))
     )

@@ -1,52 +1,25 @@
-"""Small key sets turned into predicates the parquet scan can use.
-
-The report's branches are driven by key sets that the calendar bounds, not the
-data: the batch ids and days of a few report years.  Collected once (behind a
-size guard) they become literal ``IN`` and range predicates, which Spark pushes
-into the parquet scans of the large facts, so row groups outside those
-batches and days are skipped before anything is read or shuffled.  When a set
-is larger than the guard allows, callers keep the equivalent broadcast
-semi-join instead; results never depend on which path was taken.
+"""Ranges of batch ids and days that the parquet scans of the large facts can use.
+
+A report year needs a few dozen pay batches and, for batches that cross its
+ends, a few days.  The exact choice is made by joins with the batch table.  The
+ranges found here come on top: they are read from the batch table as one row
+per part of a year, whatever its size, and let the scans skip row groups.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest key set turned into a literal predicate (a year has ~27 batches and
-# 366 days; this leaves room for decades of back-fill).
-MAX_LITERAL_KEYS = 20_000
-
-
-def bounded_rows(df: DataFrame, limit: int | None = None) -> list | None:
-    """The distinct rows of ``df`` if there are at most ``limit`` (default
-    :data:`MAX_LITERAL_KEYS`), else ``None``; at most ``limit + 1`` rows are
-    ever brought to the driver."""
-    limit = MAX_LITERAL_KEYS if limit is None else limit
-    rows = df.distinct().limit(limit + 1).collect()
-    return None if len(rows) > limit else rows
-
-
-def local_frame(df: DataFrame, rows: list) -> DataFrame:
-    """``rows`` (collected from ``df``) as a local relation with ``df``'s schema."""
-    return df.sparkSession.createDataFrame(rows, df.schema)
-
-
-def in_values(column: str, values) -> Column:
-    values = sorted({v for v in values if v is not None})
-    return F.col(column).isin(values) if values else F.lit(False)
 
+def within(column: str, ranges) -> Column:
+    """``column`` lies in one of the inclusive ``(low, high)`` ranges; a null end matches nothing."""
+    known = sorted({(low, high) for low, high in ranges if low is not None and high is not None})
+    return reduce(Column.__or__, [F.col(column).between(low, high) for low, high in known], F.lit(False))
 
-def on_days(column: str, days) -> Column:
-    """``column`` falls on one of ``days`` (midnight timestamps).
 
-    The range part reaches the scan; the day test is exact.
-    """
-    days = sorted({d for d in days if d is not None})
-    if not days:
-        return F.lit(False)
-    lo = F.lit(days[0].strftime("%Y-%m-%d 00:00:00")).cast("timestamp_ntz")
-    hi = F.lit(days[-1].strftime("%Y-%m-%d 00:00:00")).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
-    in_range = (F.col(column) >= lo) & (F.col(column) < hi)
-    return in_range & F.date_format(column, "yyyy-MM-dd").isin([d.strftime("%Y-%m-%d") for d in days])
+def batch_range(batches: DataFrame) -> Column:
+    """``PayBatchID`` lies between the smallest and the largest of ``batches``."""
+    return within("PayBatchID", [tuple(batches.agg(F.min("PayBatchID"), F.max("PayBatchID")).first())])

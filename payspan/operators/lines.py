@@ -7,10 +7,8 @@ so every job that sums them starts from :func:`distinct_hours` and
 before the de-duplication so Spark pushes them into the parquet scan and only
 the rows that matter are shuffled.
 
-Dimensions come in two sizes.  Org units, departments, GL accounts and account
-codes are fixed by the organisation and are broadcast.  Employees grow with the
-data; their joins are left to Spark, which broadcasts them only when its size
-statistics say they are small and otherwise shuffles.
+Dimensions are joined one table at a time and without hints, so Spark knows the
+size of each: it broadcasts the small ones and shuffles for the others.
 """
 
 from __future__ import annotations
@@ -18,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payspan.functions import dates as D
 from payspan.functions import labels as L
 from payspan.sources.tables import PayrollTables
 
@@ -50,37 +47,30 @@ def not_voided() -> Column:
     return F.col("VoidedFlag") == F.lit(False)
 
 
-def unit_departments(tables: PayrollTables) -> DataFrame:
-    """Org unit -> level-1 department (OrgGroupID) and its label.
+def with_departments(rows: DataFrame, tables: PayrollTables, wanted=None) -> DataFrame:
+    """``rows`` with the level-1 department of their org unit: OrgGroupID and its label Department.
 
-    Units without a department (null Level1ID, or one naming no group) are
-    absent, as an inner join would make them.  Fixed size: broadcast.
+    Rows drop when their unit has no department, or one that isn't ``wanted``
+    (labels, matched ignoring case and trailing spaces; default all).
     """
-    units = tables.org_structure.select("OrgStructureID", "Level1ID")
-    groups = tables.org_group.select(
-        F.col("OrgGroupID"), L.department_label().alias("Department")
-    )
-    return F.broadcast(
-        units.join(groups, units["Level1ID"] == groups["OrgGroupID"], "inner").select(
-            "OrgStructureID", "OrgGroupID", "Department"
-        )
-    )
+    units = tables.org_structure.select("OrgStructureID", F.col("Level1ID").alias("OrgGroupID"))
+    groups = tables.org_group.select("OrgGroupID", L.department_label().alias("Department"))
+    if wanted is not None:
+        groups = groups.where(L.matches_any_label("Department", wanted))
+    return rows.join(units, "OrgStructureID", "inner").join(groups, "OrgGroupID", "inner")
 
 
-def daily_gl_labels(tables: PayrollTables) -> DataFrame:
-    """GL account -> daily-branch label; accounts without an account code drop."""
+def with_gl_labels(rows: DataFrame, tables: PayrollTables) -> DataFrame:
+    """``rows`` with the daily-branch label GLAccount; accounts without an account code drop."""
     gl = tables.gl_account.select("GLAccountID", "AccountID", "Org1Code", "Org2Code")
     chart = tables.account_chart.select("AccountID", "AccountCode", "AccountDescription")
-    return F.broadcast(
-        gl.join(chart, "AccountID", "inner").select("GLAccountID", L.daily_gl_label().alias("GLAccount"))
-    )
+    labelled = rows.join(gl, "GLAccountID", "inner").join(chart, "AccountID", "inner")
+    return labelled.select(*rows.columns, L.daily_gl_label().alias("GLAccount"))
 
 
 def batch_gl_labels(tables: PayrollTables) -> DataFrame:
     """GL account -> batch-branch label ``delimiter description``."""
-    return F.broadcast(
-        tables.gl_account.select("GLAccountID", L.batch_gl_label().alias("Account"))
-    )
+    return tables.gl_account.select("GLAccountID", L.batch_gl_label().alias("Account"))
 
 
 def display_names(tables: PayrollTables) -> DataFrame:
@@ -98,29 +88,26 @@ def display_names(tables: PayrollTables) -> DataFrame:
 
 def worked_lines(tables: PayrollTables, hours_condition: Column | None = None, hours_columns=(),
                  earnings_condition: Column | None = None, earning_columns=(),
-                 batches: DataFrame | None = None, days: DataFrame | None = None) -> DataFrame:
+                 batches: DataFrame | None = None, batch_columns=()) -> DataFrame:
     """Distinct earning lines joined to their distinct time entry.
 
     Bonus lines have no time entry (null PayrollID) and drop, as do lines
     whose PayrollID names no entry.  The null filter runs before the shuffle.
-    ``batches`` (a small frame with PayBatchID) keeps only lines paid in those
-    batches and ``days`` (a small frame of midnight ``WorkDate`` values) only
-    entries worked on those days, both as broadcast semi-joins ahead of every
-    shuffle.
+    ``batches`` (a frame with PayBatchID) keeps only lines paid in those batches
+    and adds their ``batch_columns``.
     """
     cond = F.col("PayrollID").isNotNull()
     if earnings_condition is not None:
         cond = cond & earnings_condition
     earning_rows = tables.earning_detail
     if batches is not None:
-        earning_rows = earning_rows.join(F.broadcast(batches.select("PayBatchID")), "PayBatchID", "left_semi")
+        earning_rows = earning_rows.join(
+            batches.select("PayBatchID", *batch_columns), "PayBatchID", "inner" if batch_columns else "left_semi"
+        )
     earnings = earning_rows.where(cond).select(
-        *dict.fromkeys(["EarningDetailID", "PayrollID", "EmployeeID", "PayBatchID", *earning_columns])
+        *dict.fromkeys(["EarningDetailID", "PayrollID", "EmployeeID", "PayBatchID", *batch_columns, *earning_columns])
     )
     hour_rows = tables.payroll_hours
-    if days is not None:
-        wanted = F.broadcast(days.select(F.col("WorkDate").alias("_day")).distinct())
-        hour_rows = hour_rows.join(wanted, D.day_of("WorkDate") == F.col("_day"), "left_semi")
     if hours_condition is not None:
         hour_rows = hour_rows.where(hours_condition)
     # The entry's own EmployeeID and PayBatchID are not carried: the earning
@@ -130,12 +117,14 @@ def worked_lines(tables: PayrollTables, hours_condition: Column | None = None, h
     # entry id, so each is shuffled once and Spark's runtime filters can reach
     # either scan.  Repeated deliveries are identical rows, so dropping
     # repeats of (PayrollID, EarningDetailID) after the join keeps one row per
-    # line and entry, inside the join's own partitioning.
-    return earnings.join(hours, "PayrollID", "inner").dropDuplicates(["PayrollID", "EarningDetailID"])
+    # line and entry, inside the join's own partitioning.  Batch and work date
+    # are named as well, so that later filters on them still apply before the join.
+    key = ["PayrollID", "EarningDetailID", "PayBatchID", *batch_columns] + [c for c in hours_columns if c == "WorkDate"]
+    return earnings.join(hours, "PayrollID", "inner").dropDuplicates(key)
 
 
 def paid_lines(tables: PayrollTables, year_condition: Column | None = None,
-               batches: DataFrame | None = None, days: DataFrame | None = None,
+               batches: DataFrame | None = None,
                earnings_condition: Column | None = None) -> DataFrame:
     """Distinct earning lines on non-voided time entries with a work date.
 
@@ -153,5 +142,4 @@ def paid_lines(tables: PayrollTables, year_condition: Column | None = None,
         earnings_condition=earnings_condition,
         earning_columns=("SeparateCheckID", "GLAccountID", "EarningCode", "TransactionAmount"),
         batches=batches,
-        days=days,
     )

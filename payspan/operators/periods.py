@@ -5,8 +5,8 @@ inside the year is reported whole from the journal; a batch that crosses a
 year boundary is expanded into its calendar days ("hanging days") and only the
 in-year days are reported, from daily earnings.
 
-Batches and the calendar are fixed-size tables (a few hundred batches, one row
-per day), so the expansions here are small and broadcast into the fact joins.
+Batches and the calendar follow the passing of time, not the volume of pay (a
+few dozen batches a year, one row per day), so the expansions here are small.
 Periods are expanded with ``explode(sequence(...))`` and matched to the
 calendar by an equi-join, never by a range join.
 """
@@ -90,7 +90,7 @@ def expand_days(batches: DataFrame, calendar: DataFrame, lo=None, hi=None) -> Da
     candidates = batches.where(
         F.col("StartDate").isNotNull() & F.col("EndDate").isNotNull() & (first_day <= last_day)
     ).withColumn("_day", F.explode(F.sequence(first_day, last_day)))
-    days = F.broadcast(
+    days = (
         calendar.select(F.col("UTDate").alias("WorkDate"), "IsWorkDay", F.to_date("UTDate").alias("_cal_day"))
     )
     return (
@@ -264,21 +264,48 @@ def whole_batches_for_years(pay_batch: DataFrame, years, config: ReportConfig =
     )
 
 
-def hanging_days_for_years(pay_batch: DataFrame, calendar: DataFrame, years,
-                           config: ReportConfig = ReportConfig()) -> DataFrame:
-    """:func:`batches_with_hanging_dates` for every year in ``years`` at once, tagged ReportYear."""
+def crossing_batches_for_years(pay_batch: DataFrame, years, config: ReportConfig = ReportConfig()) -> DataFrame:
+    """:func:`hanging_batches` for every year in ``years`` at once, tagged ReportYear."""
     b = distinct_batches(pay_batch).where(
         is_regular(config.batch_threshold) & F.col("StartDate").isNotNull() & F.col("EndDate").isNotNull()
     )
     first, last = F.year("StartDate"), F.year("EndDate")
     y = F.col("ReportYear")
-    crossing = b.withColumn(
+    return b.withColumn(
         "ReportYear", F.explode(F.sequence(F.least(first, last), F.greatest(first, last)))
     ).where(
         y.isin(list(years))
         & (F.col("StartDate") < _y1(y)) & (F.col("EndDate") >= _y0(y))
         & ~((F.col("StartDate") >= _y0(y)) & (F.col("EndDate") < _y1(y)))
     )
+
+
+def hanging_days_for_years(pay_batch: DataFrame, calendar: DataFrame, years,
+                           config: ReportConfig = ReportConfig()) -> DataFrame:
+    """:func:`batches_with_hanging_dates` for every year in ``years`` at once, tagged ReportYear."""
+    y = F.col("ReportYear")
+    crossing = crossing_batches_for_years(pay_batch, years, config)
     return expand_days(crossing, calendar, _y0(y), _y1(y)).select(
         *HANGING_COLUMNS, F.col("ReportYear").cast("int").alias("ReportYear")
     )
+
+
+def year_part_ranges(pay_batch: DataFrame, years, config: ReportConfig = ReportConfig()) -> DataFrame:
+    """The range of batch ids and days in each part of the years, at most three rows per year.
+
+    Part is 'whole' for the batches inside the year, 'first' for those that
+    began before it and 'last' for those that end after it.  FirstDay and
+    DayAfter bound the days of the part inside the year.
+    """
+    y = F.col("ReportYear")
+    columns = ["PayBatchID", "StartDate", "EndDate", "ReportYear"]
+    whole = whole_batches_for_years(pay_batch, years, config).select(*columns, F.lit("whole").alias("Part"))
+    crossing = crossing_batches_for_years(pay_batch, years, config).select(
+        *columns, F.when(F.col("StartDate") < _y0(y), "first").otherwise("last").alias("Part")
+    )
+    after = F.least(F.date_add(F.to_date("EndDate"), 1), F.to_date(_y1(y)))
+    return whole.unionByName(crossing).groupBy("ReportYear", "Part").agg(
+        F.min("PayBatchID").alias("FirstBatch"), F.max("PayBatchID").alias("LastBatch"),
+        F.min(F.greatest(F.to_date("StartDate"), F.to_date(_y0(y)))).alias("FirstDay"),
+        F.max(after).alias("DayAfter"),
+    )

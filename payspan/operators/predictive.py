@@ -1,14 +1,10 @@
-"""Forecasts and risk scores built on the payroll facts.
+"""A forecast built on the payroll facts.
 
-* :func:`wage_expense_forecast` projects next year's monthly wage expense per
-  department with a damped trend: the last basis year's total plus half the
-  least-squares yearly change, spread over the months by the department's
-  average monthly shares.  Everything is a grouped aggregate; a
-  department's history is a handful of rows.
-* :func:`void_risk_scores` trains a logistic regression (Spark ML) on time
-  entries whose void status is known and scores every entry.  Features are
-  the entry's own attributes plus smoothed void rates of its org unit and
-  employee, computed on the training entries only.
+:func:`wage_expense_forecast` projects next year's monthly wage expense per
+department with a damped trend: the last basis year's total plus half the
+least-squares yearly change, spread over the months by the department's
+average monthly shares.  Everything is a grouped aggregate; a department's
+history is a handful of rows.
 """
 
 from __future__ import annotations
@@ -17,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payspan.functions import dates as D
-from payspan.operators.lines import distinct_hours, paid_lines, unit_departments
+from payspan.operators.lines import paid_lines, with_departments
 from payspan.sources.tables import PayrollTables
 
 TOTAL = "decimal(28,2)"
@@ -27,9 +23,7 @@ def monthly_department_wages(tables: PayrollTables, years) -> DataFrame:
     """Non-voided wages per department, work year and month number for ``years``."""
     years = sorted(set(years))
     cond = (F.col("WorkDate") >= D.year_start(years[0])) & (F.col("WorkDate") < D.year_end(years[-1]))
-    lines = paid_lines(tables, cond & F.year("WorkDate").isin(years)).join(
-        unit_departments(tables), "OrgStructureID", "inner"
-    )
+    lines = paid_lines(tables, cond & F.year("WorkDate").isin(years)).transform(with_departments, tables)
     return lines.groupBy(
         "Department", F.year("WorkDate").alias("Year"), F.month("WorkDate").alias("MonthNo")
     ).agg(F.sum("TransactionAmount").alias("Wages"))
@@ -65,78 +59,3 @@ def wage_expense_forecast(tables: PayrollTables, basis_years, target_year: int |
         (F.col("YearForecast") * F.col("Share")).cast(TOTAL).alias("Forecast"),
         F.col("BasisYears").cast("int").alias("BasisYears"),
     )
-
-
-def void_features(tables: PayrollTables) -> DataFrame:
-    """One row per distinct time entry with the features the risk model uses."""
-    entries = distinct_hours(
-        tables.payroll_hours, F.col("WorkDate").isNotNull(),
-        ["EmployeeID", "PayBatchID", "OrgStructureID", "WorkDate", "HoursWorked", "VoidedFlag", "EnteredAt", "Comment"],
-    )
-    lines = tables.earning_detail.where(F.col("PayrollID").isNotNull()).groupBy(
-        F.col("PayrollID").alias("PayrollHoursID")
-    ).agg(F.count(F.lit(1)).alias("EarningLines"), F.sum("TransactionAmount").alias("Earned"))
-    hours = F.coalesce(F.col("HoursWorked"), F.lit(0)).cast("double")
-    lag_days = F.timestamp_diff("HOUR", F.col("WorkDate"), F.col("EnteredAt")).cast("double") / 24.0
-    return entries.join(lines, "PayrollHoursID", "left").select(
-        "PayrollHoursID", "EmployeeID", "PayBatchID", "OrgStructureID", "VoidedFlag",
-        hours.alias("Hours"),
-        (hours < 0).cast("double").alias("Negative"),
-        F.coalesce(lag_days, F.lit(0.0)).alias("EntryLagDays"),
-        F.col("Comment").isNotNull().cast("double").alias("HasComment"),
-        F.log1p(F.coalesce(F.length("Comment"), F.lit(0)).cast("double")).alias("CommentLength"),
-        F.dayofweek("WorkDate").isin(1, 7).cast("double").alias("Weekend"),
-        F.coalesce(F.col("EarningLines"), F.lit(0)).cast("double").alias("EarningLines"),
-        F.log1p(F.abs(F.coalesce(F.col("Earned"), F.lit(0)).cast("double"))).alias("EarnedLog"),
-    )
-
-
-def _smoothed_rate(train: DataFrame, key: str, prior: float, weight: float = 20.0) -> DataFrame:
-    """Void rate per ``key`` shrunk toward the overall rate (one row per key)."""
-    return train.groupBy(key).agg(
-        ((F.sum("Label") + F.lit(prior * weight)) / (F.count(F.lit(1)) + F.lit(weight))).alias(f"{key}Rate")
-    )
-
-
-def void_risk_scores(tables: PayrollTables, seed: int = 7, holdout: float = 0.0):
-    """Score every time entry with the probability of being voided.
-
-    Returns ``(scores, holdout_rows)``: scores has PayrollHoursID, EmployeeID,
-    PayBatchID, VoidRisk and Voided (the known flag, null when unknown);
-    ``holdout_rows`` are the scored entries kept out of training (empty when
-    ``holdout`` is 0), for checking the model.
-    """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
-    features = void_features(tables)
-    known = features.where(F.col("VoidedFlag").isNotNull()).withColumn("Label", F.col("VoidedFlag").cast("double"))
-    split = F.abs(F.xxhash64("PayrollHoursID", F.lit(seed))) % 1000 < int(holdout * 1000)
-    train = known.where(~split) if holdout > 0 else known
-    prior = train.agg(F.avg("Label")).collect()[0][0] or 0.0
-    unit_rate = _smoothed_rate(train, "OrgStructureID", prior)
-    employee_rate = _smoothed_rate(train, "EmployeeID", prior)
-
-    def with_rates(df: DataFrame) -> DataFrame:
-        return (
-            df.join(F.broadcast(unit_rate), "OrgStructureID", "left")
-            .join(employee_rate, "EmployeeID", "left")
-            .fillna({"OrgStructureIDRate": prior, "EmployeeIDRate": prior})
-        )
-
-    columns = ["Hours", "Negative", "EntryLagDays", "HasComment", "CommentLength", "Weekend",
-               "EarningLines", "EarnedLog", "OrgStructureIDRate", "EmployeeIDRate"]
-    assembler = VectorAssembler(inputCols=columns, outputCol="features")
-    model = LogisticRegression(labelCol="Label", featuresCol="features", regParam=0.01, maxIter=50).fit(
-        assembler.transform(with_rates(train))
-    )
-    scored = model.transform(assembler.transform(with_rates(features)))
-    out = scored.select(
-        "PayrollHoursID", "EmployeeID", "PayBatchID",
-        vector_to_array("probability")[1].alias("VoidRisk"),
-        F.col("VoidedFlag").alias("Voided"),
-    )
-    held = out.join(known.where(split).select("PayrollHoursID"), "PayrollHoursID", "left_semi") if holdout > 0 \
-        else out.where(F.lit(False))
-    return out, held

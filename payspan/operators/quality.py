@@ -63,15 +63,10 @@ def earning_orphans(tables: PayrollTables) -> DataFrame:
         F.col("PayrollHoursID").alias("PayrollID"), "OrgStructureID", F.lit(True).alias("_has_entry")
     )
     units = tables.org_structure.select("OrgStructureID", "Level1ID")
-    groups = tables.org_group.select(F.col("OrgGroupID").alias("Level1ID"), F.lit(True).alias("_has_group"))
-    departments = F.broadcast(
-        units.join(groups, "Level1ID", "left").select(
-            "OrgStructureID", F.coalesce("_has_group", F.lit(False)).alias("_has_department")
-        )
-    )
+    groups = tables.org_group.select(F.col("OrgGroupID").alias("Level1ID"), F.lit(True).alias("_has_department"))
     employees = tables.employee.select(F.col("EmployeeId").alias("EmployeeID"), F.lit(True).alias("_has_employee"))
-    accounts = F.broadcast(tables.gl_account.select("GLAccountID", F.lit(True).alias("_has_account")).distinct())
-    batches = F.broadcast(distinct_batches(tables.pay_batch).select("PayBatchID", F.lit(True).alias("_has_batch")))
+    accounts = tables.gl_account.select("GLAccountID", F.lit(True).alias("_has_account")).distinct()
+    batches = distinct_batches(tables.pay_batch).select("PayBatchID", F.lit(True).alias("_has_batch"))
     # Lines without a PayrollID (bonus lines) can match no entry; they skip
     # the shuffled join so that null keys never pile up in one task.
     unmatched = lines.where(F.col("PayrollID").isNull()).select(
@@ -80,7 +75,8 @@ def earning_orphans(tables: PayrollTables) -> DataFrame:
     with_entries = lines.where(F.col("PayrollID").isNotNull()).join(entries, "PayrollID", "left").unionByName(unmatched)
     joined = (
         with_entries
-        .join(departments, "OrgStructureID", "left")
+        .join(units, "OrgStructureID", "left")
+        .join(groups, "Level1ID", "left")
         .join(employees, "EmployeeID", "left")
         .join(accounts, "GLAccountID", "left")
         .join(batches, "PayBatchID", "left")
@@ -123,7 +119,7 @@ def _chart(tables: PayrollTables) -> DataFrame:
 
 def gl_account_labels(tables: PayrollTables) -> DataFrame:
     """Both report labels of every GL account (daily label null without an account code)."""
-    gl = tables.gl_account.join(F.broadcast(_chart(tables)), "AccountID", "left")
+    gl = tables.gl_account.join(_chart(tables), "AccountID", "left")
     return gl.select(
         "GLAccountID",
         F.when(F.col("_chart"), L.daily_gl_label()).alias("GLAccount"),
@@ -133,7 +129,7 @@ def gl_account_labels(tables: PayrollTables) -> DataFrame:
 
 def gl_account_label_conflicts(tables: PayrollTables) -> DataFrame:
     """GL accounts whose daily-branch and batch-branch labels differ."""
-    gl = tables.gl_account.join(F.broadcast(_chart(tables)), "AccountID", "left")
+    gl = tables.gl_account.join(_chart(tables), "AccountID", "left")
     labelled = gl.select("GLAccountID", L.daily_gl_label().alias("DailyLabel"), L.batch_gl_label().alias("BatchLabel"))
     return labelled.where(F.col("DailyLabel") != F.col("BatchLabel"))
 
@@ -141,7 +137,7 @@ def gl_account_label_conflicts(tables: PayrollTables) -> DataFrame:
 def org_unit_departments(tables: PayrollTables) -> DataFrame:
     """Every org unit with its level-1 department id and label (null when unresolved)."""
     groups = tables.org_group.select(F.col("OrgGroupID").alias("Level1ID"), L.department_label().alias("Department"))
-    return tables.org_structure.join(F.broadcast(groups), "Level1ID", "left").select(
+    return tables.org_structure.join(groups, "Level1ID", "left").select(
         "OrgStructureID", "OrgSetID", F.col("Level1ID").alias("OrgGroupID"), "Department"
     )
 
@@ -155,7 +151,7 @@ def department_label_matches(tables: PayrollTables, spark, requested=DEFAULT_DEP
     asked = spark.createDataFrame([(r,) for r in requested], "Requested string")
     groups = tables.org_group.select("OrgGroupID", L.department_label().alias("Label"), "IsActive")
     cond = L.label_key(asked["Requested"]) == L.label_key(groups["Label"])
-    return asked.join(F.broadcast(groups), cond, "left").select("Requested", "OrgGroupID", "Label", "IsActive")
+    return asked.join(groups, cond, "left").select("Requested", "OrgGroupID", "Label", "IsActive")
 
 
 def period_days(batches: DataFrame) -> DataFrame:
@@ -205,7 +201,7 @@ def calendar_gaps(pay_batch: DataFrame, calendar: DataFrame) -> DataFrame:
     days = span.where(F.col("_lo").isNotNull()).select(F.explode(F.sequence("_lo", "_hi")).alias("Day"))
     present = calendar.select(F.col("UTDate"))
     missing = days.join(
-        F.broadcast(present), F.col("Day").cast("timestamp_ntz") == F.col("UTDate"), "left_anti"
+        present, F.col("Day").cast("timestamp_ntz") == F.col("UTDate"), "left_anti"
     ).select("Day")
     covering = period_days(distinct_batches(pay_batch).select("PayBatchID", "StartDate", "EndDate")).select(
         "PayBatchID", "Day"

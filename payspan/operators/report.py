@@ -19,9 +19,9 @@ per year.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payspan.config import LEGACY_CONFIG, ReportConfig
@@ -29,8 +29,8 @@ from payspan.functions import dates as D
 from payspan.functions.labels import matches_any_label
 from payspan.functions.money import MONEY
 from payspan.operators import daily, journal, periods
-from payspan.operators.keys import bounded_rows, in_values, local_frame, on_days
-from payspan.sources.checks import check_report_inputs, raise_on_findings, report_input_findings
+from payspan.operators.keys import within
+from payspan.sources.checks import require_consistent_batches
 from payspan.sources.tables import PayrollTables
 
 REPORT_COLUMNS = ("Account", "EmployeeNumber", "EmployeeName", "Wages", "PayPeriod")
@@ -41,113 +41,41 @@ def _years(years) -> list[int]:
     return sorted({y for y in parsed if y is not None})
 
 
-def _years_condition(column: str, years: list[int]):
-    """WorkDate inside one of ``years``; the outer range reaches the parquet scan."""
-    span = (F.col(column) >= D.year_start(min(years))) & (F.col(column) < D.year_end(max(years)))
-    return span & F.year(column).isin(years)
+def _part_ranges(tables: PayrollTables, years: list[int], config: ReportConfig) -> list:
+    return periods.year_part_ranges(tables.pay_batch, years, config).collect() if years else []
 
 
-def _hanging_days(tables: PayrollTables, years, config: ReportConfig) -> DataFrame:
-    return periods.hanging_days_for_years(tables.pay_batch, tables.utility_calendar, years, config).select(
-        "ReportYear", "PayBatchID", "WorkDate"
-    )
-
-
-def _whole_batches(tables: PayrollTables, years, config: ReportConfig) -> DataFrame:
-    return periods.whole_batches_for_years(tables.pay_batch, years, config)
-
-
-@dataclass(frozen=True)
-class ReportKeys:
-    """The years' hanging days and whole batches, as frames and, when small, as rows."""
-
-    hanging: DataFrame
-    whole: DataFrame
-    hanging_rows: list | None
-    whole_rows: list | None
-
-
-def report_keys(tables: PayrollTables, years, config: ReportConfig = ReportConfig(),
-                checked: bool = False) -> ReportKeys:
-    """Build both key sets and collect them in one small job (bounded by the calendar).
-
-    When together they exceed the literal-key bound, the rows stay ``None``
-    and the branches fall back to broadcast semi-joins.  With ``checked`` the
-    pre-report input checks ride along in the same job and fail it first.
-    """
-    years = _years(years)
-    hanging = _hanging_days(tables, years or [2000], config)
-    whole = _whole_batches(tables, years or [2000], config)
-    if not years:
-        if checked:
-            check_report_inputs(tables)
-        empty_h, empty_w = periods.empty_like(hanging), periods.empty_like(whole)
-        return ReportKeys(empty_h, empty_w, [], [])
-    ts = "timestamp_ntz"
-    both = hanging.select(
-        F.lit("hanging").alias("Kind"), "ReportYear", "PayBatchID", "WorkDate",
-        F.lit(None).cast("bigint").alias("BatchNumber"), F.lit(None).cast(ts).alias("StartDate"),
-        F.lit(None).cast(ts).alias("EndDate"),
-    ).unionByName(whole.select(
-        F.lit("whole").alias("Kind"), "ReportYear", "PayBatchID", F.lit(None).cast(ts).alias("WorkDate"),
-        "BatchNumber", "StartDate", "EndDate",
-    ))
-    if checked:
-        both = both.unionByName(report_input_findings(tables).select(
-            F.concat(F.lit("check|"), F.col("Name")).alias("Kind"), F.lit(None).cast("int").alias("ReportYear"),
-            F.lit(None).cast("bigint").alias("PayBatchID"), F.lit(None).cast(ts).alias("WorkDate"),
-            F.col("Value").alias("BatchNumber"), F.lit(None).cast(ts).alias("StartDate"),
-            F.lit(None).cast(ts).alias("EndDate"),
-        ))
-    rows = bounded_rows(both)
-    if rows is None:
-        if checked:
-            check_report_inputs(tables)
-        return ReportKeys(hanging, whole, None, None)
-    if checked:
-        raise_on_findings([
-            (r["Kind"].removeprefix("check|"), r["BatchNumber"]) for r in rows if r["Kind"].startswith("check|")
-        ])
-    hanging_rows = [(r["ReportYear"], r["PayBatchID"], r["WorkDate"]) for r in rows if r["Kind"] == "hanging"]
-    whole_rows = [
-        (r["PayBatchID"], r["BatchNumber"], r["StartDate"], r["EndDate"], r["ReportYear"])
-        for r in rows if r["Kind"] == "whole"
-    ]
-    return ReportKeys(
-        local_frame(hanging, hanging_rows), local_frame(whole, whole_rows), hanging_rows, whole_rows
-    )
-
-
-def daily_branch(tables: PayrollTables, years, config: ReportConfig = ReportConfig(),
-                 keys: ReportKeys | None = None) -> DataFrame:
+def daily_branch(tables: PayrollTables, years, config: ReportConfig = ReportConfig(), ranges=None) -> DataFrame:
     """Daily wage rows of the years' hanging days, for the chosen departments.
 
-    Only lines paid in a hanging batch on a hanging day can reach the report,
-    so both facts are cut to those before any shuffle: by literal predicates
-    pushed into the scans when the hanging set is small (it is bounded by the
-    calendar), else by broadcast semi-joins.
+    Only lines paid in a crossing batch, on a calendar day of its period
+    inside the year, reach the report.  Their days lie at the ends of a year,
+    so the scans are cut to the days and batch ids found there (``ranges``,
+    rows of :func:`payspan.operators.periods.year_part_ranges`).
 
     Columns: ReportYear, Department, PayBatchID, plus the report columns.
     """
     years = _years(years)
-    keys = keys or report_keys(tables, years, config)
-    hanging, rows = keys.hanging, keys.hanging_rows
-    work_dates = _years_condition("WorkDate", years) if years else F.lit(False)
-    if rows is not None:
-        lines = daily.labelled_lines_where(
-            tables,
-            work_dates & on_days("WorkDate", [r[2] for r in rows]),
-            department_filter=config.departments,
-            earnings_condition=in_values("PayBatchID", [r[1] for r in rows]),
-        )
-    else:
-        lines = daily.labelled_lines_where(
-            tables, work_dates, department_filter=config.departments, batches=hanging, days=hanging
-        )
+    ranges = _part_ranges(tables, years, config) if ranges is None else ranges
+    ends = [r for r in ranges if r["Part"] != "whole"]
+    on_days = reduce(Column.__or__, [
+        (F.col("WorkDate") >= D.ts(f"{r['FirstDay']} 00:00:00")) & (F.col("WorkDate") < D.ts(f"{r['DayAfter']} 00:00:00"))
+        for r in ends
+    ], F.lit(False))
+    crossing = periods.crossing_batches_for_years(tables.pay_batch, years, config).select(
+        "PayBatchID", "StartDate", "EndDate", "ReportYear"
+    )
+    lines = daily.labelled_lines_where(
+        tables, on_days, department_filter=config.departments, batches=crossing,
+        earnings_condition=within("PayBatchID", [(r["FirstBatch"], r["LastBatch"]) for r in ends]),
+    )
+    days = tables.utility_calendar.select(F.col("UTDate").alias("WorkDate"))
     lines = (
         lines.withColumn("WorkDate", D.day_of("WorkDate"))
         .withColumn("ReportYear", F.year("WorkDate"))
-        .join(F.broadcast(hanging), ["ReportYear", "PayBatchID", "WorkDate"], "left_semi")
+        .join(crossing, ["PayBatchID", "ReportYear"], "inner")
+        .where(F.col("WorkDate").between(F.col("StartDate"), F.col("EndDate")))
+        .join(days, "WorkDate", "left_semi")
     )
     grouped = lines.groupBy("ReportYear", *daily.GROUP_COLUMNS).agg(
         F.sum("TransactionAmount").cast(MONEY).alias("Wages")
@@ -159,16 +87,16 @@ def daily_branch(tables: PayrollTables, years, config: ReportConfig = ReportConf
     )
 
 
-def batch_branch(tables: PayrollTables, years, config: ReportConfig = ReportConfig(),
-                 keys: ReportKeys | None = None) -> DataFrame:
+def batch_branch(tables: PayrollTables, years, config: ReportConfig = ReportConfig(), ranges=None) -> DataFrame:
     """Allocated journal lines of the years' whole batches, for the chosen departments.
 
-    The whole batches (a few dozen per year) are collected once and their ids
-    become a literal predicate on the journal and earning scans.
+    ``ranges`` is as in :func:`daily_branch`.
     """
-    keys = keys or report_keys(tables, years, config)
-    batch_ids = None if keys.whole_rows is None else [r[0] for r in keys.whole_rows]
-    lines = journal.allocated_wage_lines(tables, keys.whole, config, batch_ids).where(
+    years = _years(years)
+    ranges = _part_ranges(tables, years, config) if ranges is None else ranges
+    in_range = within("PayBatchID", [(r["FirstBatch"], r["LastBatch"]) for r in ranges if r["Part"] == "whole"])
+    whole = periods.whole_batches_for_years(tables.pay_batch, years, config)
+    lines = journal.allocated_wage_lines(tables, whole, config, in_range).where(
         matches_any_label("Department", config.departments)
     )
     return lines.select(
@@ -182,12 +110,14 @@ def report_branches(tables: PayrollTables, years, config: ReportConfig = ReportC
                     checked: bool = False) -> DataFrame:
     """Both branches before the union, tagged with ``Branch`` ('daily' or 'batch').
 
-    ``checked`` runs the pre-report input checks (batch keys, broadcast table
-    sizes) in the same small job that collects the report's key sets.
+    With ``checked``, a PayBatchID that is null or names two different batches
+    fails the report first.
     """
-    keys = report_keys(tables, years, config, checked)
-    return daily_branch(tables, years, config, keys).withColumn("Branch", F.lit("daily")).unionByName(
-        batch_branch(tables, years, config, keys).withColumn("Branch", F.lit("batch"))
+    if checked:
+        require_consistent_batches(tables.pay_batch)
+    ranges = _part_ranges(tables, _years(years), config)
+    return daily_branch(tables, years, config, ranges).withColumn("Branch", F.lit("daily")).unionByName(
+        batch_branch(tables, years, config, ranges).withColumn("Branch", F.lit("batch"))
     )
 
 
@@ -244,8 +174,8 @@ def annual_wage_report_compat(tables: PayrollTables, year, config: ReportConfig
             & (F.col("EndDate") < D.year_end(year))
             & periods.is_regular(config.batch_threshold)
         ).select("PayBatchID").distinct()
-        daily_rows = daily_rows.join(F.broadcast(days), "WorkDate", "left_semi")
-        batch_rows = batch_rows.join(F.broadcast(whole), "PayBatchID", "left_semi")
+        daily_rows = daily_rows.join(days, "WorkDate", "left_semi")
+        batch_rows = batch_rows.join(whole, "PayBatchID", "left_semi")
     daily_out = daily_rows.select(
         F.col("GLAccount").alias("Account"), "EmployeeNumber", "EmployeeName",
         F.col("SumTransactionAmount").alias("Wages"),

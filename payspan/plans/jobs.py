@@ -88,7 +88,7 @@ def wages_by_batch_by_name(spark: SparkSession, root: str, year=DEFAULT_REPORT_Y
 
 
 def annual_wage_report(spark: SparkSession, root: str, year=DEFAULT_REPORT_YEAR, departments=None) -> DataFrame:
-    """The yearly report; checks the batch keys and the fixed tables' sizes first."""
+    """The yearly report; checks the batch keys first."""
     t = _tables(spark, root)
     return report.annual_wage_report(t, year, _config(departments), checked=True)
 
@@ -367,12 +367,13 @@ def _table_stream(spark: SparkSession, root: str, table: str):
 
 
 def streaming_daily_wage_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the earning lines of ``root`` into a fresh daily totals table; return the table."""
+    """Stream the earning lines and time entries of ``root`` into a fresh daily totals table; return the table."""
     from payspan.sources.sinks import run_dir
     from payspan.streaming.jobs import daily_wage_totals_stream, read_daily_wage_totals
 
     run = run_dir(spark, "daily_wage_totals")
-    daily_wage_totals_stream(spark, _table_stream(spark, root, "earning_detail"), _tables(spark, root),
+    daily_wage_totals_stream(spark, _table_stream(spark, root, "earning_detail"),
+                             _table_stream(spark, root, "payroll_hours"), _tables(spark, root),
                              f"{run}/table", f"{run}/checkpoint")
     return read_daily_wage_totals(spark, f"{run}/table")
 
@@ -398,7 +399,7 @@ def streaming_late_entry_alerts(spark: SparkSession, root: str) -> DataFrame:
     return read_late_entry_alerts(spark, f"{run}/alerts")
 
 
-# --- forecasts and scores ---------------------------------------------------------------
+# --- forecast and controls ---------------------------------------------------------------
 
 
 def wage_expense_forecast(spark: SparkSession, root: str, basis_years=DEFAULT_REPORT_YEARS) -> DataFrame:
@@ -408,13 +409,6 @@ def wage_expense_forecast(spark: SparkSession, root: str, basis_years=DEFAULT_RE
     return forecast(_tables(spark, root), basis_years)
 
 
-def void_risk_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Risk that each time entry is voided, from a model trained on known void flags."""
-    from payspan.operators.predictive import void_risk_scores as scores
-
-    return scores(_tables(spark, root))[0]
-
-
 def premium_pay_share(spark: SparkSession, root: str) -> DataFrame:
     return analytics.premium_pay_share(_tables(spark, root))
 

@@ -3,8 +3,9 @@
 The year-independent part of each job is registered as a temporary view
 built by the DataFrame code (the same building blocks the Python jobs use),
 and each function only applies its year to that view.  Spark inlines a SQL
-table function into the calling query, so the year filter reaches the scans
-like any other predicate.  The year argument defaults to NULL, which returns
+table function into the calling query, so the year filter reaches the time
+entry scan, and the batch table that journal and earning lines are joined with
+before anything is shuffled.  The year argument defaults to NULL, which returns
 no rows, as a null year does for the Python jobs.
 """
 

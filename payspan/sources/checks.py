@@ -2,83 +2,28 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payspan.operators.quality import pay_batch_key_violations
-from payspan.sources.tables import FIXED_TABLE_MAX_ROWS, FIXED_TABLES, PayrollTables
+
+NAMED_IDS = 20
 
 
 class PayBatchKeyError(ValueError):
     """A PayBatchID names two different batch definitions."""
 
 
-class FixedTableSizeError(ValueError):
-    """A table the jobs broadcast is larger than the bound they rely on."""
-
-
 def require_consistent_batches(pay_batch: DataFrame) -> None:
     """Fail when a PayBatchID is null or has two *different* rows.
 
-    Identical repeated rows are copies of one batch and pass.  The batch
-    table is small (one row per pay period), so this is one cheap job.
+    Identical repeated rows are copies of one batch and pass.  The message
+    names at most ``NAMED_IDS`` of the ids.
     """
     bad = pay_batch_key_violations(pay_batch).where(
         F.col("PayBatchID").isNull() | (F.col("DistinctRows") > 1)
     )
-    found = bad.collect()
+    found = bad.limit(NAMED_IDS).collect()
     if found:
         ids = ", ".join("null" if r["PayBatchID"] is None else str(r["PayBatchID"]) for r in found)
         raise PayBatchKeyError(f"pay_batch has conflicting or null PayBatchID: {ids}")
-
-
-def check_fixed_table_sizes(tables: PayrollTables, max_rows: int = FIXED_TABLE_MAX_ROWS) -> dict[str, int]:
-    """Count the broadcast tables in one job and fail if any exceeds ``max_rows``."""
-    counts = reduce(
-        DataFrame.unionByName,
-        [tables.table(n).select(F.lit(n).alias("TableName")).groupBy("TableName").count() for n in FIXED_TABLES],
-    ).collect()
-    sizes = {r["TableName"]: r["count"] for r in counts}
-    too_big = {n: c for n, c in sizes.items() if c > max_rows}
-    if too_big:
-        raise FixedTableSizeError(f"tables too large to broadcast: {too_big}")
-    return sizes
-
-
-def report_input_findings(tables: PayrollTables) -> DataFrame:
-    """One small frame (Name, Value) holding what the pre-report checks need.
-
-    ``size:<table>`` rows count each broadcast table; ``batch:<id>`` rows name
-    PayBatchIDs that are null or have two different rows.
-    """
-    sizes = [
-        tables.table(n).groupBy(F.concat(F.lit("size:"), F.lit(n)).alias("Name"))
-        .agg(F.count(F.lit(1)).alias("Value"))
-        for n in FIXED_TABLES
-    ]
-    conflicts = pay_batch_key_violations(tables.pay_batch).where(
-        F.col("PayBatchID").isNull() | (F.col("DistinctRows") > 1)
-    ).select(F.concat(F.lit("batch:"), F.coalesce(F.col("PayBatchID").cast("string"), F.lit("null"))).alias("Name"),
-             F.col("DistinctRows").alias("Value"))
-    return reduce(DataFrame.unionByName, sizes + [conflicts])
-
-
-def raise_on_findings(found, max_rows: int = FIXED_TABLE_MAX_ROWS) -> None:
-    """Fail on the collected rows of :func:`report_input_findings`."""
-    bad_ids = [r[0].removeprefix("batch:") for r in found if r[0].startswith("batch:")]
-    if bad_ids:
-        raise PayBatchKeyError(f"pay_batch has conflicting or null PayBatchID: {', '.join(bad_ids)}")
-    too_big = {r[0].removeprefix("size:"): r[1] for r in found if r[0].startswith("size:") and r[1] > max_rows}
-    if too_big:
-        raise FixedTableSizeError(f"tables too large to broadcast: {too_big}")
-
-
-def check_report_inputs(tables: PayrollTables, max_rows: int = FIXED_TABLE_MAX_ROWS) -> None:
-    """The checks run before any report, as one small job.
-
-    Fails when a PayBatchID is null or has two different rows, or when a
-    broadcast table is larger than ``max_rows``.
-    """
-    raise_on_findings([(r["Name"], r["Value"]) for r in report_input_findings(tables).collect()], max_rows)

@@ -8,8 +8,7 @@ reasons.  Repeated rows are loaded as they are and only counted.  The job
 never writes over an existing table folder: load into a new ``out``.
 
 Reference checks are left anti-joins against the distinct keys of the
-referenced table; the employee keys grow with the data and are joined by
-Spark's own choice of strategy, the fixed tables are broadcast.
+referenced table, by the join that Spark chooses for their size.
 """
 
 from __future__ import annotations
@@ -29,7 +28,6 @@ REFERENCES = {
     "GLAccountID": ("gl_account", "GLAccountID"),
     "AccountID": ("account_chart", "AccountID"),
 }
-SMALL = {"pay_batch", "org_structure", "gl_account", "account_chart"}
 
 
 def _checked(raw: dict[str, DataFrame], name: str) -> DataFrame:
@@ -46,8 +44,6 @@ def _checked(raw: dict[str, DataFrame], name: str) -> DataFrame:
         keys = raw[target].select(F.col(key).alias(f"_ref_{column}")).distinct().withColumn(
             f"_has_{column}", F.lit(True)
         )
-        if target in SMALL:
-            keys = F.broadcast(keys)
         df = df.join(keys, df[column] == keys[f"_ref_{column}"], "left").drop(f"_ref_{column}")
         reasons.append(F.when(F.col(column).isNotNull() & F.col(f"_has_{column}").isNull(), F.lit(f"no {column}")))
     out = df.withColumn("_reasons", F.array_compact(F.array(*reasons)))
@@ -67,7 +63,11 @@ def load_payroll_tables(spark: SparkSession, source_root: str, out: str) -> Data
         loaded = spark.read.schema(SCHEMAS[name]).parquet(f"{out}/tables/{name}")
         quarantined = spark.read.parquet(f"{out}/quarantine/{name}")
         read_rows = raw[name]
-        repeats = read_rows.groupBy(*read_rows.columns).count().agg(
+        # Equal rows share their first column, so only rows that repeat it are compared whole.
+        first = read_rows.columns[0]
+        shared = read_rows.groupBy(F.col(first).alias("_id")).count().where("count > 1")
+        suspects = read_rows.join(shared, read_rows[first].eqNullSafe(shared["_id"]), "left_semi")
+        repeats = suspects.groupBy(*read_rows.columns).count().agg(
             F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("RepeatedRows")
         )
         tag = F.lit(name).alias("TableName")
@@ -75,8 +75,9 @@ def load_payroll_tables(spark: SparkSession, source_root: str, out: str) -> Data
             loaded.agg(tag, F.count(F.lit(1)).alias("RowsLoaded"))
             .join(quarantined.agg(tag, F.count(F.lit(1)).alias("RowsBad")), "TableName")
             .join(repeats.select(tag, "RepeatedRows"), "TableName")
+            .join(read_rows.agg(tag, F.count(F.lit(1)).alias("RowsRead")), "TableName")
             .select(
-                "TableName", (F.col("RowsLoaded") + F.col("RowsBad")).alias("RowsRead"),
+                "TableName", "RowsRead",
                 "RowsLoaded", "RowsBad", F.col("RepeatedRows").cast("bigint").alias("RepeatedRows"),
             )
         )

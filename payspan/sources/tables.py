@@ -2,7 +2,7 @@
 
 Every job reads its inputs through :class:`PayrollTables`, which opens a table
 only when a job first asks for it and always applies the declared schema.  A column
-of another type fails when it is read; a column that a file lacks reads as null.
+of another type fails when it is read, and so does a table without a declared column.
 """
 
 from __future__ import annotations
@@ -76,18 +76,6 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
-# Tables whose size follows the organisation and the calendar, not the volume
-# of time entries: a few hundred batches, org units and accounts, one row per
-# day.  Jobs broadcast these; every other table is joined by shuffle unless
-# Spark's own size statistics say it is small.
-FIXED_TABLES: tuple[str, ...] = (
-    "pay_batch", "utility_calendar", "org_group", "org_structure", "gl_account", "account_chart",
-)
-
-# Upper bound on the rows of a fixed table that the jobs are willing to
-# broadcast; :func:`payspan.sources.checks.check_fixed_table_sizes` enforces it.
-FIXED_TABLE_MAX_ROWS = 1_000_000
-
 # Columns that must never be null, per table.
 FILLED: dict[str, tuple[str, ...]] = {
     "pay_batch": ("PayBatchID", "BatchNumber", "PayYear", "StartDate", "EndDate", "PayGroup"),
@@ -114,7 +102,12 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one payroll table from ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    path = table_path(root, name)
+    found = {c.lower() for c in spark.read.parquet(path).columns}
+    missing = [c for c in SCHEMAS[name].names if c.lower() not in found]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class PayrollTables:

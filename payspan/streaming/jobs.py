@@ -5,11 +5,11 @@ removes repeated ids with state kept for the whole stream, so a line delivered
 twice counts once however late the copy arrives.  (The id state grows with the
 number of distinct ids; on a cluster, run with the RocksDB state store.)
 
-Totals are small, bounded by departments x days or batches x payroll types,
-so each micro-batch hands the complete totals to ``foreachBatch``, which
-rewrites the stored table's partitions with a dynamic partition overwrite:
-each partition is swapped when the write commits, and replaying a micro-batch
-after a restart writes the same rows again.  Alerts are appended through the
+Journal totals are small, bounded by batches x payroll types, so each
+micro-batch rewrites the stored table's partitions with a dynamic partition
+overwrite.  Daily totals are stored as what each micro-batch adds, in a folder
+of its own, and summed when read.  Either way, replaying a micro-batch after a
+restart writes the same rows again.  Alerts are appended through the
 file sink, whose commit log makes every alert land exactly once.
 
 All progress lives in the checkpoint folder: a restarted query resumes from
@@ -24,9 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payspan.functions import dates as D
-from payspan.operators.lines import distinct_hours, not_voided, unit_departments
+from payspan.operators.lines import not_voided, with_departments
 from payspan.operators.periods import distinct_batches
-from payspan.sources.sinks import shared_dir
 from payspan.sources.tables import SCHEMAS, PayrollTables
 
 TOTAL = "decimal(28,2)"
@@ -68,33 +67,29 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def daily_wage_totals_stream(spark: SparkSession, source: StreamSource, tables: PayrollTables,
-                             table_path: str, checkpoint: str, until_caught_up: bool = True):
-    """Keep daily non-voided wage totals per department current as earning lines arrive.
+def daily_wage_totals_stream(spark: SparkSession, lines_source: StreamSource, entries_source: StreamSource,
+                             tables: PayrollTables, table_path: str, checkpoint: str, until_caught_up: bool = True):
+    """Keep daily non-voided wage totals per department current as earning lines and time entries arrive.
 
-    Time entries, org units and departments are looked up as tables, as they
-    stand when the query starts.  Returns the started query (already finished
-    when ``until_caught_up``).
+    A line counts once its time entry is there, whichever comes first.  Org
+    units and departments are looked up as tables.  Returns the started query
+    (already finished when ``until_caught_up``).
     """
-    lines = read_stream(spark, "earning_detail", source).where(F.col("PayrollID").isNotNull())
-    lines = lines.select("EarningDetailID", "PayrollID", "TransactionAmount").dropDuplicates(["EarningDetailID"])
-    # The lookup (entry id -> department, day) is built once per query start
-    # and checkpointed, so a micro-batch scans three narrow columns instead of
-    # de-duplicating and labelling every time entry again.
-    shared_dir(spark)
-    entries = distinct_hours(
-        tables.payroll_hours, not_voided() & F.col("WorkDate").isNotNull(), ["OrgStructureID", "WorkDate"]
-    ).join(unit_departments(tables), "OrgStructureID", "inner").select(
-        F.col("PayrollHoursID").alias("PayrollID"), "Department", D.day_of("WorkDate").alias("WorkDay")
-    ).checkpoint(eager=True)
-    totals = lines.join(entries, "PayrollID", "inner").groupBy("Department", "WorkDay").agg(
-        F.sum("TransactionAmount").cast(TOTAL).alias("Wages"), F.count(F.lit(1)).alias("Lines")
-    ).withColumn("WorkMonth", F.date_format("WorkDay", "yyyy-MM"))
-    writer = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_partitions(table_path, "WorkMonth"))
-        .option("checkpointLocation", checkpoint)
+    lines = read_stream(spark, "earning_detail", lines_source).where(F.col("PayrollID").isNotNull()).select(
+        "EarningDetailID", "PayrollID", "TransactionAmount"
     )
+    entries = read_stream(spark, "payroll_hours", entries_source).where(
+        not_voided() & F.col("WorkDate").isNotNull()
+    ).select(F.col("PayrollHoursID").alias("PayrollID"), "OrgStructureID", D.day_of("WorkDate").alias("WorkDay"))
+    # A repeated line or entry repeats the pair, so one check of the line's id covers both.
+    paid = lines.join(entries, "PayrollID", "inner").dropDuplicates(["EarningDetailID"])
+
+    def add_totals(batch: DataFrame, batch_id: int) -> None:
+        batch.transform(with_departments, tables).groupBy("Department", "WorkDay").agg(
+            F.sum("TransactionAmount").cast(TOTAL).alias("Wages"), F.count(F.lit(1)).alias("Lines")
+        ).write.mode("overwrite").parquet(f"{table_path}/Batch={batch_id}")
+
+    writer = paid.writeStream.outputMode("append").foreachBatch(add_totals).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start() if until_caught_up else writer.start()
     if until_caught_up:
         _run(query)
@@ -102,9 +97,9 @@ def daily_wage_totals_stream(spark: SparkSession, source: StreamSource, tables:
 
 
 def read_daily_wage_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(
-        "Department", F.col("WorkDay").cast("timestamp_ntz").alias("WorkDay"), "Wages", "Lines"
-    )
+    return spark.read.parquet(table_path).groupBy(
+        "Department", F.col("WorkDay").cast("timestamp_ntz").alias("WorkDay")
+    ).agg(F.sum("Wages").cast(TOTAL).alias("Wages"), F.sum("Lines").alias("Lines"))
 
 
 def journal_batch_totals_stream(spark: SparkSession, source: StreamSource, table_path: str, checkpoint: str,
@@ -140,7 +135,7 @@ def late_entry_alerts_stream(spark: SparkSession, source: StreamSource, tables:
     entries = read_stream(spark, "payroll_hours", source).select(
         "PayrollHoursID", "EmployeeID", "PayBatchID", "EnteredAt"
     )
-    checked = F.broadcast(
+    checked = (
         distinct_batches(tables.pay_batch).where(F.col("CheckDate").isNotNull()).select("PayBatchID", "CheckDate")
     )
     late = entries.join(checked, "PayBatchID", "inner").where(F.col("EnteredAt") > F.col("CheckDate"))

@@ -102,3 +102,11 @@ def test_load_quarantines_bad_rows(spark, scratch):
     assert reasons == {"no GLAccountID"}
     loaded = spark.read.parquet(f"{scratch}/out/tables/payroll_journal").count()
     assert loaded == summary["payroll_journal"]["RowsLoaded"] == len(fx.JOURNAL)
+
+
+def test_table_without_a_declared_column_is_refused(spark, scratch):
+    from payspan.sources.tables import read_table
+
+    spark.sql("SELECT 1L AS OrgGroupID, 'A' AS OrgGroupCode, true AS IsActive").write.parquet(f"{scratch}/org_group.parquet")
+    with pytest.raises(ValueError, match="OrgGroupCodeDesc"):
+        read_table(spark, scratch, "org_group")

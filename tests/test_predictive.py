@@ -1,4 +1,4 @@
-"""Forecast and risk model, checked on held-out data."""
+"""The forecast, checked on a held-out year."""
 
 from __future__ import annotations
 
@@ -23,17 +23,3 @@ def test_forecast_of_a_held_out_year(spark, data_dir):
     ).collect()
     errors = sorted(abs(float(r["f"]) - float(r["a"])) / float(r["a"]) for r in per_department)
     assert errors[len(errors) // 2] < 0.15
-
-
-def test_void_risk_is_calibrated_on_held_out_entries(spark, data_dir):
-    t = PayrollTables.parquet(spark, os.path.join(data_dir, "sf0.1"))
-    scores, held = predictive.void_risk_scores(t, holdout=0.3)
-    stats = held.where(F.col("Voided").isNotNull()).agg(
-        F.avg("VoidRisk").alias("predicted"), F.avg(F.col("Voided").cast("double")).alias("observed"),
-        F.min("VoidRisk").alias("lo"), F.max("VoidRisk").alias("hi"),
-    ).collect()[0]
-    assert 0.0 <= stats["lo"] <= stats["hi"] <= 1.0
-    assert abs(stats["predicted"] - stats["observed"]) / stats["observed"] < 0.25
-    entries = t.payroll_hours.where(F.col("WorkDate").isNotNull()).select("PayrollHoursID").distinct().count()
-    assert scores.count() == entries
-    assert scores.select("PayrollHoursID").distinct().count() == entries

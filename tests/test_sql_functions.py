@@ -38,3 +38,12 @@ def test_sql_functions_equal_jobs(spark, tables, year):
 def test_default_year_is_null(spark, tables):
     for name in ("batches_by_year", "batches_with_hanging_dates", "wages_by_work_day", "wages_by_batch"):
         assert spark.sql(f"SELECT * FROM {name}()").count() == 0
+
+
+def test_year_reaches_the_scans_and_the_batches_both_facts_are_joined_with(spark, tables, capsys):
+    spark.sql("SELECT * FROM wages_by_work_day(2024)").explain("formatted")
+    filters = [x for x in capsys.readouterr().out.splitlines() if x.startswith("PushedFilters")]
+    assert any("VoidedFlag" in x and "GreaterThanOrEqual(WorkDate,2024-01-01" in x for x in filters)
+    spark.sql("SELECT * FROM wages_by_batch(2024)").explain("formatted")
+    conditions = [x for x in capsys.readouterr().out.splitlines() if x.startswith("Condition")]
+    assert len([x for x in conditions if "StartDate" in x and "2025-01-01" in x]) == 2

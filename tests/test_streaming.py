@@ -43,14 +43,19 @@ def test_daily_totals_resume_after_stop(spark, root, scratch):
     staged = split_into_files(lines, scratch, 3)
     repeats = lines.where(F.col("EarningDetailID") % 7 == 0)
     repeats.coalesce(1).write.parquet(f"{scratch}/staging-repeats")
-    source = S.StreamSource(watched, "*.parquet", files_per_batch=1)
+    source = S.StreamSource(watched, "*.parquet", files_per_batch=2)
+    # Half of the time entries come after the first lines, some of them twice.
+    entries, arrived = read_table(spark, root, "payroll_hours"), f"{scratch}/entries"
+    entries.where("PayrollHoursID % 2 = 0").coalesce(1).write.parquet(arrived)
+    entry_source = S.StreamSource(arrived)
     table, checkpoint = f"{scratch}/table", f"{scratch}/checkpoint"
 
     publish(staged[0], watched, "ed")
-    S.daily_wage_totals_stream(spark, source, tables, table, checkpoint)
+    S.daily_wage_totals_stream(spark, source, entry_source, tables, table, checkpoint)
+    entries.where("PayrollHoursID % 2 = 1 OR PayrollHoursID % 5 = 0").coalesce(1).write.mode("append").parquet(arrived)
     for part in staged[1:] + [f"{scratch}/staging-repeats"]:
         publish(part, watched, "ed")
-    S.daily_wage_totals_stream(spark, source, tables, table, checkpoint)
+    S.daily_wage_totals_stream(spark, source, entry_source, tables, table, checkpoint)
 
     assert_same(S.read_daily_wage_totals(spark, table), duck(root), reference_sql("streaming_daily_wage_totals"))
 

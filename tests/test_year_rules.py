@@ -236,17 +236,13 @@ def test_control_totals_match_report(t):
 
 
 def test_report_inputs_checks(spark):
-    from payspan.sources.checks import (
-        FixedTableSizeError, PayBatchKeyError, check_fixed_table_sizes, check_report_inputs,
-    )
+    from payspan.sources.checks import PayBatchKeyError, require_consistent_batches
 
-    check_report_inputs(fx.tables(spark))
+    require_consistent_batches(fx.tables(spark).pay_batch)
     conflicting = list(fx.BATCHES[1])
     conflicting[1] = 20200125
     with pytest.raises(PayBatchKeyError):
-        check_report_inputs(fx.tables(spark, batches=fx.BATCHES + [tuple(conflicting)]))
-    with pytest.raises(FixedTableSizeError):
-        check_fixed_table_sizes(fx.tables(spark), max_rows=5)
+        require_consistent_batches(fx.tables(spark, batches=fx.BATCHES + [tuple(conflicting)]).pay_batch)
 
 
 def test_pay_after_termination_flags_only_later_work(spark):
@@ -261,14 +257,20 @@ def test_pay_after_termination_flags_only_later_work(spark):
     assert rows[6]["Amount"] == Decimal("500.00")
 
 
-def test_report_is_the_same_without_literal_keys(t, monkeypatch):
-    import payspan.operators.keys as keys
+def test_report_scans_only_the_ends_of_a_year_for_crossing_batches(spark, data_dir, capsys):
+    import os
+
+    from payspan.sources.tables import PayrollTables
 
-    literal = report.multi_year_wage_report(t, [2020, 2021], CONFIG).collect()
-    monkeypatch.setattr(keys, "MAX_LITERAL_KEYS", 1)
-    joined = report.multi_year_wage_report(t, [2020, 2021], CONFIG).collect()
-    assert sorted(map(tuple, joined)) == sorted(map(tuple, literal))
-    assert len(literal) > 0
+    t = PayrollTables.parquet(spark, os.path.join(data_dir, "sf0.001"))
+    report.daily_branch(t, [2024]).explain("formatted")
+    filters = [x for x in capsys.readouterr().out.splitlines() if x.startswith("PushedFilters")]
+    hours = next(x for x in filters if "VoidedFlag" in x)
+    assert "LessThan(WorkDate,2024-01-" in hours and "GreaterThanOrEqual(WorkDate,2024-12-" in hours
+    assert any("LessThanOrEqual(PayBatchID" in x and "PayrollID" in x for x in filters)
+    report.batch_branch(t, [2024]).explain("formatted")
+    filters = [x for x in capsys.readouterr().out.splitlines() if x.startswith("PushedFilters")]
+    assert any("GreaterThanOrEqual(PayBatchID" in x and "PayrollTypeID" in x for x in filters)
 
 
 def test_year_sets_in_one_plan_equal_each_year(spark, data_dir):
