@@ -53,6 +53,7 @@ class CuckooFilter:
     def insert(self, key_hi: np.ndarray, key_lo: np.ndarray) -> None:
         """Add distinct keys; the caller keeps the total within CAPACITY."""
         mark, bucket, _ = _place(key_hi, key_lo)
+        pick = np.random.default_rng(0)
         for step in range(10_000):
             rank, free = _rank(bucket), self.table[bucket] == 0
             fits = rank < free.sum(axis=1)
@@ -61,8 +62,9 @@ class CuckooFilter:
             mark, bucket = mark[~fits], bucket[~fits]
             if not len(mark):
                 return
-            if step % 2:  # both buckets are full: one key of each bucket takes a slot and its owner moves on
-                takes, at = _rank(bucket) == 0, (step // 2) % SLOTS
+            if step:  # no room in the second bucket either: one key of each bucket takes a slot and its owner moves on
+                takes = np.flatnonzero(_rank(bucket) == 0)
+                at = pick.integers(SLOTS, size=len(takes))
                 owner = self.table[bucket[takes], at].copy()
                 self.table[bucket[takes], at] = mark[takes]
                 mark[takes] = owner

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from payspan.llm import decontaminate, disclosure, license_scan, line_dedup, lm_scores, near_dedup
 from payspan.llm import packing, quality_model, quality_rules, sharding
-from payspan.llm.cuckoo import CuckooFilter
+from payspan.llm.cuckoo import CAPACITY, CuckooFilter
 from payspan.llm.tables import stored
 
 
@@ -43,6 +43,13 @@ def test_cuckoo_filter_forgets_what_is_deleted():
     assert small.contains(*keys[:, :10_000]).mean() < 0.01
 
 
+def test_cuckoo_filter_takes_its_whole_capacity():
+    keys = np.random.default_rng(2).integers(-(2**62), 2**62, (2, CAPACITY))
+    full = CuckooFilter()
+    full.insert(*keys)
+    assert len(full) == CAPACITY and full.contains(*keys).all()
+
+
 def test_page_measures(docs, no_docs, texts):
     rows = quality_rules.judge_pages(docs).select("page.doc_id", "measures.*", "base_failed", "kept").collect()
     got = {r["doc_id"]: (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"], r["base_failed"]) for r in rows}
