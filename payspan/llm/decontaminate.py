@@ -1,10 +1,13 @@
 """Benchmark questions inside the corpus, also with other numbers, names or units.
 
-Texts are turned into templates: numbers, names (capitalised inside a sentence)
-and units after a number become typed slots.  Every run of eight template words
-of the benchmark is looked up in the corpus by a hash join.  A matching run only
-counts if its slots are filled consistently: where the question repeats a value,
-the document must repeat one too, and nowhere else.
+Texts are turned into templates: numbers, names (capitalised words) and units
+after a number become typed slots.  Every run of eight template words of the
+benchmark is looked up in the corpus by a hash join.  A matching run only counts
+if its slots are filled consistently: where the question repeats a value, the
+document must repeat one too, and nowhere else.
+
+A capitalised word that begins a sentence may be a name or any other word, so
+texts are read both ways, and the reading that finds the larger share counts.
 
 Before the join, corpus runs are tested against a bitmap of the benchmark's
 hashes.  Its size is fixed; a larger benchmark only lets more runs through to
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payspan.llm.tables import documents, stored
-from payspan.llm.words import WordCodes, mix, phrases, texts_of
+from payspan.llm.words import WordCodes, mix, texts_of
 
 WINDOW = 8
 #: A run needs this many words that are not slots.
@@ -62,60 +65,76 @@ _codes = TemplateCodes()  # per Python worker, shared by the tasks it runs one a
 
 
 def template(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The words of a text as codes, and for each the kind of slot it fills (0: none)."""
+    """The words of a text as codes, and the kind of slot each fills (0: none).
+
+    The slots have two rows: words that begin a sentence are no names in the first, and may be in the second.
+    """
     tokens = _codes.of(TOKEN.findall(text))
     kind = (tokens & np.uint64(7)).astype(np.int8)
     before = np.r_[np.int8(STOP), kind[:-1]] if len(kind) else kind
-    name = (kind == CAPITALISED) & (before != STOP)
-    slot = (kind == NUMBER) * 1 + name * 2 + ((kind == UNIT) & (before == NUMBER)) * 3
+    name = kind == CAPITALISED
+    slot = (kind == NUMBER) * 1 + np.stack([name & (before != STOP), name]) * 2 + ((kind == UNIT) & (before == NUMBER)) * 3
     real = kind != STOP
-    return (tokens & ~np.uint64(7))[real], slot[real]
+    return (tokens & ~np.uint64(7))[real], slot[:, real]
 
 
-def runs_of(value: np.ndarray, slot: np.ndarray, width: int = WINDOW) -> np.ndarray:
-    """A hash of every run of ``width`` template words, the same whatever fills the slots."""
-    if len(value) < width:
-        return np.zeros(0, np.uint64)
-    return phrases(np.where(slot > 0, slot.astype(np.uint64), value), width)
+def runs_of(words: np.ndarray) -> np.ndarray:
+    """A hash of every run of ``WINDOW`` words, for each row of ``words``."""
+    if words.shape[1] < WINDOW:
+        return np.zeros((len(words), 0), np.uint64)
+    width, factor = 1, np.uint64(0x9E3779B97F4A7C15)
+    while width < WINDOW:  # two neighbouring runs make one of twice the width
+        words = words[:, :-width] * factor + words[:, width:]
+        width, factor = 2 * width, factor * factor
+    return mix(words)
 
 
-def slot_patterns(value: np.ndarray, slot: np.ndarray, width: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """For every run, which of its slots repeat an earlier value, and its number of words that are not slots."""
+def slot_patterns(value: np.ndarray, slot: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the runs that begin ``at``, which slots repeat an earlier value, and the number of words that are not slots."""
     back = np.zeros(len(value), np.int64)  # how many words ago the same value last filled a slot
-    at = np.flatnonzero(slot)
-    order = at[np.argsort(value[at], kind="stable")]
+    filled = np.flatnonzero(slot)
+    order = filled[np.argsort(value[filled], kind="stable")]
     same = value[order[1:]] == value[order[:-1]]
     back[order[1:][same]] = (order[1:] - order[:-1])[same]
-    runs = len(value) - width + 1
-    pattern, literals = np.zeros(runs, np.int64), np.zeros(runs, np.int64)
-    for k in range(width):
-        here = back[k : runs + k]
-        pattern = pattern * (width + 1) + np.where(here <= k, here, 0)
-        literals += slot[k : runs + k] == 0
-    return pattern, literals
+    step = np.arange(WINDOW)
+    places = at[:, None] + step
+    repeats = np.where(back[places] <= step, back[places], 0)
+    return repeats @ (WINDOW + 1) ** step[::-1], (slot[places] == 0).sum(axis=1)
 
 
 def _runs(texts: DataFrame, bitmap: bytes | None = None) -> DataFrame:
-    """``id``, ``at``, ``run`` and ``pattern`` of the runs of ``texts`` (id, text) that are in ``bitmap``."""
+    """``id``, ``reading``, ``at``, ``run`` and ``pattern`` of the runs of ``texts`` (id, text) that are in ``bitmap``."""
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+    columns = ["id", "reading", "at", "run", "pattern"]
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = None if shared.value is None else np.frombuffer(shared.value, np.uint8)
+
+        def known(run: np.ndarray) -> np.ndarray:
+            if bits is None:
+                return np.ones(run.shape, bool)
+            bit = run & np.uint64((1 << BITMAP_BITS) - 1)
+            return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
         for batch in batches:
-            found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64),) * 4]
+            found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64),) * len(columns)]
+
+            def add(key: int, reading: int, at: np.ndarray, run: np.ndarray, pattern: np.ndarray) -> None:
+                found.append((np.full(len(at), key), np.full(len(at), reading), at, run.view(np.int64), pattern))
+
             for key, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1)), strict=True):
-                words = template(text)
-                run = runs_of(*words)
-                bit = run & np.uint64((1 << BITMAP_BITS) - 1)
-                known = bits is None or (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                if len(run) and np.any(known):
-                    pattern, literals = slot_patterns(*words)
-                    at = np.flatnonzero((literals >= MIN_LITERALS) & known)
-                    found.append((np.full(len(at), key), at, run[at].view(np.int64), pattern[at]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["id", "at", "run", "pattern"])
+                value, slots = template(text)
+                run = runs_of(np.where(slots > 0, slots.astype(np.uint64), value))
+                hits = known(run)
+                for reading in np.flatnonzero(hits.any(axis=1)):
+                    at = np.flatnonzero(hits[reading])
+                    pattern, literals = slot_patterns(value, slots[reading], at)
+                    enough = literals >= MIN_LITERALS
+                    add(key, reading, at[enough], run[reading, at[enough]], pattern[enough])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], columns)
 
     narrow = texts.where("id IS NOT NULL").select(F.col("id").cast("long"), F.col("text").cast("string"))
-    return narrow.mapInArrow(runs, "id long, at long, run long, pattern long")
+    return narrow.mapInArrow(runs, ", ".join(f"{c} long" for c in columns))
 
 
 def _bitmap(runs: DataFrame) -> bytes:
@@ -132,13 +151,14 @@ def _bitmap(runs: DataFrame) -> bytes:
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """One row per document and benchmark item it contains: doc_id, item_id, runs found, share of the item's runs."""
     items = stored(_runs(benchmark.select(F.col("item_id").alias("id"), "text")), "decontaminate")
-    sizes = items.groupBy("id").agg(F.count(F.lit(1)).alias("runs"))
-    items = items.join(sizes, "id").select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "run", "pattern", "runs")
-    candidates = _runs(docs.select(F.col("doc_id").alias("id"), "text"), _bitmap(items))
-    places = candidates.join(items, ["run", "pattern"]).select(F.col("id").alias("doc_id"), "item_id", "item_at", "runs").distinct()
-    found = places.groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("runs_found"), F.max("runs").alias("runs"))
-    share = F.col("runs_found") / F.col("runs")
-    return found.select("doc_id", "item_id", "runs_found", share.alias("share")).where(F.col("share") >= min_share)
+    sizes = items.groupBy("id", "reading").agg(F.count(F.lit(1)).alias("runs"))
+    items = items.join(sizes, ["id", "reading"]).select(F.col("id").alias("item_id"), "reading", F.col("at").alias("item_at"), "run", "pattern", "runs")
+    candidates = _runs(docs.select(F.col("doc_id").alias("id"), "text"), _bitmap(items)).select(F.col("id").alias("doc_id"), "run", "pattern")
+    places = candidates.join(items, ["run", "pattern"]).select("doc_id", "item_id", "reading", "item_at", "runs").distinct()
+    found = places.groupBy("doc_id", "item_id", "reading").agg(F.count(F.lit(1)).alias("runs_found"), F.max("runs").alias("runs"))
+    found = found.withColumn("share", F.col("runs_found") / F.col("runs")).where(F.col("share") >= min_share)
+    best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "runs_found")).alias("best"))
+    return best.select("doc_id", "item_id", "best.runs_found", "best.share")
 
 
 def leaked_questions(spark: SparkSession, root: str) -> DataFrame:

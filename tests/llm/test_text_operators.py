@@ -202,6 +202,16 @@ def test_leaked_questions_with_other_values(spark, docs, no_docs):
     assert decontaminate.benchmark_leaks(no_docs, benchmark).count() == 0
 
 
+def test_questions_whose_sentences_begin_with_another_name(spark):
+    # Invented questions.
+    question = "Anna has 12 apples. Anna buys 7 more. Anna gives 5 to Ben. How many are left?"
+    asked = [(1, question.replace("Anna", "Lisa")), (2, question.lower()), (3, question.replace("Anna", "Lisa", 1))]
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    found = decontaminate.benchmark_leaks(spark.createDataFrame(asked, "doc_id long, text string"), benchmark).collect()
+    share = {r["doc_id"]: r["share"] for r in found}
+    assert share[1] == 1.0 and 2 in share and share[3] < 1
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path, texts):
     import corpus_pipeline
 
