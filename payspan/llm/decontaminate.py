@@ -8,6 +8,8 @@ document must repeat one too, and nowhere else.
 
 A capitalised word that begins a sentence may be a name or any other word, so
 texts are read both ways, and the reading that finds the larger share counts.
+A third reading has no slots: thirteen consecutive words of a question, word for
+word, are a leak however long the question is.
 
 Before the join, corpus runs are tested against a bitmap of the benchmark's
 hashes.  Its size is fixed; a larger benchmark only lets more runs through to
@@ -29,13 +31,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payspan.llm.tables import documents, stored
-from payspan.llm.words import WordCodes, mix, texts_of
+from payspan.llm.words import WordCodes, mix, phrases, texts_of
 
 WINDOW = 8
 #: A run needs this many words that are not slots.
 MIN_LITERALS = 4
-#: A document holds a question if it has this share of the question's runs.
+#: A document holds a question if it has this share of the question's runs, or a passage of it.
 MIN_SHARE = 0.3
+#: So many words in a row that are the same, slot values included, are a leak whatever their share.
+PASSAGE = 13
+#: The reading without slots; the others are the rows of :func:`template`.
+EXACT = 2
 BITMAP_BITS = 24
 
 TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[.!?:\n]")
@@ -73,7 +79,10 @@ def template(text: str) -> tuple[np.ndarray, np.ndarray]:
     kind = (tokens & np.uint64(7)).astype(np.int8)
     before = np.r_[np.int8(STOP), kind[:-1]] if len(kind) else kind
     name = kind == CAPITALISED
-    slot = (kind == NUMBER) * 1 + np.stack([name & (before != STOP), name]) * 2 + ((kind == UNIT) & (before == NUMBER)) * 3
+    slot = np.zeros((2, len(kind)), np.uint8)
+    slot[:, kind == NUMBER] = 1
+    slot[0, name & (before != STOP)] = slot[1, name] = 2
+    slot[:, (kind == UNIT) & (before == NUMBER)] = 3
     real = kind != STOP
     return (tokens & ~np.uint64(7))[real], slot[:, real]
 
@@ -82,10 +91,11 @@ def runs_of(words: np.ndarray) -> np.ndarray:
     """A hash of every run of ``WINDOW`` words, for each row of ``words``."""
     if words.shape[1] < WINDOW:
         return np.zeros((len(words), 0), np.uint64)
-    width, factor = 1, np.uint64(0x9E3779B97F4A7C15)
+    width = 1
     while width < WINDOW:  # two neighbouring runs make one of twice the width
+        factor = np.uint64(pow(0x9E3779B97F4A7C15, width, 1 << 64))
         words = words[:, :-width] * factor + words[:, width:]
-        width, factor = 2 * width, factor * factor
+        width *= 2
     return mix(words)
 
 
@@ -131,6 +141,10 @@ def _runs(texts: DataFrame, bitmap: bytes | None = None) -> DataFrame:
                     pattern, literals = slot_patterns(value, slots[reading], at)
                     enough = literals >= MIN_LITERALS
                     add(key, reading, at[enough], run[reading, at[enough]], pattern[enough])
+                if len(value) >= PASSAGE:
+                    passage = phrases(value, PASSAGE)
+                    at = np.flatnonzero(known(passage))
+                    add(key, EXACT, at, passage[at], np.full(len(at), -PASSAGE))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], columns)
 
     narrow = texts.where("id IS NOT NULL").select(F.col("id").cast("long"), F.col("text").cast("string"))
@@ -149,16 +163,19 @@ def _bitmap(runs: DataFrame) -> bytes:
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """One row per document and benchmark item it contains: doc_id, item_id, runs found, share of the item's runs."""
+    """One row per document and benchmark item it contains a part of: doc_id, item_id, runs found, share of the item's runs.
+
+    The part is ``min_share`` of the item's runs, or ``PASSAGE`` words in a row that are the same.
+    """
     items = stored(_runs(benchmark.select(F.col("item_id").alias("id"), "text")), "decontaminate")
     sizes = items.groupBy("id", "reading").agg(F.count(F.lit(1)).alias("runs"))
     items = items.join(sizes, ["id", "reading"]).select(F.col("id").alias("item_id"), "reading", F.col("at").alias("item_at"), "run", "pattern", "runs")
     candidates = _runs(docs.select(F.col("doc_id").alias("id"), "text"), _bitmap(items)).select(F.col("id").alias("doc_id"), "run", "pattern")
     places = candidates.join(items, ["run", "pattern"]).select("doc_id", "item_id", "reading", "item_at", "runs").distinct()
     found = places.groupBy("doc_id", "item_id", "reading").agg(F.count(F.lit(1)).alias("runs_found"), F.max("runs").alias("runs"))
-    found = found.withColumn("share", F.col("runs_found") / F.col("runs")).where(F.col("share") >= min_share)
-    best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "runs_found")).alias("best"))
-    return best.select("doc_id", "item_id", "best.runs_found", "best.share")
+    share = F.struct((F.col("runs_found") / F.col("runs")).alias("share"), "runs_found")
+    best = found.groupBy("doc_id", "item_id").agg(F.max(share).alias("best"), F.max(F.col("reading") == EXACT).alias("exact"))
+    return best.where(F.col("exact") | (F.col("best.share") >= min_share)).select("doc_id", "item_id", "best.runs_found", "best.share")
 
 
 def leaked_questions(spark: SparkSession, root: str) -> DataFrame:

@@ -212,6 +212,14 @@ def test_questions_whose_sentences_begin_with_another_name(spark):
     assert share[1] == 1.0 and 2 in share and share[3] < 1
 
 
+def test_copied_passages_of_long_questions(spark):
+    words = [f"{a}{b}" for a in "abcdefghij" for b in "klmnopqrst"]
+    asked = [(1, " ".join(["before", *words[20:42], "after"])), (2, " ".join(["before", *words[20:32], "after"]))]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    found = decontaminate.benchmark_leaks(spark.createDataFrame(asked, "doc_id long, text string"), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1)}
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path, texts):
     import corpus_pipeline
 
