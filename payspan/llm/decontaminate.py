@@ -9,15 +9,16 @@ document must repeat one too, and nowhere else.
 A capitalised word that begins a sentence may be a name or any other word, so
 texts are read both ways, and the reading that finds the larger share counts.
 A third reading has no slots: thirteen consecutive words of a question, word for
-word, are a leak however long the question is.
+word, are a leak however long the question is.  A shorter question is one if all of
+its words are there, so one of few words, or mostly of numbers and names, is found too.
 
 Before the join, corpus runs are tested against a bitmap of the benchmark's
 hashes.  Its size is fixed; a larger benchmark only lets more runs through to
 the join, which is exact.
 
-Defined cases: questions of fewer than eight words are too short to be
-recognised and match nothing; rows without a doc_id are not reported, and kept
-by the filter; null and empty texts match nothing.
+Defined cases: a question of one word is in every text with that word; rows
+without a doc_id are not reported, and kept by the filter; null and empty texts,
+and texts without words, match nothing.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ WINDOW = 8
 MIN_LITERALS = 4
 #: A document holds a question if it has this share of the question's runs, or a passage of it.
 MIN_SHARE = 0.3
-#: So many words in a row that are the same, slot values included, are a leak whatever their share.
+#: So many words in a row that are the same, slot values included, are a leak whatever their share; of a shorter question, all.
 PASSAGE = 13
 #: The reading without slots; the others are the rows of :func:`template`.
 EXACT = 2
@@ -112,8 +113,11 @@ def slot_patterns(value: np.ndarray, slot: np.ndarray, at: np.ndarray) -> tuple[
     return repeats @ (WINDOW + 1) ** step[::-1], (slot[places] == 0).sum(axis=1)
 
 
-def _runs(texts: DataFrame, bitmap: bytes | None = None) -> DataFrame:
-    """``id``, ``reading``, ``at``, ``run`` and ``pattern`` of the runs of ``texts`` (id, text) that are in ``bitmap``."""
+def _runs(texts: DataFrame, bitmap: bytes | None = None, lengths: list[int] | None = None) -> DataFrame:
+    """``id``, ``reading``, ``at``, ``run`` and ``pattern`` of the runs of ``texts`` (id, text) that are in ``bitmap``.
+
+    Passages have the ``lengths`` given, or else one that fits the text; their pattern is the negative length.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
     columns = ["id", "reading", "at", "run", "pattern"]
 
@@ -141,10 +145,11 @@ def _runs(texts: DataFrame, bitmap: bytes | None = None) -> DataFrame:
                     pattern, literals = slot_patterns(value, slots[reading], at)
                     enough = literals >= MIN_LITERALS
                     add(key, reading, at[enough], run[reading, at[enough]], pattern[enough])
-                if len(value) >= PASSAGE:
-                    passage = phrases(value, PASSAGE)
-                    at = np.flatnonzero(known(passage))
-                    add(key, EXACT, at, passage[at], np.full(len(at), -PASSAGE))
+                for length in [min(PASSAGE, len(value))] if lengths is None else lengths:
+                    if 0 < length <= len(value):
+                        passage = phrases(value, length)
+                        at = np.flatnonzero(known(passage))
+                        add(key, EXACT, at, passage[at], np.full(len(at), -length))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], columns)
 
     narrow = texts.where("id IS NOT NULL").select(F.col("id").cast("long"), F.col("text").cast("string"))
@@ -165,12 +170,13 @@ def _bitmap(runs: DataFrame) -> bytes:
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """One row per document and benchmark item it contains a part of: doc_id, item_id, runs found, share of the item's runs.
 
-    The part is ``min_share`` of the item's runs, or ``PASSAGE`` words in a row that are the same.
+    The part is ``min_share`` of the item's runs, or ``PASSAGE`` words in a row that are the same, or all words of a shorter item.
     """
     items = stored(_runs(benchmark.select(F.col("item_id").alias("id"), "text")), "decontaminate")
     sizes = items.groupBy("id", "reading").agg(F.count(F.lit(1)).alias("runs"))
     items = items.join(sizes, ["id", "reading"]).select(F.col("id").alias("item_id"), "reading", F.col("at").alias("item_at"), "run", "pattern", "runs")
-    candidates = _runs(docs.select(F.col("doc_id").alias("id"), "text"), _bitmap(items)).select(F.col("id").alias("doc_id"), "run", "pattern")
+    lengths = [-r["pattern"] for r in items.where(F.col("reading") == EXACT).select("pattern").distinct().collect()]
+    candidates = _runs(docs.select(F.col("doc_id").alias("id"), "text"), _bitmap(items), lengths).select(F.col("id").alias("doc_id"), "run", "pattern")
     places = candidates.join(items, ["run", "pattern"]).select("doc_id", "item_id", "reading", "item_at", "runs").distinct()
     found = places.groupBy("doc_id", "item_id", "reading").agg(F.count(F.lit(1)).alias("runs_found"), F.max("runs").alias("runs"))
     share = F.struct((F.col("runs_found") / F.col("runs")).alias("share"), "runs_found")

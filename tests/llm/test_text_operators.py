@@ -220,6 +220,16 @@ def test_copied_passages_of_long_questions(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1)}
 
 
+def test_questions_of_few_words_or_mostly_numbers(spark):
+    # Invented questions.
+    items = [(1, "What is the capital of France?"), (2, "Add 3, 5, 7, 9, 11 and 13."), (3, "?"), (4, "What is the capital of Peru?")]
+    asked = [(1, f"He asked: {items[0][1]} Nobody knew."), (2, f"Homework. {items[1][1]}"), (3, "Add 3, 5, 7, 9, 11 and 14?")]
+    found = decontaminate.benchmark_leaks(
+        spark.createDataFrame(asked, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {tuple(r) for r in found.collect()} == {(1, 1, 1, 1.0), (2, 2, 1, 1.0)}
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path, texts):
     import corpus_pipeline
 
