@@ -4,6 +4,8 @@ The rows of each source are put in a seeded random order.  A row's rank divided
 the size of its source says how far through the source it lies; sorting all
 rows by that fraction interleaves the sources in proportion, and cutting
 the order into equal runs gives shards whose sizes differ by one row at most.
+Each source begins at a seeded random part of its first step, so that the rows
+of many small sources don't meet at the same fraction.
 
 Neither ranking sends a source, or the whole table, through one task: rows are
 ranked inside narrow ranges of their sort value, and the rows in the ranges
@@ -59,7 +61,8 @@ def assign_shards(rows: DataFrame, key: str = "doc_id", source: str = "source",
     df = stored(df, "sharding")
     ranges = F.lit(-(-df.count() // ROWS_PER_RANGE))
     ranked = rank_by_range(df, ["stratum"], "at", ranges, ["order", "tie"])
-    ranked = ranked.withColumn("through", (F.col("rank") + 0.5) / F.col("total")).drop("rank", "total")
+    begins = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "stratum"), 11) * F.lit(2.0**-53)
+    ranked = ranked.withColumn("through", (F.col("rank") + begins) / F.col("total")).drop("rank", "total")
     ordered = rank_by_range(ranked, [], "through", ranges, ["stratum", "order", "tie"])
     # Integer arithmetic: the first rank r with r * shards >= shard * n.
     shard = F.expr(f"(rank * {shards}) div total")

@@ -174,6 +174,13 @@ def test_shards_hold_the_mixture(spark, docs, no_docs):
     assert sharding.assign_shards(docs).count() == docs.count() and sharding.assign_shards(no_docs).count() == 0
 
 
+def test_sources_of_one_row_spread_over_all_shards(spark):
+    rows = spark.range(1000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 700, "big").otherwise(F.concat(F.lit("host"), "id")).alias("source"))
+    placed = sharding.assign_shards(rows, shards=5).select("page.source", "shard").toPandas()
+    single = placed[placed.source != "big"].groupby("shard").size()
+    assert len(single) == 5 and single.min() > 30 and single.max() < 90
+
+
 def test_near_duplicates(docs, no_docs, texts):
     got = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(docs).collect()}
     expected = {k: k for k in texts}
