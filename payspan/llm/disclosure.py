@@ -8,8 +8,10 @@ PMI / IC is 1 for a word that only occurs with the value and 0 for an unrelated
 one.  Words above a threshold are generalised, those that identify the value
 outright are removed.
 
-Occurrences are only counted in different surroundings, so copies of a text are
-no evidence, and a word has to accompany a value several times.
+Every value is judged from its first occurrence on.  What few surroundings show may
+be chance, so a word counts as more frequent than it is: twice as frequent if it
+accompanies the value in one surrounding, a tenth more if in ten.  Copies of a
+text have the same surroundings, so they are no further evidence.
 
 Defined cases: a null text is empty and has no spans; equal rows are treated
 row by row; an empty table gives an empty result.  Spans are in code points,
@@ -36,14 +38,13 @@ OCTETS = r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})(?:\.|$)){4}$"
 #: In the order in which spans that start together are listed.
 KINDS = ("email", "ip", "card", "phone")
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = NOT_WORD.replace("[", "[^", 1)
 
 
 @dataclass(frozen=True)
 class DisclosureRules:
     #: Characters looked at on either side of a value.
     reach: int = 60
-    #: Different surroundings in which a word must accompany a value.
-    min_contexts: int = 3
     generalise_from: float = 0.8
     remove_from: float = 0.95
 
@@ -91,7 +92,7 @@ def personal_spans(text: Column) -> Column:
 
 def _words_at(text: Column, start: Column) -> Column:
     """Lower-case words of a short text as (word, start, end); the text begins at ``start`` in its document."""
-    found, gaps = F.regexp_extract_all(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), F.lit(0)), F.split(text, NOT_WORD.replace("[", "[^", 1))
+    found, gaps = F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.split(text, WORD)
     none = F.array().cast("array<struct<word:string,start:int,end:int>>")
 
     def step(state: Column, pair: Column) -> Column:
@@ -105,7 +106,7 @@ def _words_at(text: Column, start: Column) -> Column:
 
 
 def _surroundings(spanned: DataFrame) -> DataFrame:
-    """One row per personal value and word near it: row, value, context, word, start, end."""
+    """One row per personal value and word near it, or null if there is none: row, value, context, word, start, end."""
     context = F.col("context")
     exploded = spanned.select("row", F.explode("contexts").alias("context"))
     words = F.concat(
@@ -113,25 +114,21 @@ def _surroundings(spanned: DataFrame) -> DataFrame:
         _words_at(context["right"], context["end"]),
     )
     around = F.xxhash64(context["left"], context["right"])
-    near = exploded.select("row", F.lower(context["value"]).alias("value"), around.alias("context"), F.explode(words).alias("w"))
+    near = exploded.select("row", F.lower(context["value"]).alias("value"), around.alias("context"), F.explode_outer(words).alias("w"))
     return near.select("row", "value", "context", "w.*")
 
 
 def disclosing_words(near: DataFrame, docs: DataFrame, text: str, rules: DisclosureRules) -> DataFrame:
     """``value``, ``word`` and ``disclosure`` (PMI / IC) of the words that reveal a value."""
-    together = near.groupBy("value", "word").agg(F.count_distinct("context").alias("together")).where(F.col("together") >= rules.min_contexts)
-    together = stored(together, "disclosure")
-    values = near.join(together.select("value").distinct(), "value", "left_semi").groupBy("value").agg(F.count_distinct("context").alias("value_n"))
-    # How many documents have each of these words, over the whole corpus.
+    contexts = F.count_distinct("context")
+    together = near.groupBy("value", "word").agg(contexts.alias("together"), contexts.alias("contexts"))
+    values = near.groupBy("value").agg(contexts.alias("value_n"))
     words = F.array_distinct(F.split(F.lower(F.col(f"`{text}`")), NOT_WORD))
-    spread = (
-        docs.select(F.explode(words).alias("word"))
-        .join(together.select("word").distinct(), "word", "left_semi")
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("word_n"))
-    )
+    spread = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("word_n"))
     n = F.lit(float(docs.count()))
-    pmi = F.log(F.col("together") * n / (F.col("value_n") * F.greatest("word_n", "together")))
+    # Letters that touch a value are part of a longer word in the text, and may be in fewer documents as such.
+    elsewhere = F.greatest("word_n", "together") * (1 + 1 / F.col("contexts"))
+    pmi = F.log(F.col("together") * n / (F.col("value_n") * elsewhere))
     ratio = F.try_divide(pmi, F.log(n / F.col("value_n")))
     scored = together.join(values, "value").join(spread, "word").select("value", "word", ratio.alias("disclosure"))
     return scored.where(F.col("disclosure") >= rules.generalise_from)
@@ -144,8 +141,11 @@ def find_disclosures(docs: DataFrame, text: str = "text", rules: DisclosureRules
     reach = rules.reach
 
     def context(span: Column) -> Column:
-        begin = F.greatest(span["start"] - reach, F.lit(0))
-        left, right = F.substr(F.col("body"), begin + 1, span["start"] - begin), F.substr(F.col("body"), span["end"] + 1, F.lit(reach))
+        # One character more shows whether the outermost word is cut off; a part of a word would count as a rare word.
+        begin = F.greatest(span["start"] - reach - 1, F.lit(0))
+        left, right = F.substr(F.col("body"), begin + 1, span["start"] - begin), F.substr(F.col("body"), span["end"] + 1, F.lit(reach + 1))
+        left = F.when(F.length(left) > reach, F.regexp_replace(left, "^" + WORD, "")).otherwise(left)
+        right = F.when(F.length(right) > reach, F.regexp_replace(right, WORD + "$", "")).otherwise(right)
         return F.struct(span["value"], span["start"], span["end"], left.alias("left"), right.alias("right"))
 
     spanned = docs.select(row.alias("page"), body.alias("body")).withColumn("spans", personal_spans(F.col("body")))

@@ -93,6 +93,16 @@ def test_words_that_give_a_value_away_are_hidden(spark):
     assert clean[10] == rest[0][1]
 
 
+def test_names_beside_rare_values_are_hidden(spark):
+    # Invented address and name.
+    rare = [(0, "yesterday Quibbern wrote from al@example.org about the thing")]
+    rest = [(1 + i, f"yesterday somebody wrote from number {i} about the thing") for i in range(999)]
+    clean = disclosure.sanitise(spark.createDataFrame(rare + rest, "doc_id long, text string"))
+    clean = {r["doc_id"]: r["clean_text"] for r in clean.where("page.doc_id < 2").select("page.doc_id", "clean_text").collect()}
+    assert "Quibbern" not in clean[0] and "yesterday" in clean[0] and "wrote" in clean[0]
+    assert clean[1] == rest[0][1]
+
+
 def test_language_model_scores(docs, no_docs, texts):
     whole = {r["doc_id"]: (r["n_words"], r["score"]) for r in lm_scores.language_model_scores(docs).collect()}
     split = {r["doc_id"]: (r["n_words"], r["score"]) for r in lm_scores.language_model_scores(docs, block_chars=5_000).collect()}
