@@ -120,9 +120,10 @@ def _surroundings(spanned: DataFrame) -> DataFrame:
 
 def disclosing_words(near: DataFrame, docs: DataFrame, text: str, rules: DisclosureRules) -> DataFrame:
     """``value``, ``word`` and ``disclosure`` (PMI / IC) of the words that reveal a value."""
-    contexts = F.count_distinct("context")
-    together = near.groupBy("value", "word").agg(contexts.alias("together"), contexts.alias("contexts"))
-    values = near.groupBy("value").agg(contexts.alias("value_n"))
+    # All three counts are of documents, copies included.
+    documents_with = F.count_distinct("row")
+    together = near.groupBy("value", "word").agg(documents_with.alias("together"), F.count_distinct("context").alias("contexts"))
+    values = near.groupBy("value").agg(documents_with.alias("value_n"))
     words = F.array_distinct(F.split(F.lower(F.col(f"`{text}`")), NOT_WORD))
     spread = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("word_n"))
     n = F.lit(float(docs.count()))

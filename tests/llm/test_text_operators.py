@@ -103,6 +103,16 @@ def test_names_beside_rare_values_are_hidden(spark):
     assert clean[1] == rest[0][1]
 
 
+def test_names_in_copies_are_hidden(spark):
+    # Invented address and name.
+    copies = [(i, "somebody called Zorblatt writes from jo@example.org about the thing") for i in range(30)]
+    others = [(30 + i, f"number {i} says Zorblatt writes from jo@example.org at noon") for i in range(3)]
+    rest = [(100 + i, f"somebody called who writes from number {i} about the thing at noon") for i in range(967)]
+    clean = disclosure.sanitise(spark.createDataFrame(copies + others + rest, "doc_id long, text string"))
+    clean = {r["doc_id"]: r["clean_text"] for r in clean.where("page.doc_id < 100").select("page.doc_id", "clean_text").collect()}
+    assert "Zorblatt" not in clean[0] + clean[30] and "somebody called" in clean[0]
+
+
 def test_language_model_scores(docs, no_docs, texts):
     whole = {r["doc_id"]: (r["n_words"], r["score"]) for r in lm_scores.language_model_scores(docs).collect()}
     split = {r["doc_id"]: (r["n_words"], r["score"]) for r in lm_scores.language_model_scores(docs, block_chars=5_000).collect()}
