@@ -48,7 +48,7 @@ def wage_journal_lines(tables: PayrollTables, batches: DataFrame, config: Report
     if in_range is not None:
         wanted = wanted & in_range
     journal = tables.payroll_journal.where(wanted).select(
-        "PayrollJournalID", "EmployeeID", "PayBatchID", "GLAccountID", "PayrollTypeID", "TransactionAmount"
+        "PayrollJournalID", "EmployeeID", "PayBatchID", "GLAccountID", "PayrollTypeID", "TransactionAmount", "PostedAt"
     )
     info = tables.employee_info.select(
         F.col("EmployeeId").alias("EmployeeID"), "EmployeeNumber", "EmployeeName", "DepartmentId"

@@ -130,7 +130,7 @@ def paid_lines(tables: PayrollTables, year_condition: Column | None = None,
 
     Columns: EarningDetailID, PayrollID, EmployeeID, PayBatchID, SeparateCheckID,
     GLAccountID, EarningCode, TransactionAmount, OrgStructureID, WorkDate,
-    HoursWorked.
+    HoursWorked, EnteredAt.
     """
     cond = not_voided() & F.col("WorkDate").isNotNull()
     if year_condition is not None:
@@ -138,7 +138,7 @@ def paid_lines(tables: PayrollTables, year_condition: Column | None = None,
     return worked_lines(
         tables,
         hours_condition=cond,
-        hours_columns=("OrgStructureID", "WorkDate", "HoursWorked"),
+        hours_columns=("OrgStructureID", "WorkDate", "HoursWorked", "EnteredAt"),
         earnings_condition=earnings_condition,
         earning_columns=("SeparateCheckID", "GLAccountID", "EarningCode", "TransactionAmount"),
         batches=batches,

@@ -280,6 +280,15 @@ def crossing_batches_for_years(pay_batch: DataFrame, years, config: ReportConfig
     )
 
 
+def overlapping_batches_for_years(pay_batch: DataFrame, years) -> DataFrame:
+    """Distinct batches, regular or not, for each year in ``years`` that their period overlaps, tagged ReportYear."""
+    y = F.col("ReportYear")
+    years_of = F.array(*[F.lit(int(year)) for year in years]).cast("array<int>")
+    return distinct_batches(pay_batch).withColumn("ReportYear", F.explode(years_of)).where(
+        (F.col("StartDate") < _y1(y)) & (F.col("EndDate") >= _y0(y))
+    )
+
+
 def hanging_days_for_years(pay_batch: DataFrame, calendar: DataFrame, years,
                            config: ReportConfig = ReportConfig()) -> DataFrame:
     """:func:`batches_with_hanging_dates` for every year in ``years`` at once, tagged ReportYear."""

@@ -11,7 +11,7 @@ year, ``{departments}`` for the requested department labels as a SQL list and
 ``{departments_rows}`` as ``VALUES`` rows, ``{pay_period:COL}`` for the legacy
 printed form of a timestamp column, ``{{name}}`` to inline another file as a
 sub-query and ``{per_year:name}`` for the union of ``name`` over the report
-years, tagged ReportYear.
+years (or the years listed after a second colon), tagged ReportYear.
 """
 
 from __future__ import annotations
@@ -69,8 +69,8 @@ def _expand_years(text: str, years, departments) -> str:
     def expand(match: re.Match) -> str:
         parts = [
             f"SELECT {y} AS ReportYear, * FROM ({reference_sql(match.group(1), y, departments, years)})"
-            for y in years
+            for y in (map(int, match.group(2).split(",")) if match.group(2) else years)
         ]
         return "(" + " UNION ALL ".join(parts) + ")"
 
-    return re.sub(r"\{per_year:(\w+)\}", expand, text)
+    return re.sub(r"\{per_year:(\w+)(?::([\d,]+))?\}", expand, text)

@@ -45,15 +45,15 @@ def _part_ranges(tables: PayrollTables, years: list[int], config: ReportConfig)
     return periods.year_part_ranges(tables.pay_batch, years, config).collect() if years else []
 
 
-def daily_branch(tables: PayrollTables, years, config: ReportConfig = ReportConfig(), ranges=None) -> DataFrame:
-    """Daily wage rows of the years' hanging days, for the chosen departments.
+def daily_branch_lines(tables: PayrollTables, years, config: ReportConfig = ReportConfig(), ranges=None,
+                       entries: Column | None = None) -> DataFrame:
+    """The earning lines behind the daily branch, one row per EarningDetailID, tagged ReportYear.
 
     Only lines paid in a crossing batch, on a calendar day of its period
     inside the year, reach the report.  Their days lie at the ends of a year,
     so the scans are cut to the days and batch ids found there (``ranges``,
-    rows of :func:`payspan.operators.periods.year_part_ranges`).
-
-    Columns: ReportYear, Department, PayBatchID, plus the report columns.
+    rows of :func:`payspan.operators.periods.year_part_ranges`).  ``entries``
+    is a further condition on the time entries.
     """
     years = _years(years)
     ranges = _part_ranges(tables, years, config) if ranges is None else ranges
@@ -66,18 +66,27 @@ def daily_branch(tables: PayrollTables, years, config: ReportConfig = ReportConf
         "PayBatchID", "StartDate", "EndDate", "ReportYear"
     )
     lines = daily.labelled_lines_where(
-        tables, on_days, department_filter=config.departments, batches=crossing,
+        tables, on_days if entries is None else on_days & entries,
+        department_filter=config.departments, batches=crossing,
         earnings_condition=within("PayBatchID", [(r["FirstBatch"], r["LastBatch"]) for r in ends]),
     )
     days = tables.utility_calendar.select(F.col("UTDate").alias("WorkDate"))
-    lines = (
+    return (
         lines.withColumn("WorkDate", D.day_of("WorkDate"))
         .withColumn("ReportYear", F.year("WorkDate"))
         .join(crossing, ["PayBatchID", "ReportYear"], "inner")
         .where(F.col("WorkDate").between(F.col("StartDate"), F.col("EndDate")))
         .join(days, "WorkDate", "left_semi")
     )
-    grouped = lines.groupBy("ReportYear", *daily.GROUP_COLUMNS).agg(
+
+
+def daily_branch(tables: PayrollTables, years, config: ReportConfig = ReportConfig(), ranges=None) -> DataFrame:
+    """Daily wage rows of the years' hanging days, for the chosen departments.
+
+    ``ranges`` is as in :func:`daily_branch_lines`.  Columns: ReportYear,
+    Department, PayBatchID, plus the report columns.
+    """
+    grouped = daily_branch_lines(tables, years, config, ranges).groupBy("ReportYear", *daily.GROUP_COLUMNS).agg(
         F.sum("TransactionAmount").cast(MONEY).alias("Wages")
     )
     return grouped.select(
@@ -87,19 +96,23 @@ def daily_branch(tables: PayrollTables, years, config: ReportConfig = ReportConf
     )
 
 
-def batch_branch(tables: PayrollTables, years, config: ReportConfig = ReportConfig(), ranges=None) -> DataFrame:
-    """Allocated journal lines of the years' whole batches, for the chosen departments.
+def batch_branch_lines(tables: PayrollTables, years, config: ReportConfig = ReportConfig(), ranges=None) -> DataFrame:
+    """The parts of journal lines behind the batch branch, with their PayrollJournalID, tagged ReportYear.
 
-    ``ranges`` is as in :func:`daily_branch`.
+    ``ranges`` is as in :func:`daily_branch_lines`.
     """
     years = _years(years)
     ranges = _part_ranges(tables, years, config) if ranges is None else ranges
     in_range = within("PayBatchID", [(r["FirstBatch"], r["LastBatch"]) for r in ranges if r["Part"] == "whole"])
     whole = periods.whole_batches_for_years(tables.pay_batch, years, config)
-    lines = journal.allocated_wage_lines(tables, whole, config, in_range).where(
+    return journal.allocated_wage_lines(tables, whole, config, in_range).where(
         matches_any_label("Department", config.departments)
     )
-    return lines.select(
+
+
+def batch_branch(tables: PayrollTables, years, config: ReportConfig = ReportConfig(), ranges=None) -> DataFrame:
+    """Allocated journal lines of the years' whole batches, for the chosen departments."""
+    return batch_branch_lines(tables, years, config, ranges).select(
         F.col("ReportYear").cast("int").alias("ReportYear"), "Department", "PayBatchID",
         "Account", "EmployeeNumber", "EmployeeName", F.col("TransactionAmount").cast(MONEY).alias("Wages"),
         D.pay_period_text("StartDate", "EndDate").alias("PayPeriod"),

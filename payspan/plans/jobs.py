@@ -17,7 +17,7 @@ from payspan.config import (
     LEGACY_CONFIG,
     ReportConfig,
 )
-from payspan.operators import analytics, daily, journal, periods, quality, report
+from payspan.operators import analytics, closing, daily, journal, periods, quality, report, resubmission
 from payspan.sources.checks import require_consistent_batches
 from payspan.sources.tables import PayrollTables, table_path
 
@@ -232,6 +232,25 @@ def approx_daily_hours_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_daily_hours_quantiles(_tables(spark, root))
 
 
+def month_end_wage_accrual(spark: SparkSession, root: str) -> DataFrame:
+    return closing.month_end_wage_accrual(_tables(spark, root))
+
+
+# --- runs already sent ------------------------------------------------------------------
+
+
+def report_year_diff(spark: SparkSession, root: str) -> DataFrame:
+    return resubmission.report_year_diff(_tables(spark, root))
+
+
+def report_rerun_check(spark: SparkSession, root: str, departments=None) -> DataFrame:
+    return resubmission.report_rerun_check(_tables(spark, root), _config(departments))
+
+
+def journal_report_bridge(spark: SparkSession, root: str, years=DEFAULT_REPORT_YEARS, departments=None) -> DataFrame:
+    return resubmission.journal_report_bridge(_tables(spark, root), years, _config(departments))
+
+
 # --- data checks ----------------------------------------------------------------------
 
 
@@ -367,15 +386,13 @@ def _table_stream(spark: SparkSession, root: str, table: str):
 
 
 def streaming_daily_wage_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the earning lines and time entries of ``root`` into a fresh daily totals table; return the table."""
+    """Stream the earning lines of ``root`` into a fresh daily totals table; return the table."""
     from payspan.sources.sinks import run_dir
     from payspan.streaming.jobs import daily_wage_totals_stream, read_daily_wage_totals
 
-    run = run_dir(spark, "daily_wage_totals")
-    daily_wage_totals_stream(spark, _table_stream(spark, root, "earning_detail"),
-                             _table_stream(spark, root, "payroll_hours"), _tables(spark, root),
-                             f"{run}/table", f"{run}/checkpoint")
-    return read_daily_wage_totals(spark, f"{run}/table")
+    run, tables = run_dir(spark, "daily_wage_totals"), _tables(spark, root)
+    daily_wage_totals_stream(spark, _table_stream(spark, root, "earning_detail"), tables, f"{run}/table", f"{run}/checkpoint")
+    return read_daily_wage_totals(spark, tables, f"{run}/table")
 
 
 def streaming_journal_batch_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The twelve payroll inputs: declared schemas and a lazy bundle.
+"""The twelve payroll inputs and the stored report runs: declared schemas and a lazy bundle.
 
 Every job reads its inputs through :class:`PayrollTables`, which opens a table
 only when a job first asks for it and always applies the declared schema.  A column
@@ -76,6 +76,15 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Runs of the yearly report that were sent, and the rows each of them held.
+RUN_SCHEMAS: dict[str, T.StructType] = {
+    "report_run": _schema(("RunID", T.LongType()), ("ReportYear", T.IntegerType()), ("RunAt", _TS)),
+    "report_run_row": _schema(
+        ("RunID", T.LongType()), ("Account", T.StringType()), ("EmployeeNumber", T.LongType()),
+        ("EmployeeName", T.StringType()), ("Wages", _MONEY), ("PayPeriod", T.StringType()),
+    ),
+}
+
 # Columns that must never be null, per table.
 FILLED: dict[str, tuple[str, ...]] = {
     "pay_batch": ("PayBatchID", "BatchNumber", "PayYear", "StartDate", "EndDate", "PayGroup"),
@@ -100,14 +109,31 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+#: Tables known to have all declared columns: path, time of the last change and length.
+_complete: set[tuple[str, int, int]] = set()
+
+
+def declared_schema(name: str) -> T.StructType:
+    return SCHEMAS[name] if name in SCHEMAS else RUN_SCHEMAS[name]
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one payroll table from ``root`` with its declared schema."""
-    path = table_path(root, name)
-    found = {c.lower() for c in spark.read.parquet(path).columns}
-    missing = [c for c in SCHEMAS[name].names if c.lower() not in found]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    """Read one table from ``root`` with its declared schema.
+
+    Finding a table's own columns costs a Spark job, so it is done once for as
+    long as the table doesn't change.
+    """
+    path, schema = table_path(root, name), declared_schema(name)
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = file.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(file)
+    version = (path, status.getModificationTime(), status.getLen())
+    if version not in _complete:
+        found = {c.lower() for c in spark.read.parquet(path).columns}
+        missing = [c for c in schema.names if c.lower() not in found]
+        if missing:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        _complete.add(version)
+    return spark.read.schema(schema).parquet(path)
 
 
 class PayrollTables:
@@ -137,12 +163,16 @@ class PayrollTables:
         return cls(load)
 
     def table(self, name: str) -> DataFrame:
-        if name not in SCHEMAS:
+        if name not in SCHEMAS and name not in RUN_SCHEMAS:
             raise KeyError(f"unknown payroll table {name!r}")
         if name not in self._frames:
             self._frames[name] = self._loader(name)
         return self._frames[name]
 
+    def reopened(self) -> "PayrollTables":
+        """The same tables, opened anew: with the files that have been added since."""
+        return PayrollTables(self._loader)
+
     @property
     def pay_batch(self) -> DataFrame:
         return self.table("pay_batch")
@@ -190,3 +220,11 @@ class PayrollTables:
     @property
     def payroll_journal(self) -> DataFrame:
         return self.table("payroll_journal")
+
+    @property
+    def report_run(self) -> DataFrame:
+        return self.table("report_run")
+
+    @property
+    def report_run_row(self) -> DataFrame:
+        return self.table("report_run_row")

@@ -5,12 +5,11 @@ removes repeated ids with state kept for the whole stream, so a line delivered
 twice counts once however late the copy arrives.  (The id state grows with the
 number of distinct ids; on a cluster, run with the RocksDB state store.)
 
-Journal totals are small, bounded by batches x payroll types, so each
-micro-batch rewrites the stored table's partitions with a dynamic partition
-overwrite.  Daily totals are stored as what each micro-batch adds, in a folder
-of its own, and summed when read.  Either way, replaying a micro-batch after a
-restart writes the same rows again.  Alerts are appended through the
-file sink, whose commit log makes every alert land exactly once.
+Totals are small tables (batches x payroll types, departments x days), so each
+micro-batch rewrites the partitions it touches with a dynamic partition
+overwrite.  Replaying a micro-batch after a restart gives the same totals
+again.  Alerts are appended through the file sink, whose commit log makes
+every alert land exactly once.
 
 All progress lives in the checkpoint folder: a restarted query resumes from
 the last committed micro-batch and neither loses nor double counts lines.
@@ -67,39 +66,115 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def daily_wage_totals_stream(spark: SparkSession, lines_source: StreamSource, entries_source: StreamSource,
-                             tables: PayrollTables, table_path: str, checkpoint: str, until_caught_up: bool = True):
-    """Keep daily non-voided wage totals per department current as earning lines and time entries arrive.
+TOTALS_SCHEMA = (
+    "Department string, WorkDay timestamp_ntz, Wages decimal(28,2), Lines bigint, "
+    "Batch bigint, WagesBefore decimal(28,2), LinesBefore bigint, Month string"
+)
+WAITING_SCHEMA = "EarningDetailID bigint, PayrollID bigint, TransactionAmount decimal(18,2)"
 
-    A line counts once its time entry is there, whichever comes first.  Org
-    units and departments are looked up as tables.  Returns the started query
-    (already finished when ``until_caught_up``).
+
+def _folder(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    fs, folder = _folder(spark, path)
+    return spark.read.schema(schema).parquet(path) if fs.exists(folder) else spark.createDataFrame([], schema)
+
+
+def _entered_wages(lines: DataFrame, entries: DataFrame, tables: PayrollTables) -> DataFrame:
+    """Daily totals per department of the ``lines`` whose time entry counts."""
+    valid = entries.where(not_voided() & F.col("WorkDate").isNotNull()).select(
+        F.col("PayrollHoursID").alias("PayrollID"), "OrgStructureID", D.day_of("WorkDate").alias("WorkDay")
+    )
+    # A repeated entry repeats the line.
+    found = lines.join(valid, "PayrollID", "inner").dropDuplicates(["EarningDetailID"])
+    return found.transform(with_departments, tables).groupBy("Department", "WorkDay").agg(
+        F.sum("TransactionAmount").cast(TOTAL).alias("Wages"), F.count(F.lit(1)).alias("Lines")
+    )
+
+
+def _updated_totals(stored: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
+    """The rows of ``stored`` in every month that ``new`` touches, with ``new`` added.
+
+    Each row keeps what it was before its last batch.  If that batch is run again, because the first try
+    didn't finish, the row starts from there; so no try counts twice.
     """
-    lines = read_stream(spark, "earning_detail", lines_source).where(F.col("PayrollID").isNotNull()).select(
-        "EarningDetailID", "PayrollID", "TransactionAmount"
+    again = F.col("Batch") == batch_id
+    before = stored.select(
+        "Department", "WorkDay", "Month", again.alias("Again"),
+        F.when(again, F.col("WagesBefore")).otherwise(F.col("Wages")).alias("WagesBefore"),
+        F.when(again, F.col("LinesBefore")).otherwise(F.col("Lines")).alias("LinesBefore"),
+        F.when(~again, F.col("Batch")).alias("Batch"),
+    )
+    new = new.withColumn("Month", F.date_format("WorkDay", "yyyy-MM"))
+    touched = new.select("Month").union(before.where("Again").select("Month")).distinct()
+    rows = before.join(touched, "Month", "left_semi").join(new, ["Department", "WorkDay", "Month"], "full")
+    # A sum skips nulls: days whose lines have no amount stay null.
+    wages = F.coalesce(F.col("WagesBefore") + F.col("Wages"), "WagesBefore", "Wages")
+    return rows.select(
+        "Department", "WorkDay", wages.cast(TOTAL).alias("Wages"),
+        (F.coalesce("LinesBefore", F.lit(0)) + F.coalesce("Lines", F.lit(0))).alias("Lines"),
+        F.when(F.col("Lines").isNotNull(), F.lit(batch_id)).otherwise(F.col("Batch")).cast("bigint").alias("Batch"),
+        "WagesBefore", F.coalesce("LinesBefore", F.lit(0)).cast("bigint").alias("LinesBefore"), "Month",
     )
-    entries = read_stream(spark, "payroll_hours", entries_source).where(
-        not_voided() & F.col("WorkDate").isNotNull()
-    ).select(F.col("PayrollHoursID").alias("PayrollID"), "OrgStructureID", D.day_of("WorkDate").alias("WorkDay"))
-    # A repeated line or entry repeats the pair, so one check of the line's id covers both.
-    paid = lines.join(entries, "PayrollID", "inner").dropDuplicates(["EarningDetailID"])
 
-    def add_totals(batch: DataFrame, batch_id: int) -> None:
-        batch.transform(with_departments, tables).groupBy("Department", "WorkDay").agg(
-            F.sum("TransactionAmount").cast(TOTAL).alias("Wages"), F.count(F.lit(1)).alias("Lines")
-        ).write.mode("overwrite").parquet(f"{table_path}/Batch={batch_id}")
 
-    writer = paid.writeStream.outputMode("append").foreachBatch(add_totals).option("checkpointLocation", checkpoint)
+def daily_wage_totals_stream(spark: SparkSession, source: StreamSource, tables: PayrollTables,
+                             table_path: str, checkpoint: str, until_caught_up: bool = True):
+    """Keep daily non-voided wage totals per department current as earning lines arrive.
+
+    Time entries, org units and departments are looked up as tables, opened anew for every micro-batch.
+    A line that comes before its time entry waits in a table of its own and is looked up again with
+    every later micro-batch, and whenever the totals are read.  Returns the started query (already finished
+    when ``until_caught_up``).
+    """
+    lines = read_stream(spark, "earning_detail", source).where(F.col("PayrollID").isNotNull()).select(
+        "EarningDetailID", "PayrollID", "TransactionAmount"
+    ).dropDuplicates(["EarningDetailID"])
+
+    made: list[str] = []
+
+    def add_totals(batch: DataFrame, batch_id: int) -> None:
+        session, current = batch.sparkSession, tables.reopened()
+        waiting, totals = f"{table_path}/waiting", f"{table_path}/totals"
+        lines = batch.unionByName(_read_or_empty(session, f"{waiting}/{batch_id - 1}", WAITING_SCHEMA))
+        known = current.payroll_hours.select(F.col("PayrollHoursID").alias("PayrollID"))
+        lines.join(known, "PayrollID", "left_anti").select("EarningDetailID", "PayrollID", "TransactionAmount").write.mode(
+            "overwrite"
+        ).parquet(f"{waiting}/{batch_id}")
+        # An entry that arrives between the two look-ups must not count and wait as well.
+        still = session.read.schema(WAITING_SCHEMA).parquet(f"{waiting}/{batch_id}").select("EarningDetailID")
+        new = _entered_wages(lines.join(still, "EarningDetailID", "left_anti"), current.payroll_hours, current)
+        stored = _read_or_empty(session, totals, TOTALS_SCHEMA)
+        _overwrite_partitions(totals, "Month")(_updated_totals(stored, new, batch_id), batch_id)
+        made.append(f"{waiting}/{batch_id}")
+        if len(made) > 2:  # a micro-batch reads the one before, also when it is run again
+            fs, oldest = _folder(session, made.pop(0))
+            fs.delete(oldest, True)
+
+    writer = lines.writeStream.outputMode("append").foreachBatch(add_totals).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start() if until_caught_up else writer.start()
     if until_caught_up:
         _run(query)
     return query
 
 
-def read_daily_wage_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).groupBy(
-        "Department", F.col("WorkDay").cast("timestamp_ntz").alias("WorkDay")
-    ).agg(F.sum("Wages").cast(TOTAL).alias("Wages"), F.sum("Lines").alias("Lines"))
+def read_daily_wage_totals(spark: SparkSession, tables: PayrollTables, table_path: str) -> DataFrame:
+    """The current totals, with the lines whose time entry has come since the last micro-batch.
+
+    If the stream stopped within a micro-batch, that batch is only complete once it runs again.
+    """
+    totals = _read_or_empty(spark, f"{table_path}/totals", TOTALS_SCHEMA).where("Lines > 0")
+    fs, folder = _folder(spark, f"{table_path}/waiting")
+    last = max((int(f.getPath().getName()) for f in fs.listStatus(folder)), default=-1) if fs.exists(folder) else -1
+    waiting = _read_or_empty(spark, f"{table_path}/waiting/{last}", WAITING_SCHEMA)
+    current = tables.reopened()
+    late = _entered_wages(waiting, current.payroll_hours, current)
+    return totals.select("Department", "WorkDay", "Wages", "Lines").unionByName(late).groupBy("Department", "WorkDay").agg(
+        F.sum("Wages").cast(TOTAL).alias("Wages"), F.sum("Lines").alias("Lines")
+    )
 
 
 def journal_batch_totals_stream(spark: SparkSession, source: StreamSource, table_path: str, checkpoint: str,

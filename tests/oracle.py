@@ -8,12 +8,12 @@ from decimal import Decimal
 
 import duckdb
 
-from payspan.sources.tables import TABLE_NAMES
+from payspan.sources.tables import RUN_SCHEMAS, TABLE_NAMES
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, *RUN_SCHEMAS):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 

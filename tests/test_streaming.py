@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,29 +37,43 @@ def publish(staged, folder, prefix):
 
 
 def test_daily_totals_resume_after_stop(spark, root, scratch):
-    tables = PayrollTables.parquet(spark, root)
-    watched = os.path.join(scratch, "incoming")
+    watched, stored = os.path.join(scratch, "incoming"), f"{scratch}/tables"
     os.makedirs(watched)
-    lines = read_table(spark, root, "earning_detail")
+    lines, entries = read_table(spark, root, "earning_detail"), read_table(spark, root, "payroll_hours")
+    for name in ("org_structure", "org_group"):
+        read_table(spark, root, name).write.parquet(f"{stored}/{name}.parquet")
+    tables = PayrollTables.parquet(spark, stored)
     # Deliver every line, plus a second copy of some lines in a later file.
     staged = split_into_files(lines, scratch, 3)
     repeats = lines.where(F.col("EarningDetailID") % 7 == 0)
     repeats.coalesce(1).write.parquet(f"{scratch}/staging-repeats")
-    source = S.StreamSource(watched, "*.parquet", files_per_batch=2)
-    # Half of the time entries come after the first lines, some of them twice.
-    entries, arrived = read_table(spark, root, "payroll_hours"), f"{scratch}/entries"
-    entries.where("PayrollHoursID % 2 = 0").coalesce(1).write.parquet(arrived)
-    entry_source = S.StreamSource(arrived)
+    source = S.StreamSource(watched, "*.parquet", files_per_batch=1)
     table, checkpoint = f"{scratch}/table", f"{scratch}/checkpoint"
+    arrive = lambda which: entries.where(which).coalesce(1).write.mode("append").parquet(f"{stored}/payroll_hours.parquet")
 
+    # Some time entries come after their lines, one part even after the last line; some come twice.
+    arrive("PayrollHoursID % 3 = 0")
     publish(staged[0], watched, "ed")
-    S.daily_wage_totals_stream(spark, source, entry_source, tables, table, checkpoint)
-    entries.where("PayrollHoursID % 2 = 1 OR PayrollHoursID % 5 = 0").coalesce(1).write.mode("append").parquet(arrived)
+    S.daily_wage_totals_stream(spark, source, tables, table, checkpoint)
+    arrive("PayrollHoursID % 3 = 1 OR PayrollHoursID % 5 = 0")
     for part in staged[1:] + [f"{scratch}/staging-repeats"]:
         publish(part, watched, "ed")
-    S.daily_wage_totals_stream(spark, source, entry_source, tables, table, checkpoint)
-
-    assert_same(S.read_daily_wage_totals(spark, table), duck(root), reference_sql("streaming_daily_wage_totals"))
+    S.daily_wage_totals_stream(spark, source, tables, table, checkpoint)
+    arrive("PayrollHoursID % 3 = 2")
+
+    assert_same(S.read_daily_wage_totals(spark, tables, table), duck(root), reference_sql("streaming_daily_wage_totals"))
+
+
+def test_daily_totals_count_a_repeated_micro_batch_once(spark):
+    """Invented totals: the first try of batch 5 had changed one row, the second finds other lines."""
+    day, other = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2)
+    money = lambda x: None if x is None else Decimal(x)
+    stored = [("A", day, money("30"), 3, 5, money("10"), 1, "2024-03"), ("A", other, money("7"), 1, 5, None, 0, "2024-03"),
+              ("B", day, money("4"), 2, 4, money("1"), 1, "2024-03"), ("B", dt.datetime(2024, 4, 1), money("9"), 1, 4, None, 0, "2024-04")]
+    new = spark.createDataFrame([("A", day, money("25"), 3)], "Department string, WorkDay timestamp_ntz, Wages decimal(28,2), Lines bigint")
+    rows = S._updated_totals(spark.createDataFrame(stored, S.TOTALS_SCHEMA), new, 5).collect()
+    got = {(r["Department"], r["WorkDay"]): (r["Wages"], r["Lines"]) for r in rows}
+    assert got == {("A", day): (money("35"), 4), ("A", other): (None, 0), ("B", day): (money("4"), 2)}
 
 
 def test_late_alerts_land_once_across_restarts(spark, root, scratch):
