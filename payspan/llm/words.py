@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 
@@ -52,3 +53,53 @@ def texts_of(column) -> Iterable[str]:
     """The strings of an Arrow column one by one, null as the empty text."""
     for value in column:
         yield value.as_py() or ""
+
+
+#: Bytes of text that are hashed at once; a longer word is hashed whole.
+SLICE = 1 << 16
+_FACTOR = 0x9E3779B97F4A7C15
+_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_FACTOR))
+_BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
+_BLANK = np.isin(np.arange(256), [ord(c) for c in " \t\n\x0b\x0c\r"])
+
+
+def _powers(factor: int, n: int) -> np.ndarray:
+    powers = np.ones(1, np.uint64)
+    while len(powers) < n:
+        powers = np.concatenate([powers, powers * np.uint64(pow(factor, len(powers), 1 << 64))])
+    return powers
+
+
+def word_hashes(column: pa.Array) -> Iterator[np.ndarray]:
+    """For each text of an Arrow column the codes of its words, which ASCII blanks separate; A-Z count as a-z.
+
+    All words of a slice are hashed together, straight from Arrow's buffer: a word's hash is the sum of
+    its bytes' codes times powers of a factor, the difference of two running sums.
+    """
+    column = column.cast(pa.large_string()).fill_null("")
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    first, last = int(bounds[0]), int(bounds[-1])
+    text = np.frombuffer(data, np.uint8)[first:last] if last > first else np.zeros(0, np.uint8)
+    bounds = bounds - first
+    inside = np.concatenate([[False], ~_BLANK[text], [False]])
+    cut = np.zeros(len(text) + 1, bool)
+    cut[bounds] = True  # a new text begins a new word
+    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
+    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
+    codes, at = np.empty(len(starts), np.uint64), 0
+    forth = back = np.zeros(0, np.uint64)
+    while at < len(starts):
+        low = starts[at]
+        until = max(at + 1, int(np.searchsorted(ends, low + SLICE, side="right")))
+        part = text[low : ends[until - 1]]
+        if len(forth) <= len(part):
+            forth, back = _powers(_FACTOR, len(part) + 1), _powers(pow(_FACTOR, -1, 1 << 64), len(part) + 1)
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE[part] * forth[: len(part)], out=sums[1:])
+        a, b = starts[at:until] - low, ends[at:until] - low
+        codes[at:until] = mix((sums[b] - sums[a]) * back[a] + (b - a).astype(np.uint64))
+        at = until
+    of_text = np.searchsorted(starts, bounds)
+    for a, b in zip(of_text[:-1], of_text[1:], strict=True):
+        yield codes[a:b]
