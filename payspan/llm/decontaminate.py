@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payspan.llm.tables import documents, stored
-from payspan.llm.words import WordCodes, mix, phrases, texts_of
+from payspan.llm.words import WordCodes, mix, phrases, texts_of, worker_cache
 
 WINDOW = 8
 #: A run needs this many words that are not slots.
@@ -68,15 +68,12 @@ class TemplateCodes(WordCodes):
         return super().code(lower) & ~7 | kind
 
 
-_codes = TemplateCodes()  # per Python worker, shared by the tasks it runs one after another
-
-
 def template(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The words of a text as codes, and the kind of slot each fills (0: none).
 
     The slots have two rows: words that begin a sentence are no names in the first, and may be in the second.
     """
-    tokens = _codes.of(TOKEN.findall(text))
+    tokens = worker_cache(TemplateCodes).of(TOKEN.findall(text))
     kind = (tokens & np.uint64(7)).astype(np.int8)
     before = np.r_[np.int8(STOP), kind[:-1]] if len(kind) else kind
     name = kind == CAPITALISED

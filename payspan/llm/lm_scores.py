@@ -27,18 +27,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payspan.llm.tables import documents
-from payspan.llm.words import WordCodes, mix, texts_of
+from payspan.llm.words import WordCodes, mix, texts_of, worker_cache
 
 BACKOFF = 0.4
 #: Characters of text in a block.
 BLOCK_CHARS = 16_000_000
 
-_codes = WordCodes()  # per Python worker: words met in earlier blocks needn't be hashed again
-
 
 def ngram_codes(text: str) -> np.ndarray:
     """Codes of the words of a text, then those of its pairs of neighbours."""
-    words = _codes.of(text.lower().split())
+    words = worker_cache(WordCodes).of(text.lower().split())
     return np.concatenate([words, mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])])
 
 

@@ -25,7 +25,6 @@ import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -36,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from payspan.llm.tables import documents, stored
-from payspan.llm.words import texts_of
+from payspan.llm.words import texts_of, worker_cache
 
 SEQUENCE = 2048
 END_TOKEN = 0
@@ -84,12 +83,6 @@ class ChunkTokens(dict):
         return self.encode(first) + b"".join(map(self.__getitem__, rest))
 
 
-@lru_cache(maxsize=1)
-def _chunks(tokenizer_json: str) -> ChunkTokens:
-    """The chunks a Python worker has met; the tasks it runs one after another share them."""
-    return ChunkTokens(tokenizer_json)
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, with_ids: bool = True) -> DataFrame:
     """Cut each document into pieces of at most ``sequence`` tokens.
 
@@ -101,7 +94,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, with
     end = np.array([END_TOKEN], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, task, seen = _chunks(tokenizer_json.value), TaskContext.get().partitionId(), defaultdict(int)
+        chunks, task, seen = worker_cache(ChunkTokens, tokenizer_json.value), TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1)), strict=True):

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payspan.sources.sinks import run_dir
 
-#: Folders that :func:`stored` made in this process and that still exist.
-_working: list[str] = []
+#: Where :func:`stored` notes the folders it makes, if anywhere.
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -22,21 +25,29 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
     This cuts the lineage: what follows reads files that survive a lost
     executor, and each reader loads only the columns it uses.  Results read
-    these tables, so they stay until :func:`drop_working_tables`.
+    these tables, so they stay unless a caller notes them (:func:`noting_tables`) and drops them.
     """
     path = f"{run_dir(df.sparkSession, job)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    _working.append(path)
+    if (noted := _noted.get()) is not None:
+        noted.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def drop_working_tables(spark: SparkSession) -> None:
-    """Delete the tables :func:`stored` has made in this process.
+@contextmanager
+def noting_tables(made: list[str]) -> Iterator[None]:
+    """Add the folders of all tables stored inside this context to ``made``."""
+    before = _noted.set(made)
+    try:
+        yield
+    finally:
+        _noted.reset(before)
 
-    Only call this once every result that reads them has been written.
-    """
-    while _working:
-        path = spark._jvm.org.apache.hadoop.fs.Path(_working.pop())
+
+def drop_tables(spark: SparkSession, made: list[str]) -> None:
+    """Delete the tables noted in ``made`` and empty it, once every result that reads them has been written."""
+    while made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(made.pop())
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 

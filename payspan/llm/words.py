@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,15 @@ class WordCodes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+@lru_cache(maxsize=1)
+def worker_cache(make: Callable, *args):
+    """``make(*args)``, kept for the tasks that a Python worker runs one after another.
+
+    Only the last one is kept: a worker that goes on to other work gives up its memory.
+    """
+    return make(*args)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers so that every input bit reaches every output bit."""
     x = x ^ (x >> np.uint64(30))
