@@ -8,6 +8,8 @@ with, such as the benchmark.
 
 from __future__ import annotations
 
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from payspan.llm.decontaminate import without_leaks
@@ -15,16 +17,22 @@ from payspan.llm.line_dedup import unrepeated_documents
 from payspan.llm.near_dedup import one_of_each
 from payspan.llm.packing import packed_sequences
 from payspan.llm.quality_rules import good_pages
-from payspan.llm.tables import documents, drop_working_tables
+from payspan.llm.tables import documents, drop_tables, noting_tables
 from payspan.sources.sinks import run_dir
 
 
+#: Working tables of the last stage that this thread has called.
+_working: ContextVar[list[str] | None] = ContextVar("working", default=None)
+
+
 def _stage(work):
     """A stage first drops the working tables of the stage before, whose result has been written by then."""
 
     def run_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-        drop_working_tables(spark)
-        return work(spark, docs, root)
+        drop_tables(spark, _working.get() or [])
+        _working.set(made := [])
+        with noting_tables(made):
+            return work(spark, docs, root)
 
     return run_stage
 
@@ -39,7 +47,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table and return the packed sequences."""
+    """Apply all stages to the ``documents`` table and return the packed sequences.
+
+    Null and empty texts, and all texts of under 50 words, end with the first stage; of equal rows one stays.  An
+    empty table gives no sequences, and an empty benchmark finds no leaks.
+    """
     docs, folder = documents(spark, root), run_dir(spark, "corpus-pipeline")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
