@@ -1,11 +1,23 @@
-"""Groups of linked documents, found without comparing all pairs that an index brings together."""
+"""Groups of similar sets, found without comparing all pairs that an index brings together.
+
+An index key may bring together thousands of variants of one text.  Each set is first
+compared with the most central one it shares a key with, then with the centres of its
+other keys, and only sets of different groups go on.  Two of them that resemble the same centre
+differ from each other only where they differ from it, so they can only be similar if
+their *differences* from the centre overlap.  These are short, and mostly a variant's own; so
+variants that have grown too far apart are never paired, however many there are.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from payspan.llm.components import connected_components
 from payspan.llm.tables import stored
@@ -15,13 +27,39 @@ def _pairs(left: str, right: str) -> list:
     return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
 
 
-def linked_groups(index: DataFrame, known: DataFrame, linked: Callable[[DataFrame], DataFrame], job: str) -> DataFrame:
-    """The groups that links between documents make: ``node`` and ``class_id``, the group's smallest node.
+def _most_apart(n, other_n, percent: int):
+    """The largest number of elements that only one of two sets has if their similarity is ``percent`` or more."""
+    return (100 - percent) * (n + other_n) // (100 + percent)
+
+
+def _column_apart(n: Column, other_n: Column, percent: int) -> Column:
+    return F.floor((n + other_n) * (100 - percent) / (100 + percent) + 1e-9)
+
+
+def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int, kind: str) -> DataFrame:
+    """The rows of ``pairs`` (a, b) whose sets have an intersection of at least ``percent`` of their union."""
+
+    @F.pandas_udf(LongType())
+    def common(left: pd.Series, right: pd.Series) -> pd.Series:
+        found = []
+        for a, b in zip(left, right, strict=True):
+            both = np.sort(np.concatenate([np.frombuffer(a, kind), np.frombuffer(b, kind)]), kind="stable")
+            found.append(int((both[1:] == both[:-1]).sum()))
+        return pd.Series(found, dtype="int64")
+
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("elements").alias(f"{name}_elements"))
+    # Sets of too different a size can't be linked.
+    near = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
+    both = pairs.join(side("a"), "a").join(side("b"), "b").where(near).withColumn("common", common("a_elements", "b_elements"))
+    return both.where(F.col("common") * 100 >= (F.col("a_n") + F.col("b_n") - F.col("common")) * percent).select("a", "b")
 
-    ``index`` has a row (key, node) for every key of a document; any two linked documents share a key.
-    ``known`` has links (a, b) that need no check.  ``linked`` returns those rows of a table of pairs (a, b)
-    that are links.  A document is first compared with the most central document it shares a key with, then
-    with the centres of its other keys, then with all others, and each time only if their groups still differ.
+
+def linked_groups(index: DataFrame, known: DataFrame, sets: DataFrame, percent: int, job: str, kind: str = "uint64") -> DataFrame:
+    """The groups that links between sets make: ``node`` and ``class_id``, the group's smallest node.
+
+    ``index`` has a row (key, node) for every key of a set; only sets that share a key are linked.
+    ``known`` has links (a, b) that need no check.  ``sets`` has node, n and the n elements, integers of
+    ``kind`` in ascending order.
     """
     sizes = index.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(index.join(sizes, "key"), job)
@@ -33,35 +71,84 @@ def linked_groups(index: DataFrame, known: DataFrame, linked: Callable[[DataFram
 
     best = members.groupBy("node").agg((-F.max("centre").getField("minus")).alias("centre"))
     compared = stored(best.where("node <> centre").select(*_pairs("node", "centre")).distinct(), job)
-    links = known.select("a", "b").unionByName(stored(linked(compared), job))
+    links = known.select("a", "b").unionByName(stored(linked_pairs(compared, sets, percent, kind), job))
     members = members.select("key", "node", (-F.col("centre.minus")).alias("centre"))
     classes = connected_components(links)
     for candidates in (_other_centres, _other_members):
-        pairs = stored(candidates(members, classes).join(compared, ["a", "b"], "left_anti"), job)
+        pairs = candidates(members, classes, sets, percent, job, kind)
+        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"), job)
         if not pairs.isEmpty():
             compared = compared.unionByName(pairs)
-            links = links.unionByName(stored(linked(pairs), job))
+            links = links.unionByName(stored(linked_pairs(pairs, sets, percent, kind), job))
             classes = connected_components(links)
     return classes
 
 
-def _other_centres(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Documents and the centres of their keys, where their groups differ."""
+def _other_centres(members: DataFrame, classes: DataFrame, *_) -> DataFrame:
+    """Sets and the centres of their keys, where their groups differ."""
     own = classes.withColumnRenamed("class_id", "class")
     of_centre = classes.select(F.col("node").alias("centre"), F.col("class_id").alias("centre_class"))
     both = members.select("node", "centre").distinct().join(own, "node", "left").join(of_centre, "centre", "left")
     return both.where(F.coalesce("class", "node") != F.coalesce("centre_class", "centre")).select(*_pairs("node", "centre")).distinct()
 
 
-def _other_members(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """All pairs of documents of different groups that share a key.
+def differences(sets: DataFrame, percent: int, kind: str) -> DataFrame:
+    """How each set (``node``, ``n``, ``elements``) differs from its ``centre`` (``centre_elements``).
 
-    The groups that meet at a key are paired first, so pairs within a group are never made.
+    Of a set that shares half of all elements with the centre, a row for each of the first places of the
+    difference: what only the set has, then what only the centre has.  A set that is linked with it
+    leaves out at most ``_most_apart`` of these, so the first one both have is among them.  Of any
+    other set a single row without an element.  ``size`` is the whole difference.
     """
-    classed = members.join(classes, "node", "left").select("key", "node", F.coalesce("class_id", "node").alias("class"))
+
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, near, at, elements, rows = [], [], [], [], []
+            for row, (n, own, centre) in enumerate(zip(batch.column(3).to_pylist(), batch.column(4), batch.column(5), strict=True)):
+                own, centre = np.frombuffer(own.as_buffer(), kind), np.frombuffer(centre.as_buffer(), kind)
+                new = np.setdiff1d(own, centre, assume_unique=True)
+                gone = np.setdiff1d(centre, own, assume_unique=True)
+                whole = np.concatenate([new, gone])
+                close = 3 * len(whole) <= len(own) + len(centre)
+                first = whole[: _most_apart(n, 100 * n // percent, percent) + 1] if close else whole[:1]
+                rows.append(np.full(len(first), row))
+                size.append(np.full(len(first), len(whole)))
+                near.append(np.full(len(first), close))
+                at.append(np.arange(len(first)))
+                elements.append(first.astype(np.uint64).view(np.int64))
+            if rows:
+                which = pa.array(np.concatenate(rows))
+                kept = [batch.column(k).take(which) for k in range(4)]
+                more = [pa.array(np.concatenate(c)) for c in (size, near, at, elements)]
+                yield pa.RecordBatch.from_arrays([*kept, *more], names)
+
+    names = ["centre", "node", "class", "n", "size", "near", "at", "element"]
+    columns = sets.select("centre", "node", "class", "n", "elements", "centre_elements")
+    return columns.mapInArrow(differ, "centre long, node long, class long, n long, size long, near boolean, at long, element long")
+
+
+def _other_members(members: DataFrame, classes: DataFrame, sets: DataFrame, percent: int, job: str, kind: str) -> DataFrame:
+    """Pairs of sets of different groups that share a key, or its centre, and may be similar."""
+    classed = members.join(classes, "node", "left").select("key", "node", "centre", F.coalesce("class_id", "node").alias("class"))
     mixed = classed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    classed = stored(classed.join(mixed.select("key"), "key", "left_semi"), "groups")
-    groups = classed.select("key", "class").distinct()
-    meeting = groups.join(groups.withColumnRenamed("class", "other_class"), "key").where("class < other_class")
-    other = classed.select("key", F.col("node").alias("other"), F.col("class").alias("other_class"))
-    return meeting.join(classed, ["key", "class"]).join(other, ["key", "other_class"]).select(*_pairs("node", "other")).distinct()
+    classed = stored(classed.join(mixed.select("key"), "key", "left_semi"), job)
+    of_centre = sets.select(F.col("node").alias("centre"), F.col("elements").alias("centre_elements"))
+    apart = classed.select("centre", "node", "class").distinct().join(sets.select("node", "n", "elements"), "node").join(of_centre, "centre")
+    apart = stored(differences(apart, percent, kind), job)
+    other = lambda df, keys: df.select(*keys, *[F.col(c).alias(f"other_{c}") for c in df.columns if c not in keys])
+
+    # The first element that two differences share must leave room for all they have to share.
+    close = apart.where("near").drop("near")
+    shared = (F.col("size") + F.col("other_size") - _column_apart(F.col("n"), F.col("other_n"), percent)) / 2
+    left = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
+    alike = close.join(other(close, ["centre", "element"]), ["centre", "element"]).where(
+        (F.col("class") < F.col("other_class")) & (left >= shared)
+    )
+    # A set far from its key's centre is paired with those about as far from it.
+    placed = classed.join(apart.where("at = 0").select("centre", "node", "n", "size", "near"), ["centre", "node"]).drop("centre")
+    far = placed.where("NOT near").join(other(placed, ["key"]), "key").where(
+        (F.col("class") != F.col("other_class"))
+        & (F.abs(F.col("size") - F.col("other_size")) <= _column_apart(F.col("n"), F.col("other_n"), percent))
+        & (F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent)
+    )
+    return alike.select(*_pairs("node", "other_node")).union(far.select(*_pairs("node", "other_node"))).distinct()

@@ -14,9 +14,8 @@ Most documents resemble no other.  A sample of the element space, a fifth of all
 which: a document with more elements found nowhere else than a link allows is out.  Only the rest
 is indexed in full.
 
-Documents that share an index key are verified on all their shingles, first with the
-most central document they meet.  Only documents whose groups still differ are compared further,
-so many variants of a text cost about one comparison each.
+Documents that share an index key are verified on all their shingles; see ``grouping`` for how
+thousands of variants of one text are spared most comparisons.
 
 Defined cases: null and empty texts have no shingles and are linked with nothing; with fewer than
 three words the whole text is one shingle; rows that share a doc_id are one document; rows without a
@@ -28,12 +27,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from payspan.llm.frequencies import with_frequencies
 from payspan.llm.grouping import linked_groups
@@ -89,15 +86,6 @@ def index_keys(elements: np.ndarray, frequency: np.ndarray, percent: int = PERCE
     return np.concatenate([elements[:rare][frequency[:rare] > 1], pairs])
 
 
-@F.pandas_udf(LongType())
-def _common(left: pd.Series, right: pd.Series) -> pd.Series:
-    found = []
-    for a, b in zip(left, right, strict=True):
-        both = np.sort(np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)]), kind="stable")
-        found.append(int((both[1:] == both[:-1]).sum()))
-    return pd.Series(found, dtype="int64")
-
-
 def _index(firsts: DataFrame, docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """The index (key, node) of all documents that can have a partner, and their whole sets.
 
@@ -126,14 +114,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     firsts = filled.join(copies.select(F.col("first").alias("node"), "digest"), ["node", "digest"], "left_semi").dropDuplicates(["node", "digest"])
     index, sets = _index(firsts, docs, percent)
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        side = lambda name: sets.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("elements").alias(f"{name}_elements"))
-        # Sets of too different a size can't be linked.
-        near = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent
-        both = pairs.join(side("a"), "a").join(side("b"), "b").where(near).withColumn("common", _common("a_elements", "b_elements"))
-        return both.where(F.col("common") * 100 >= (F.col("a_n") + F.col("b_n") - F.col("common")) * percent).select("a", "b")
-
-    classes = linked_groups(index, stored(same, JOB), linked, JOB)
+    classes = linked_groups(index, stored(same, JOB), sets, percent, JOB)
     found = sampled.select("node", "n").join(classes, "node", "left")
     return found.select(F.col("node").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("class_id", "node").alias("component_id"))
 
