@@ -6,12 +6,8 @@ keeps the element hit by its earliest dart.  Two documents agree in a
 coordinate with a probability equal to their weighted Jaccard similarity, and
 one pass over the phrases fills all coordinates.
 
-Signatures are cut into bands, and documents that share a band meet in a bucket.
-Each is first compared, on all its phrases, with the most central document it
-meets.  Only documents whose groups still differ are compared further: with the
-centres of their other buckets, then by a set similarity join with the
-remaining members.  A thousand variants of one text thus cost about a thousand
-comparisons, not half a million, and no link between two groups is given up.
+Signatures are cut into bands, and documents that share a band meet in a bucket.  They are compared on
+all their phrases; ``grouping`` spares thousands of variants of one text most of these comparisons.
 
 Defined cases: a text of fewer than five words is one phrase; empty and null
 texts are copies of each other; rows that share a doc_id are one document; rows
@@ -24,14 +20,12 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
 
-from payspan.llm.components import connected_components
+from payspan.llm.grouping import linked_groups
 from payspan.llm.tables import documents, stored
 from payspan.llm.words import mix, phrases, word_hashes
 
@@ -39,6 +33,7 @@ PHRASE = 5
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 4
+JOB = "near-dedup"
 
 
 def occurrences(codes: np.ndarray) -> np.ndarray:
@@ -104,119 +99,27 @@ def band_keys(signature: np.ndarray, band: np.ndarray) -> np.ndarray:
     return total
 
 
-@F.pandas_udf(DoubleType())
-def _similarity(left: pd.Series, right: pd.Series) -> pd.Series:
-    found = []
-    for a, b in zip(left, right, strict=True):
-        a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
-        both = np.sort(np.concatenate([a, b]), kind="stable")
-        common = int((both[1:] == both[:-1]).sum())
-        found.append(common / max(1, len(both) - common))
-    return pd.Series(found)
-
-
-@F.pandas_udf(ArrayType(LongType()))
-def _as_array(units: pd.Series) -> pd.Series:
-    return units.map(lambda u: np.frombuffer(u, np.uint32).astype(np.int64))
-
-
-def _compared(pairs: DataFrame, units: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the similarity of their texts, stored."""
-    left = pairs.join(units.select(F.col("doc_id").alias("a"), F.col("units").alias("a_units")), "a")
-    both = left.join(units.select(F.col("doc_id").alias("b"), F.col("units").alias("b_units")), "b")
-    return stored(both.select("a", "b", _similarity("a_units", "b_units").alias("similarity")), "near-dedup")
-
-
-def _pairs(left: str, right: str) -> list:
-    return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
-
-
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per doc_id: ``class_id``, the smallest doc_id of its group.
 
     Documents are grouped when a chain of texts, each at least ``similarity``
     alike to the next, connects them.
     """
-    sketched = stored(sketches(docs), "near-dedup")
-    copies = stored(sketched.groupBy("digest").agg(F.min("doc_id").alias("first")), "near-dedup")
-    first = stored(sketched.select("doc_id", "digest").join(copies, "digest").select("doc_id", "first"), "near-dedup")
-
-    originals = sketched.select("doc_id", "digest", "bands").join(
-        copies.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi"
-    )
-    members = originals.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node")).distinct()
-    members = stored(members, "near-dedup")
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(members.join(shared, "bucket"), "near-dedup")
-    # The text that variants were made from shares more buckets with them than they do with each other.
-    weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    members = members.join(weight, "node").select("bucket", "node", F.struct("weight", (-F.col("node")).alias("minus")).alias("rank"))
-    centres = members.groupBy("bucket").agg(F.max("rank").alias("centre"))
-    members = stored(members.join(centres, "bucket").select("bucket", "node", "centre", (-F.col("centre.minus")).alias("centre_node")), "near-dedup")
-
-    # Most texts join their group by one comparison, with the most central text they share a bucket with.
-    best = members.groupBy("node").agg((-F.max("centre").getField("minus")).alias("centre_node"))
-    compared = _compared(best.where("node <> centre_node").select(*_pairs("node", "centre_node")).distinct(), sketched)
-    copied = first.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    links = compared.where(F.col("similarity") >= similarity).select("a", "b").unionByName(copied)
-    classes = connected_components(links)
-    # Then only texts of different groups are compared: first with every bucket's centre, then with its other members.
-    for candidates in (_other_centres, _other_members):
-        pairs = stored(candidates(_classed(members, classes), compared, similarity, sketched), "near-dedup")
-        if not pairs.isEmpty():
-            more = _compared(pairs, sketched)
-            compared = compared.unionByName(more)
-            links = links.unionByName(more.where(F.col("similarity") >= similarity).select("a", "b"))
-            classes = connected_components(links)
+    sketched = stored(sketches(docs), JOB)
+    copies = stored(sketched.groupBy("digest").agg(F.min("doc_id").alias("first")), JOB)
+    copied = sketched.select("doc_id", "digest").join(copies, "digest").where("doc_id <> first")
+    copied = stored(copied.select(F.col("first").alias("a"), F.col("doc_id").alias("b")), JOB)
+
+    originals = sketched.join(copies.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi")
+    index = originals.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node")).distinct()
+    sets = originals.select(F.col("doc_id").alias("node"), (F.octet_length("units") / 4).cast("long").alias("n"), F.col("units").alias("elements"))
+    classes = linked_groups(stored(index, JOB), copied, sets, round(100 * similarity), JOB, "uint32")
     ids = sketched.select("doc_id").distinct()
     return ids.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
     )
 
 
-def _classed(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """``members`` with the classes of each node and of its bucket's centre."""
-    of_centre = classes.select(F.col("node").alias("centre_node"), F.col("class_id").alias("centre_class"))
-    both = members.join(classes, "node", "left").join(of_centre, "centre_node", "left")
-    return both.select(
-        "bucket", "node", "centre_node",
-        F.coalesce("class_id", "node").alias("class"), F.coalesce("centre_class", "centre_node").alias("centre_class"),
-    )
-
-
-def _other_centres(classed: DataFrame, compared: DataFrame, *_) -> DataFrame:
-    """Pairs of a text and the centre of one of its buckets that lie in different classes."""
-    pairs = classed.where("class <> centre_class").select(*_pairs("node", "centre_node")).distinct()
-    return pairs.join(compared, ["a", "b"], "left_anti")
-
-
-def _other_members(classed: DataFrame, compared: DataFrame, similarity: float, sketched: DataFrame) -> DataFrame:
-    """Pairs of different classes that meet in a bucket of several classes and may be alike.
-
-    A set similarity join: each text's phrases are put in order, those fewest of these
-    texts have first.  Two texts alike enough must share one of the first phrases of
-    both, with enough phrases left after it to reach the similarity.  Variants of
-    one text that have grown too far apart differ in all their first phrases.
-    """
-    odd = classed.where("class <> centre_class").select("bucket").distinct()
-    texts = classed.join(odd, "bucket", "left_semi").select("node", "class").distinct()
-    units = sketched.select(F.col("doc_id").alias("node"), "units").join(texts, "node")
-    units = units.select("node", "class", _as_array("units").alias("units"))
-    phrases_of = stored(units.select("node", "class", F.size("units").alias("n"), F.explode("units").alias("phrase")), "near-dedup")
-    shared = stored(phrases_of.groupBy("phrase").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "near-dedup")
-    listed = phrases_of.join(shared, "phrase").groupBy("node", "class", "n").agg(F.sort_array(F.collect_list(F.struct("texts", "phrase"))).alias("shared"))
-    # Phrases that only one text has come first of all; they take up places but match nothing.
-    alone = F.col("n") - F.size("shared")
-    first = F.greatest(F.floor(F.col("n") * (1 - similarity) + 1e-9).cast("int") + 1 - alone, F.lit(0))
-    entries = listed.select("node", "class", "n", alone.alias("alone"), F.posexplode(F.slice("shared", F.lit(1), first)).alias("at", "entry"))
-    entries = entries.select("node", "class", "n", F.col("entry.phrase").alias("phrase"), (F.col("n") - F.col("alone") - F.col("at")).alias("left"))
-    entries = stored(entries, "near-dedup")
-    other = entries.select("phrase", *[F.col(c).alias(f"other_{c}") for c in ("node", "class", "n", "left")])
-    enough = F.least("left", "other_left") >= (F.col("n") + F.col("other_n")) * (similarity / (1 + similarity)) - 1e-6
-    pairs = entries.join(other, "phrase").where((F.col("class") < F.col("other_class")) & enough)
-    return pairs.select(*_pairs("node", "other_node")).distinct().join(compared, ["a", "b"], "left_anti")
-
-
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates of every document: doc_id, class_id."""
     return near_duplicate_classes(documents(spark, root))
@@ -225,5 +128,5 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` without the near duplicates of a document with a smaller doc_id."""
     classes = near_duplicate_classes(docs.select("doc_id", "text"))
-    dropped = stored(classes.where("class_id <> doc_id").select("doc_id"), "near-dedup")
+    dropped = stored(classes.where("class_id <> doc_id").select("doc_id"), JOB)
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

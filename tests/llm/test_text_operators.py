@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,7 +10,7 @@ import plain
 import pytest
 from pyspark.sql import functions as F
 
-from payspan.llm import decontaminate, disclosure, license_scan, line_dedup, lm_scores, near_dedup
+from payspan.llm import decontaminate, disclosure, grouping, license_scan, line_dedup, lm_scores, near_dedup
 from payspan.llm import packing, quality_model, quality_rules, sharding
 from payspan.llm.cuckoo import CAPACITY, CuckooFilter
 from payspan.llm.tables import stored
@@ -214,6 +215,20 @@ def test_near_duplicates(docs, no_docs, texts):
     assert near_dedup.near_duplicate_classes(no_docs).count() == 0
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    # Invented pages: 300 that share three quarters of their phrases, and one near copy.
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghij", k=7))
+    frame, compared = [word() for _ in range(240)], []
+    pages = [(i, " ".join(frame + [word() for _ in range(40)])) for i in range(300)]
+    pages.append((300, pages[7][1] + " more"))
+    linked = grouping.linked_pairs
+    monkeypatch.setattr(grouping, "linked_pairs", lambda pairs, *more: compared.append(pairs.count()) or linked(pairs, *more))
+    classes = near_dedup.near_duplicate_classes(spark.createDataFrame(pages, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in classes} == {i: 7 if i == 300 else i for i in range(301)}
+    assert sum(compared) < 10 * len(pages)
+
+
 def test_leaked_questions_with_other_values(spark, docs, no_docs):
     question = "Yesterday the trader Anna sold 12 kg of rice and 12 kg of beans to her old neighbour near the river"
     again = question.replace("12", "35").replace("Anna", "Peter").replace("kg", "pounds")
