@@ -92,3 +92,32 @@ def phrase_similarity(a: str, b: str) -> float:
 
     x, y = bag(a), bag(b)
     return sum((x & y).values()) / max(1, sum((x | y).values()))
+
+
+def leaks(docs: dict[int, list[str]], items: dict[int, list[str]]) -> dict[tuple[int, int], float]:
+    """Items of 9 words or more, each with a template of its own, of lower-case words and numbers: the share of their runs in each text."""
+
+    def runs(words: list[str]) -> set[tuple]:
+        found = set()
+        for i in range(len(words) - 7):
+            run = words[i : i + 8]
+            last, back = {}, []
+            for k, w in enumerate(run):
+                back.append(k - last[w] if w.isdigit() and w in last else 0)
+                last[w] = k
+            if sum(not w.isdigit() for w in run) >= 4:
+                found.add((i, tuple("#" if w.isdigit() else w for w in run), tuple(back)))
+        return found
+
+    def passages(words: list[str], n: int) -> set[tuple]:
+        return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
+
+    out = {}
+    for d, text in docs.items():
+        there = {run[1:] for run in runs(text)}
+        for i, item in items.items():
+            own, n = runs(item), min(13, len(item))
+            share = sum(run[1:] in there for run in own) / len(own)
+            if share >= 0.3 or passages(item, n) & passages(text, n):
+                out[d, i] = max(share, len(passages(item, n) & passages(text, n)) / len(passages(item, n)))
+    return out

@@ -262,14 +262,46 @@ def test_copied_passages_of_long_questions(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1)}
 
 
-def test_questions_of_few_words_or_mostly_numbers(spark):
-    # Invented questions.
-    items = [(1, "What is the capital of France?"), (2, "Add 3, 5, 7, 9, 11 and 13."), (3, "?"), (4, "What is the capital of Peru?")]
-    asked = [(1, f"He asked: {items[0][1]} Nobody knew."), (2, f"Homework. {items[1][1]}"), (3, "Add 3, 5, 7, 9, 11 and 14?")]
-    found = decontaminate.benchmark_leaks(
+def _leaks(spark, asked, items):
+    rows = decontaminate.benchmark_leaks(
         spark.createDataFrame(asked, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     )
-    assert {tuple(r) for r in found.collect()} == {(1, 1, 1, 1.0), (2, 2, 1, 1.0)}
+    return {(r["doc_id"], r["item_id"]): r["share"] for r in rows.collect()}
+
+
+def test_questions_of_few_words_or_mostly_numbers(spark):
+    # Invented questions.
+    items = [(1, "What is the capital of France?"), (2, "Add 3, 5, 7, 9, 11 and 13."), (3, "?"), (4, "How old is the king of Peru?"), (5, "Paris")]
+    asked = [(1, f"He asked: {items[0][1]} Nobody knew."), (2, f"Homework. {items[1][1]}"), (3, "Now add 4, 6, 8, 10, 12 and 14?"),
+             (4, "Now add 4, 4, 8, 10, 12 and 14?"), (5, "We flew to Paris in May."), (6, "What is the capital of Spain?")]
+    assert _leaks(spark, asked, items) == {(1, 1): 1.0, (6, 1): 1.0, (2, 2): 1.0, (3, 2): 1.0}
+
+
+def test_shared_instructions_are_no_leak(spark):
+    # Invented questions that begin alike.
+    start = "Read the following passage with care and then choose the one answer that fits the meaning of the text best."
+    own = ["Why did the old miller leave his wheel before the storm came up the valley?",
+           "Which of the sailors kept the letter that the captain had thrown into the sea?",
+           "What made the gardener dig up every rose that his mother had planted there?"]
+    items = [(i, f"{start} {q}") for i, q in enumerate(own)] + [(9, f"{start} {own[0]}")]
+    asked = [(1, f"The form says: {start} Then it ends."), (2, items[0][1]), (3, f"Somebody asked: {own[1]}")]
+    assert set(_leaks(spark, asked, items)) == {(2, 0), (2, 9), (3, 1)}
+
+
+def test_leaks_equal_those_of_a_plain_search(spark):
+    rng = random.Random(5)
+    words = [f"{a}o{b}" for a in "bcdfg" for b in "lmnpr"]  # none is a unit
+    text = lambda n: [rng.choice(words) if rng.random() < 0.8 else str(rng.randint(1, 9)) for _ in range(n)]
+    items = {i: text(rng.randint(9, 30)) for i in range(12)}
+    docs = {}
+    for i in range(60):
+        item = items[i % 12]
+        cut = item[: rng.randint(1, len(item))]
+        docs[i] = text(5) + [str(int(w) + 1) if w.isdigit() and i % 2 else w for w in cut] + text(5)
+    expected = plain.leaks(docs, items)
+    found = _leaks(spark, [(k, " ".join(v)) for k, v in docs.items()], [(k, " ".join(v)) for k, v in items.items()])
+    assert set(found) == set(expected) and 10 < len(found) < 60
+    assert all(found[k] == pytest.approx(v) for k, v in expected.items())
 
 
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path, texts):
