@@ -5,7 +5,8 @@ of a template's distinct words.  Words are ordered by how many documents have th
 rarest first.  A block and a template that share enough words must then
 share one among the first few of each (prefix filter), the block must have enough
 template words at all (length filter), and enough words must be left after the
-first shared one (positional filter).  Only pairs that pass are compared in full.
+first shared one (positional filter).  Only pairs that pass are compared in full, and must have
+the words that are the licence's own, such as its name and version.
 
 Blocks overlap by half, so a notice is whole in at least one, however its lines
 are broken.  Words that no template has cannot count and are left out.
@@ -18,9 +19,9 @@ from __future__ import annotations
 
 import math
 import re
-from functools import reduce
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from payspan.llm.tables import documents, stored, whole_row
@@ -36,18 +37,24 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Wordings of notices, with the label each stands for.
-TEMPLATES = (
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution International License"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License"),
+#: The built-in notices: label, wording, words a block must have as well, and words it must not have.
+#: A licence's own words and version are needed: the others also stand in texts about quite different things.
+NOTICES = (
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache 2", ""),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+     "permission granted software", ""),
+    ("gpl-2.0", "This work is licensed under the GNU General Public License, version 2", "gnu general public 2", "lesser library affero 3"),
+    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3", "gnu general public 3", "lesser library affero"),
+    ("lgpl", "This work is licensed under the GNU Lesser General Public License", "gnu lesser", ""),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+     "gnu general public", "lesser library affero"),
+    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", "cc by nc 4", ""),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution International License", "creative commons attribution", ""),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+     "redistribution source binary", ""),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License", "mozilla", ""),
 )
+NOTICE_SCHEMA = "label string, notice string, required string, excluded string"
 CONTAINMENT = 0.8
 BLOCK = 64
 STEP = BLOCK // 2
@@ -71,9 +78,32 @@ def _phrase_places(padded: Column, n_words: Column, phrase: str) -> Column:
     return F.when(F.contains(padded, F.lit(f" {phrase} ")), found)
 
 
-def scan_phrases(docs: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
+@dataclass(frozen=True)
+class Template:
+    label: str
+    #: Distinct words, rarest first, and how many of them a block needs.
+    words: tuple[str, ...]
+    need: int
+    required: tuple[str, ...]
+    excluded: tuple[str, ...]
+
+    @classmethod
+    def of(cls, notice: Row) -> Template:
+        words = tuple(sorted(set(_words(notice["notice"] or ""))))
+        own = lambda column: tuple(_words(notice[column] or ""))
+        return cls(notice["label"], words, math.ceil(CONTAINMENT * len(words)), own("required"), own("excluded"))
+
+    def ordered(self, rarity: dict[str, int]) -> Template:
+        return replace(self, words=tuple(sorted(self.words, key=lambda w: (rarity.get(w, 0), w))))
+
+
+def _strings(words) -> Column:
+    return F.array(*map(F.lit, words)).cast("array<string>")
+
+
+def scan_phrases(docs: DataFrame, templates: list[Template], text: str = "text", keep_text: bool = True) -> DataFrame:
     """Per row: ``page``, word count, phrase places, the template words it has and, if they may suffice, its ``body``."""
-    vocabulary = sorted({w for _, notice in TEMPLATES for w in _words(notice)})
+    vocabulary = sorted({w for t in templates for w in (*t.words, *t.required, *t.excluded)})
     row = whole_row(docs) if keep_text else whole_row(docs.drop(text))
     lowered = F.translate(F.coalesce(F.col(f"`{text}`"), F.lit("")), UPPER, LOWER)
     df = docs.select(row.alias("page"), F.btrim(F.regexp_replace(lowered, NOT_WORD, " ")).alias("body"))
@@ -84,9 +114,11 @@ def scan_phrases(docs: DataFrame, text: str = "text", keep_text: bool = True) ->
     df = df.select(
         "page", "body", "n_words",
         places.alias("places"),
-        F.array_intersect(F.split("body", " "), F.array(*map(F.lit, vocabulary))).alias("known"),
+        F.array_intersect(F.split("body", " "), _strings(vocabulary)).alias("known"),
     )
-    enough = [F.size(F.array_intersect("known", F.array(*map(F.lit, t["words"])))) >= t["need"] for t in _templates()]
+    # All templates are one constant, however many there are.
+    needs = F.array(*[F.struct(_strings(t.words).alias("words"), F.lit(t.need).alias("need"), _strings(t.required).alias("required")) for t in templates])
+    enough = F.exists(needs, lambda t: (F.size(F.array_except(t["required"], "known")) == 0) & (F.size(F.array_intersect("known", t["words"])) >= t["need"]))
     found = F.filter("places", lambda p: p.isNotNull())
     return df.select(
         F.monotonically_increasing_id().alias("row"),
@@ -97,41 +129,31 @@ def scan_phrases(docs: DataFrame, text: str = "text", keep_text: bool = True) ->
         F.array_max(F.transform(found, lambda p: p["last"])).alias("last_word"),
         F.filter(F.transform(labels, lambda label, i: F.when(F.get("places", i).isNotNull(), label)), lambda x: x.isNotNull()).alias("base_labels"),
         "known",
-        F.when(reduce(Column.__or__, enough), F.col("body")).alias("body"),
+        F.when(enough if templates else F.lit(False), F.col("body")).alias("body"),
     )
 
 
-def _templates(rarity: dict[str, int] | None = None) -> list[dict]:
-    """The templates' distinct words, rarest first, and how many of them a block needs."""
-    rarity = rarity or {}
-    out = []
-    for number, (label, notice) in enumerate(TEMPLATES):
-        words = sorted(set(_words(notice)), key=lambda w: (rarity.get(w, 0), w))
-        out.append({"template": number, "label": label, "words": words, "need": math.ceil(CONTAINMENT * len(words))})
-    return out
-
-
-def matching_blocks(scanned: DataFrame) -> DataFrame:
+def matching_blocks(scanned: DataFrame, templates: list[Template]) -> DataFrame:
     """The similarity join: ``row``, ``block`` (its first word), ``label`` and ``containment`` of every match."""
     spark = scanned.sparkSession
     counts = scanned.select(F.explode("known").alias("word")).groupBy("word").count()
     rarity = {r["word"]: r["count"] for r in counts.collect()}  # a row per template word at most
-    templates = _templates(rarity)
-    order = sorted({w for t in templates for w in t["words"]}, key=lambda w: (rarity.get(w, 0), w))
+    templates = [t.ordered(rarity) for t in templates]
+    order = sorted({w for t in templates for w in (*t.words, *t.required, *t.excluded)}, key=lambda w: (rarity.get(w, 0), w))
     prefixes = spark.createDataFrame(
         [
-            (word, t["template"], t["label"], at, t["need"], t["words"])
-            for t in templates
-            for at, word in enumerate(t["words"][: len(t["words"]) - t["need"] + 1])
+            (word, number, t.label, at, t.need, list(t.words), list(t.required), list(t.excluded))
+            for number, t in enumerate(templates)
+            for at, word in enumerate(t.words[: len(t.words) - t.need + 1])
         ],
-        "word string, template int, label string, template_at int, need int, template_words array<string>",
+        "word string, template int, label string, template_at int, need int, template_words array<string>, "
+        "required array<string>, excluded array<string>",
     )
-    ordered = F.array(*map(F.lit, order))
     words = F.split("body", " ")
     blocks = F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(words) - STEP - 1, F.lit(0)), F.lit(STEP)),
         # array_intersect keeps the order of its first argument: rarest first
-        lambda start: F.struct(start.alias("start"), F.array_intersect(ordered, F.slice(words, start + 1, BLOCK)).alias("words")),
+        lambda start: F.struct(start.alias("start"), F.array_intersect(_strings(order), F.slice(words, start + 1, BLOCK)).alias("words")),
     )
     blocks = scanned.where("body IS NOT NULL").select("row", F.explode(blocks).alias("block"))
     tokens = blocks.select("row", "block", F.posexplode("block.words").alias("at", "word"))
@@ -142,17 +164,24 @@ def matching_blocks(scanned: DataFrame) -> DataFrame:
         & (1 + F.least(size - F.col("at") - 1, F.size("template_words") - F.col("template_at") - 1) >= F.col("need"))
     )
     common = F.size(F.array_intersect("block.words", "template_words"))
+    its_own = (F.size(F.array_except("required", "block.words")) == 0) & ~F.arrays_overlap("excluded", "block.words")
     return (
-        candidates.where(common >= F.col("need"))
+        candidates.where((common >= F.col("need")) & its_own)
         .select("row", F.col("block.start").alias("block"), "template", "label", (common / F.size("template_words")).alias("containment"))
         .distinct()
     )
 
 
-def scan_licenses(docs: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
-    """Per row: ``page``, counts and places of known phrases, ``labels`` of both methods and the best ``score``."""
-    scanned = stored(scan_phrases(docs, text, keep_text), "license-scan")
-    found = matching_blocks(scanned).groupBy("row").agg(F.collect_set("label").alias("found"), F.max("containment").alias("best"))
+def scan_licenses(docs: DataFrame, notices: DataFrame | None = None, text: str = "text", keep_text: bool = True) -> DataFrame:
+    """Per row: ``page``, counts and places of known phrases, ``labels`` of both methods and the best ``score``.
+
+    ``notices`` is a table of wordings to look for (columns of ``NOTICE_SCHEMA``, the last two with words
+    separated by spaces or null); without it the built-in ones are used.  It is read whole.
+    """
+    notices = docs.sparkSession.createDataFrame(NOTICES, NOTICE_SCHEMA) if notices is None else notices
+    templates = [t for t in map(Template.of, notices.collect()) if t.words]
+    scanned = stored(scan_phrases(docs, templates, text, keep_text), "license-scan")
+    found = matching_blocks(scanned, templates).groupBy("row").agg(F.collect_set("label").alias("found"), F.max("containment").alias("best"))
     join = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     none = F.array().cast("array<string>")
     return scanned.join(found, "row", "left").select(

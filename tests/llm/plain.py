@@ -121,3 +121,15 @@ def leaks(docs: dict[int, list[str]], items: dict[int, list[str]]) -> dict[tuple
             if share >= 0.3 or passages(item, n) & passages(text, n):
                 out[d, i] = max(share, len(passages(item, n) & passages(text, n)) / len(passages(item, n)))
     return out
+
+
+def notices(words: list[str], known: list[tuple]) -> str:
+    """Labels of the notices that a block of 64 words, one every 32, has 80 % of the distinct words of."""
+    found = set()
+    for start in range(0, max(len(words) - 32, 1), 32):
+        block = set(words[start : start + 64])
+        for label, notice, required, excluded in known:
+            own = set(notice.split())
+            if 10 * len(own & block) >= 8 * len(own) and required in block and excluded not in block:
+                found.add(label)
+    return ",".join(sorted(found))

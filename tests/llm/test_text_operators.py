@@ -76,6 +76,27 @@ def test_license_phrases_and_notices(docs, no_docs, texts):
     assert license_scan.scan_licenses(no_docs).count() == 0
 
 
+def test_texts_about_other_licences_get_no_wrong_label(spark):
+    # Invented sentences.
+    asked = ["The vendor released a plan under which the buyer needs a license.",
+             "This library is licensed under the GNU Lesser General Public License, version 2.0.",
+             "This work is licensed under the GNU General Public License, version 2.",
+             "All of this work may be used as the GNU General Public License says, licensed under its version 3."]
+    rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"))
+    assert {r[0]: r[1] for r in rows.select("page.doc_id", "labels").collect()} == {0: "", 1: "lgpl", 2: "gpl,gpl-2.0", 3: "gpl,gpl-3.0"}
+
+
+def test_notices_equal_those_of_a_plain_search(spark):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(30)]
+    notices = [(f"label{i}", " ".join(rng.sample(words, rng.randint(4, 12))), words[i], rng.choice([None, words[-i - 1]])) for i in range(8)]
+    texts = {i: [rng.choice(words) if rng.random() < 0.3 else f"other{rng.randint(0, 99)}" for _ in range(rng.randint(0, 300))] for i in range(80)}
+    table = spark.createDataFrame(notices, license_scan.NOTICE_SCHEMA)
+    rows = license_scan.scan_licenses(spark.createDataFrame([(k, " ".join(v)) for k, v in texts.items()], "doc_id long, text string"), table)
+    got = {r[0]: r[1] for r in rows.select("page.doc_id", "labels").collect()}
+    assert got == {k: plain.notices(v, notices) for k, v in texts.items()} and len(set(got.values())) > 5
+
+
 def test_personal_data(docs, no_docs, texts):
     kinds = disclosure.find_disclosures(docs).select("page.doc_id", "spans").collect()
     got = {r["doc_id"]: [(s["start"], s["kind"], s["end"]) for s in r["spans"]] for r in kinds}
