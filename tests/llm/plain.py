@@ -133,3 +133,56 @@ def notices(words: list[str], known: list[tuple]) -> str:
             if 10 * len(own & block) >= 8 * len(own) and required in block and excluded not in block:
                 found.add(label)
     return ",".join(sorted(found))
+
+
+def hard_negatives(vectors: dict[int, tuple[list[float], int]], every: int = 10) -> list[tuple]:
+    """Of one row per id: 5 positives of each anchor, and 3 negatives for each positive."""
+    ints = {k: [int(x * 256 // 1) for x in v] for k, (v, _) in vectors.items()}
+    out = []
+    for a in (k for k in vectors if k % every == 0):
+        score = {k: sum(x * y for x, y in zip(v, ints[a], strict=False)) for k, v in ints.items()}
+        order = sorted(vectors, key=lambda k: (-score[k], k))
+        for p in [k for k in order if k != a and vectors[k][1] == vectors[a][1]][:5]:
+            fits = [k for k in order if vectors[k][1] != vectors[a][1] and 50 * score[p] <= 100 * score[k] <= 95 * score[p]]
+            out += [(a, p, i, k, score[p], score[k]) for i, k in enumerate(fits[:3], 1)]
+    return sorted(out)
+
+
+def shingle_components(docs: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+    sets = {}
+    for k, text in docs.items():
+        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
+        sets[k] = {tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+    group = {k: k for k in docs}
+    for a in docs:
+        for b in docs:
+            if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = {k: low if v == high else v for k, v in group.items()}
+    return {k: (len(sets[k]), group[k]) for k in docs}
+
+
+def _tree(hashes: list[str]) -> tuple[str, list[str]]:
+    """The root over runs of three, and for each leaf the hashes beside its way up."""
+    beside, place, level = [""] * len(hashes), list(range(len(hashes))), hashes
+    while len(level) > 1:
+        for i, at in enumerate(place):
+            first = at // 3 * 3
+            beside[i] += "".join(h for k, h in enumerate(level[first : first + 3], first) if k != at)
+            place[i] = at // 3
+        level = [sha("".join(level[i : i + 3])) for i in range(0, len(level), 3)]
+    return level[0], beside
+
+
+def manifest(leaves: dict[int, tuple[str | None, str]]) -> dict[int, tuple]:
+    sources = defaultdict(list)
+    for k, (source, _) in sorted(leaves.items()):
+        sources[source].append(k)
+    order = sorted(sources, key=lambda s: (s is not None, s or ""))
+    trees = [_tree([leaves[k][1] for k in sources[s]]) for s in order]
+    root, upper = _tree([top for top, _ in trees])
+    return {
+        k: (leaves[k][1], top, root, sha(own + above))
+        for s, (top, beside), above in zip(order, trees, upper, strict=True)
+        for k, own in zip(sources[s], beside, strict=True)
+    }
