@@ -64,7 +64,7 @@ WORD, NUMBER, CAPITALISED, UNIT, STOP = range(5)  # kept in the low three bits o
 
 
 class TemplateCodes(WordCodes):
-    def code(self, word: str) -> int:
+    def make(self, word: str) -> int:
         lower = word.lower()
         if not word[0].isalnum():
             kind = STOP
@@ -74,7 +74,7 @@ class TemplateCodes(WordCodes):
             kind = CAPITALISED
         else:
             kind = UNIT if lower in UNITS else WORD
-        return super().code(lower) & ~7 | kind
+        return super().make(lower) & ~7 | kind
 
 
 def template(text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -63,6 +63,8 @@ def linked_groups(index: DataFrame, known: DataFrame, sets: DataFrame, percent:
     """
     sizes = index.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(index.join(sizes, "key"), job)
+    # Most sets share no key with another: only the others' elements are read again and again.
+    sets = stored(sets.join(members.select("node").distinct(), "node", "left_semi"), job)
     # The text that variants were made from shares more keys with them than they do with each other.
     weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
     ranked = members.join(weight, "node").select("key", "node", F.struct("weight", (-F.col("node")).alias("minus")).alias("rank"))

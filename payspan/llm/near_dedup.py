@@ -110,9 +110,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     copied = sketched.select("doc_id", "digest").join(copies, "digest").where("doc_id <> first")
     copied = stored(copied.select(F.col("first").alias("a"), F.col("doc_id").alias("b")), JOB)
 
-    originals = sketched.join(copies.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi")
+    originals = sketched.select("doc_id", "digest", "bands").join(
+        copies.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi"
+    )
     index = originals.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node")).distinct()
-    sets = originals.select(F.col("doc_id").alias("node"), (F.octet_length("units") / 4).cast("long").alias("n"), F.col("units").alias("elements"))
+    sets = sketched.select(F.col("doc_id").alias("node"), (F.octet_length("units") / 4).cast("long").alias("n"), F.col("units").alias("elements"))
     classes = linked_groups(stored(index, JOB), copied, sets, round(100 * similarity), JOB, "uint32")
     ids = sketched.select("doc_id").distinct()
     return ids.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from payspan.llm.tables import documents, stored
-from payspan.llm.words import texts_of, worker_cache
+from payspan.llm.words import Remembered, texts_of, worker_cache
 
 SEQUENCE = 2048
 END_TOKEN = 0
@@ -47,7 +47,7 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-class ChunkTokens(dict):
+class ChunkTokens(Remembered):
     """Text chunk -> its token ids as little-endian 32-bit integers.
 
     A byte-level tokenizer never joins a space to the word before it, so a text
@@ -58,11 +58,11 @@ class ChunkTokens(dict):
 
     BLANK_RUN = re.compile(r"\s | \s")
 
-    def __init__(self, tokenizer_json: str, limit: int = 1_200_000):
+    def __init__(self, tokenizer_json: str, *limits: int):
         from tokenizers import Tokenizer
 
-        super().__init__()
-        self.tokenizer, self.limit = Tokenizer.from_str(tokenizer_json), limit
+        super().__init__(*limits)
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
 
     def encode(self, text: str) -> bytes:
         ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -70,11 +70,8 @@ class ChunkTokens(dict):
             ids.byteswap()
         return ids.tobytes()
 
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        ids = self[chunk] = self.encode(" " + chunk)
-        return ids
+    def make(self, chunk: str) -> bytes:
+        return self.encode(" " + chunk)
 
     def of(self, text: str) -> bytes:
         if self.BLANK_RUN.search(text):
@@ -83,9 +80,14 @@ class ChunkTokens(dict):
         return self.encode(first) + b"".join(map(self.__getitem__, rest))
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, with_ids: bool = True) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, with_ids: bool = True, remembered: tuple[int, int] = (600_000, 600_000)
+) -> DataFrame:
     """Cut each document into pieces of at most ``sequence`` tokens.
 
+    ``remembered`` is how many chunks a worker keeps the tokens of: repeated and recent ones.  Fewer take
+    less memory and more time.
+
     ``task`` and ``nth`` number the pieces of one length within a task; they are only
     stable once the result is stored.
     """
@@ -94,7 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, with
     end = np.array([END_TOKEN], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, task, seen = worker_cache(ChunkTokens, tokenizer_json.value), TaskContext.get().partitionId(), defaultdict(int)
+        chunks, task, seen = worker_cache(ChunkTokens, tokenizer_json.value, *remembered), TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1)), strict=True):
@@ -208,4 +210,5 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The pieces of ``docs`` with their token ids and places, ready to be written out by sequence."""
-    return pack(stored(token_pieces(docs, default_tokenizer()), "packing"))
+    pieces = token_pieces(docs, default_tokenizer(), remembered=(300_000, 100_000))  # workers still hold memory of earlier stages
+    return pack(stored(pieces, "packing"))

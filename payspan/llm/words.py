@@ -10,21 +10,38 @@ import pyarrow as pa
 import xxhash
 
 
-class WordCodes(dict):
-    """Word -> code.  Frequent words are looked up, new ones hashed; the table never grows past ``limit``."""
+class Remembered(dict):
+    """Word -> what ``make`` gives for it, for words that come again.
 
-    def __init__(self, limit: int = 1_000_000):
+    Most different words of a corpus occur once.  A new word first goes into a small table that is
+    emptied when full; only one that comes again before that is kept.  Neither table grows past its limit.
+    """
+
+    def __init__(self, limit: int = 300_000, recent: int = 100_000):
         super().__init__()
-        self.limit = limit
+        self.limit, self.most_recent, self.recent = limit, recent, {}
 
-    def code(self, word: str) -> int:
-        return xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+    def make(self, word: str):
+        raise NotImplementedError
+
+    def __missing__(self, word: str):
+        found = self.recent.pop(word, None)
+        if found is not None:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = found
+            return found
+        if len(self.recent) >= self.most_recent:
+            self.recent.clear()
+        found = self.recent[word] = self.make(word)
+        return found
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        code = self[word] = self.code(word)
-        return code
+
+class WordCodes(Remembered):
+    """Word -> its 64-bit code."""
+
+    def make(self, word: str) -> int:
+        return xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
 
     def of(self, words: list[str]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
