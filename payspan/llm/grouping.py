@@ -23,6 +23,10 @@ from payspan.llm.components import connected_components
 from payspan.llm.tables import stored
 
 
+#: Elements of a difference that are kept beside the next one, to tell the first shared one from later ones.
+BEFORE = 8
+
+
 def _pairs(left: str, right: str) -> list:
     return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
 
@@ -54,7 +58,9 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int, kind: str) ->
     return both.where(F.col("common") * 100 >= (F.col("a_n") + F.col("b_n") - F.col("common")) * percent).select("a", "b")
 
 
-def linked_groups(index: DataFrame, known: DataFrame, sets: DataFrame, percent: int, job: str, kind: str = "uint64") -> DataFrame:
+def linked_groups(
+    index: DataFrame, known: DataFrame, sets: DataFrame, percent: int, job: str, kind: str = "uint64"
+) -> DataFrame:
     """The groups that links between sets make: ``node`` and ``class_id``, the group's smallest node.
 
     ``index`` has a row (key, node) for every key of a set; only sets that share a key are linked.
@@ -100,33 +106,43 @@ def differences(sets: DataFrame, percent: int, kind: str) -> DataFrame:
     Of a set that shares half of all elements with the centre, a row for each of the first places of the
     difference: what only the set has, then what only the centre has.  A set that is linked with it
     leaves out at most ``_most_apart`` of these, so the first one both have is among them.  Of any
-    other set a single row without an element.  ``size`` is the whole difference.
+    other set a single row without an element.  ``size`` is the whole difference, and ``before`` are
+    the elements just before this one.
     """
 
     def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size, near, at, elements, rows = [], [], [], [], []
+        # A few sets at a time, since each can have many rows.
+        for batch in (whole.slice(start, 64) for whole in batches for start in range(0, len(whole), 64)):
+            size, near, at, elements, before, rows = [], [], [], [], [], []
             for row, (n, own, centre) in enumerate(zip(batch.column(3).to_pylist(), batch.column(4), batch.column(5), strict=True)):
                 own, centre = np.frombuffer(own.as_buffer(), kind), np.frombuffer(centre.as_buffer(), kind)
                 new = np.setdiff1d(own, centre, assume_unique=True)
                 gone = np.setdiff1d(centre, own, assume_unique=True)
-                whole = np.concatenate([new, gone])
-                close = 3 * len(whole) <= len(own) + len(centre)
-                first = whole[: _most_apart(n, 100 * n // percent, percent) + 1] if close else whole[:1]
+                apart = np.concatenate([new, gone])
+                close = 3 * len(apart) <= len(own) + len(centre)
+                first = apart[: _most_apart(n, 100 * n // percent, percent) + 1] if close else apart[:1]
                 rows.append(np.full(len(first), row))
-                size.append(np.full(len(first), len(whole)))
+                size.append(np.full(len(first), len(apart)))
                 near.append(np.full(len(first), close))
                 at.append(np.arange(len(first)))
                 elements.append(first.astype(np.uint64).view(np.int64))
+                places = np.arange(len(first))[:, None] + np.arange(-BEFORE, 0)
+                before.append(first.view(signed)[places[places >= 0]])
             if rows:
                 which = pa.array(np.concatenate(rows))
                 kept = [batch.column(k).take(which) for k in range(4)]
                 more = [pa.array(np.concatenate(c)) for c in (size, near, at, elements)]
-                yield pa.RecordBatch.from_arrays([*kept, *more], names)
+                ends = np.cumsum(np.minimum(np.concatenate(at), BEFORE))
+                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(np.concatenate(before)))
+                yield pa.RecordBatch.from_arrays([*kept, *more, lists], names)
 
-    names = ["centre", "node", "class", "n", "size", "near", "at", "element"]
+    signed, signed_type = (np.int32, "int") if kind == "uint32" else (np.int64, "long")
+    names = ["centre", "node", "class", "n", "size", "near", "at", "element", "before"]
     columns = sets.select("centre", "node", "class", "n", "elements", "centre_elements")
-    return columns.mapInArrow(differ, "centre long, node long, class long, n long, size long, near boolean, at long, element long")
+    return columns.mapInArrow(
+        differ,
+        f"centre long, node long, class long, n long, size long, near boolean, at long, element long, before array<{signed_type}>",
+    )
 
 
 def _other_members(members: DataFrame, classes: DataFrame, sets: DataFrame, percent: int, job: str, kind: str) -> DataFrame:
@@ -139,12 +155,13 @@ def _other_members(members: DataFrame, classes: DataFrame, sets: DataFrame, perc
     apart = stored(differences(apart, percent, kind), job)
     other = lambda df, keys: df.select(*keys, *[F.col(c).alias(f"other_{c}") for c in df.columns if c not in keys])
 
-    # The first element that two differences share must leave room for all they have to share.
+    # The first element that two differences share must leave room for all they have to share.  Later ones
+    # would only repeat the pair; they mostly follow the one before closely, in both.
     close = apart.where("near").drop("near")
     shared = (F.col("size") + F.col("other_size") - _column_apart(F.col("n"), F.col("other_n"), percent)) / 2
     left = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
     alike = close.join(other(close, ["centre", "element"]), ["centre", "element"]).where(
-        (F.col("class") < F.col("other_class")) & (left >= shared)
+        (F.col("class") < F.col("other_class")) & (left >= shared) & ~F.arrays_overlap("before", "other_before")
     )
     # A set far from its key's centre is paired with those about as far from it.
     placed = classed.join(apart.where("at = 0").select("centre", "node", "n", "size", "near"), ["centre", "node"]).drop("centre")
