@@ -45,57 +45,75 @@ def occurrences(codes: np.ndarray) -> np.ndarray:
     return np.where(nth == 0, codes, mix(codes + nth.astype(np.uint64)))
 
 
-def dart_signature(units: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
-    """The element hit first in each of ``size`` coordinates.
+def dart_signatures(sets: list[np.ndarray], size: int = BANDS * ROWS) -> np.ndarray:
+    """A row per set: the element hit first in each of ``size`` coordinates, zeros for an empty set.
 
     Darts hit each unit of weight at exponential intervals.  Only those before a
-    time limit are looked at; it is set so that every coordinate is most
-    likely hit, and raised if one is not.
+    time limit are looked at; it is set so that every coordinate of the set is most
+    likely hit, and raised if one is not.  All sets are thrown at together.
     """
-    limit = size * (math.log(size) + 4) / len(units)
-    while True:
-        signature, times = np.zeros(size, np.uint64), []
-        live, at, state = units, np.zeros(len(units)), units
+    lengths = np.array([len(x) for x in sets])
+    limit = size * (math.log(size) + 4) / np.maximum(lengths, 1)
+    signatures, left = np.zeros(len(sets) * size, np.uint64), np.flatnonzero(lengths)
+    while len(left):
+        live, owner, times = np.concatenate([sets[i] for i in left]), np.repeat(left, lengths[left]), []
+        at, state = np.zeros(len(live)), live
         while len(live):
             state = mix(state + np.uint64(0x9E3779B97F4A7C15))
             at = at - np.log(((state >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53)
-            live, at, state = live[at <= limit], at[at <= limit], state[at <= limit]
-            times.append((at, live, mix(state) % np.uint64(size)))
+            soon = at <= limit[owner]
+            live, owner, at, state = live[soon], owner[soon], at[soon], state[soon]
+            times.append((at, live, owner * size + (mix(state) % np.uint64(size)).astype(np.int64)))
         at, hit, where = (np.concatenate(x) for x in zip(*times, strict=True))
         latest_first = np.argsort(-at, kind="stable")
-        signature[where[latest_first]] = hit[latest_first]  # of equal places the last one written stays: the earliest
-        if len(np.unique(where)) == size:
-            return signature
-        limit *= 2
+        signatures[where[latest_first]] = hit[latest_first]  # of equal places the last one written stays: the earliest
+        filled = np.zeros(len(signatures), bool)
+        filled[where] = True
+        left = left[~filled.reshape(-1, size)[left].all(axis=1)]
+        limit[left] *= 2
+    return signatures.reshape(-1, size)
+
+
+def _together(arrays: Iterator[np.ndarray], elements: int = 200_000) -> Iterator[list[np.ndarray]]:
+    """Lists of neighbouring arrays, each closed once it holds so many elements."""
+    held, size = [], 0
+    for array in arrays:
+        held.append(array)
+        size += len(array)
+        if size >= elements:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def sketches(docs: DataFrame) -> DataFrame:
     """Per document: ``digest`` of its words, the ``bands`` of its signature and its phrase ``units``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        band = np.arange(BANDS, dtype=np.uint64)
         for batch in batches:
             digests, bands, units = [], [], []
-            for words in word_hashes(batch.column(1)):
-                digests.append(xxhash.xxh3_128_digest(words.tobytes()))
-                own = occurrences(phrases(words, PHRASE))
-                units.append(np.sort((own >> np.uint64(32)).astype(np.uint32)).tobytes())
-                keys = band_keys(dart_signature(own), band) if len(own) else np.zeros(0, np.uint64)
-                bands.append(keys.view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(units, pa.binary())],
-                names=["doc_id", "digest", "bands", "units"],
-            )
-
-    narrow = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return narrow.mapInArrow(sketch, "doc_id long, digest binary, bands array<long>, units binary")
-
-
-def band_keys(signature: np.ndarray, band: np.ndarray) -> np.ndarray:
-    """One key per band, different for the same values in another band."""
-    total = band
-    for column in signature.reshape(BANDS, ROWS).T:
-        total = mix(total + column)
+            for texts in _together(word_hashes(batch.column(1))):
+                digests.extend(xxhash.xxh3_128_digest(words.tobytes()) for words in texts)
+                sets = [occurrences(phrases(words, PHRASE)) for words in texts]
+                units.extend(np.sort((own >> np.uint64(32)).astype(np.uint32)).tobytes() for own in sets)
+                keys = band_keys(dart_signatures(sets)).view(np.int64)
+                bands.extend(own if len(words) else own[:0] for words, own in zip(texts, keys, strict=True))
+            columns = [batch.column(0), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(units, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "digest", "bands", "units"])
+
+    return _texts(docs).mapInArrow(sketch, "doc_id long, digest binary, bands array<long>, units binary")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def band_keys(signatures: np.ndarray) -> np.ndarray:
+    """One key per signature and band, different for the same values in another band."""
+    total = np.arange(BANDS, dtype=np.uint64)
+    for k in range(ROWS):
+        total = mix(total + signatures.reshape(-1, BANDS, ROWS)[:, :, k])
     return total
 
 
