@@ -10,7 +10,7 @@ variants that have grown too far apart are never paired, however many there are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -59,18 +59,18 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int, kind: str) ->
 
 
 def linked_groups(
-    index: DataFrame, known: DataFrame, sets: DataFrame, percent: int, job: str, kind: str = "uint64"
+    index: DataFrame, known: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, job: str, kind: str = "uint64"
 ) -> DataFrame:
     """The groups that links between sets make: ``node`` and ``class_id``, the group's smallest node.
 
     ``index`` has a row (key, node) for every key of a set; only sets that share a key are linked.
-    ``known`` has links (a, b) that need no check.  ``sets`` has node, n and the n elements, integers of
-    ``kind`` in ascending order.
+    ``known`` has links (a, b) that need no check.  ``sets_of`` gives the sets of a table of nodes: node, n and
+    the n elements, integers of ``kind`` in ascending order.
     """
     sizes = index.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(index.join(sizes, "key"), job)
     # Most sets share no key with another: only the others' elements are read again and again.
-    sets = stored(sets.join(members.select("node").distinct(), "node", "left_semi"), job)
+    sets = stored(sets_of(members.select("node").distinct()), job)
     # The text that variants were made from shares more keys with them than they do with each other.
     weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
     ranked = members.join(weight, "node").select("key", "node", F.struct("weight", (-F.col("node")).alias("minus")).alias("rank"))

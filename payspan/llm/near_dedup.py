@@ -88,27 +88,38 @@ def _together(arrays: Iterator[np.ndarray], elements: int = 200_000) -> Iterator
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """Per document: ``digest`` of its words, the ``bands`` of its signature and its phrase ``units``."""
+    """Per document: ``digest`` of its words and the ``bands`` of its signature."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests, bands, units = [], [], []
+            digests, bands = [], []
             for texts in _together(word_hashes(batch.column(1))):
                 digests.extend(xxhash.xxh3_128_digest(words.tobytes()) for words in texts)
-                sets = [occurrences(phrases(words, PHRASE)) for words in texts]
-                units.extend(np.sort((own >> np.uint64(32)).astype(np.uint32)).tobytes() for own in sets)
-                keys = band_keys(dart_signatures(sets)).view(np.int64)
+                keys = band_keys(dart_signatures([occurrences(phrases(words, PHRASE)) for words in texts])).view(np.int64)
                 bands.extend(own if len(words) else own[:0] for words, own in zip(texts, keys, strict=True))
-            columns = [batch.column(0), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(units, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "digest", "bands", "units"])
+            columns = [batch.column(0), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "digest", "bands"])
 
-    return _texts(docs).mapInArrow(sketch, "doc_id long, digest binary, bands array<long>, units binary")
+    return _texts(docs).mapInArrow(sketch, "doc_id long, digest binary, bands array<long>")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def phrase_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The phrases of the documents listed in ``nodes``: node, n and the ``elements`` in ascending order."""
+
+    def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [occurrences(phrases(words, PHRASE)) >> np.uint64(32) for words in word_hashes(batch.column(1))]
+            elements = pa.array([np.sort(x.astype(np.uint32)).tobytes() for x in own], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, own), pa.int64()), elements], names=["node", "n", "elements"])
+
+    wanted = _texts(docs).join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
+    return wanted.select("doc_id", "text").mapInArrow(units, "node long, n long, elements binary")
+
+
 def band_keys(signatures: np.ndarray) -> np.ndarray:
     """One key per signature and band, different for the same values in another band."""
     total = np.arange(BANDS, dtype=np.uint64)
@@ -132,7 +143,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         copies.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi"
     )
     index = originals.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node")).distinct()
-    sets = sketched.select(F.col("doc_id").alias("node"), (F.octet_length("units") / 4).cast("long").alias("n"), F.col("units").alias("elements"))
+    # Most documents meet no other: only the others' phrases are kept, read from the texts again.
+    sets = lambda nodes: phrase_sets(docs, nodes)
     classes = linked_groups(stored(index, JOB), copied, sets, round(100 * similarity), JOB, "uint32")
     ids = sketched.select("doc_id").distinct()
     return ids.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(

@@ -114,7 +114,8 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     firsts = filled.join(copies.select(F.col("first").alias("node"), "digest"), ["node", "digest"], "left_semi").dropDuplicates(["node", "digest"])
     index, sets = _index(firsts, docs, percent)
 
-    classes = linked_groups(index, stored(same, JOB), sets, percent, JOB)
+    sets_of = lambda nodes: sets.join(nodes, "node", "left_semi")
+    classes = linked_groups(index, stored(same, JOB), sets_of, percent, JOB)
     found = sampled.select("node", "n").join(classes, "node", "left")
     return found.select(F.col("node").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("class_id", "node").alias("component_id"))
 
