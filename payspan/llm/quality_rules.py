@@ -4,8 +4,8 @@ Every page is measured (words, symbols, repeated lines and phrases) and tested
 against a few rules.  A host's failures are then added up per rule, its failure
 rate is pulled towards the rate of all hosts by a beta prior fitted to the
 hosts themselves, and pages of hosts that fail a rule nearly everywhere are
-rejected along with the pages that break a base rule on their own.  The prior
-keeps a host with three bad pages from being condemned on that evidence.
+rejected along with the pages that break a base rule on their own.  A few bad
+pages never condemn a host, however bad the others' pages are.
 
 Defined cases: a null or empty text has no words and fails; a page without a
 host is judged alone; repeated rows are judged, and counted, row by row; an
@@ -15,6 +15,8 @@ empty table gives an empty result.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,8 @@ class HostRules:
     max_repeated_line_share: float = 0.3
     #: A host is rejected when its shrunk failure rate for any rule is above this.
     max_host_failure_rate: float = 0.8
+    #: ... and at least so many of its pages fail that rule.
+    min_host_failures: int = 5
     #: The prior counts as at least one page and at most this many.
     max_prior_pages: float = 1000.0
 
@@ -102,8 +106,9 @@ def _failures(rules: HostRules) -> dict[str, Column]:
 def host_failure_rates(measured: DataFrame, host: str, rules: HostRules) -> DataFrame:
     """One row per host: pages, failures per rule and the shrunk failure rates.
 
-    The prior of a rule is the beta distribution with the mean and variance of
-    the hosts' rates.  Only its few moments, one row, reach the driver.
+    The prior of a rule is the beta distribution with the mean of the hosts' rates and the variance that is
+    left without their sampling noise: hosts of one page say nothing about how much hosts differ.  Only
+    its few moments, one row, reach the driver.
     """
     failed = _failures(rules)
     hosts = (
@@ -114,15 +119,20 @@ def host_failure_rates(measured: DataFrame, host: str, rules: HostRules) -> Data
     )
     pages = F.col("pages")
     moments = hosts.agg(
+        F.count(F.lit(1)).alias("hosts"),
         F.sum("pages").alias("pages"),
+        F.sum(pages.cast("double") * pages).alias("pages_squares"),
         *[F.sum(r).alias(r) for r in RULES],
         *[F.sum(F.col(r) * F.col(r) / pages).alias(f"{r}_squares") for r in RULES],
     ).first()
-    rates = []
+    rates, n, noise = [], moments["pages"] or 1, moments["hosts"] - 1
+    informative = n - (moments["pages_squares"] or 0) / n - noise  # 0 if every host has one page
     for r in RULES:
-        mean = (moments[r] or 0) / (moments["pages"] or 1)
-        spread = (moments[f"{r}_squares"] or 0) / (moments["pages"] or 1) - mean * mean
-        strength = mean * (1 - mean) / spread - 1 if spread > 1e-12 else rules.max_prior_pages
+        mean = (moments[r] or 0) / n
+        spread = (moments[f"{r}_squares"] or 0) - n * mean * mean
+        # How alike two pages of a host are; equal hosts differ by the noise alone.
+        alike = (spread / (mean * (1 - mean)) - noise) / informative if 0 < mean < 1 and informative > 1e-6 else 0
+        strength = 1 / alike - 1 if alike > 0 else rules.max_prior_pages
         strength = min(max(strength, 1.0), rules.max_prior_pages)
         rates.append(((F.col(r) + mean * strength) / (pages + strength)).alias(f"{r}_rate"))
     return hosts.select("host", "pages", *RULES, *rates)
@@ -137,8 +147,8 @@ def judge_pages(
     the verdicts read them.  Only rejected hosts are joined back.
     """
     measured = stored(measure_pages(pages, keep_text=keep_text), "host-rules")
-    worst = F.greatest(*[F.col(f"{r}_rate") for r in RULES])
-    rejected = host_failure_rates(measured, host, rules).where(worst > rules.max_host_failure_rate)
+    fails = [(F.col(f"{r}_rate") > rules.max_host_failure_rate) & (F.col(r) >= rules.min_host_failures) for r in RULES]
+    rejected = host_failure_rates(measured, host, rules).where(reduce(or_, fails))
     # As a table of known size it is broadcast if small; otherwise a host with very many pages can still be split.
     rejected = stored(rejected.select("host", F.lit(True).alias("host_rejected")), "host-rules")
     failed = _failures(rules)
