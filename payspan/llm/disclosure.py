@@ -3,10 +3,11 @@
 E-mail and IP addresses, card and phone numbers are found by pattern.  Hiding them
 is not enough if a word next to one always comes with it, so the corpus is
 asked how much each nearby word says about each value.  With ``IC(v)``, the
-information in value v, and ``PMI(v, w)``, what word w reveals of it, the ratio
-PMI / IC is 1 for a word that only occurs with the value and 0 for an unrelated
-one.  Words above a threshold are generalised, those that identify the value
-outright are removed.
+information in value v, and what is still missing of it once word w is known, the
+share 1 - missing / IC is 1 for a word that only occurs with the value and 0 for an
+unrelated one.  Words above a threshold are generalised, those that identify the
+value outright are removed.  ``IC`` has an upper limit, so that a text is not cleaned
+differently because the corpus around it has grown.
 
 Every value is judged from its first occurrence on.  What few surroundings show may
 be chance, so a word counts as more frequent than it is: twice as frequent if it
@@ -47,6 +48,8 @@ class DisclosureRules:
     reach: int = 60
     generalise_from: float = 0.8
     remove_from: float = 0.95
+    #: A value found in fewer than one of so many documents counts as no rarer.
+    rarest: int = 10_000
 
 
 def _digits(value: Column) -> Column:
@@ -119,7 +122,7 @@ def _surroundings(spanned: DataFrame) -> DataFrame:
 
 
 def disclosing_words(near: DataFrame, docs: DataFrame, text: str, rules: DisclosureRules) -> DataFrame:
-    """``value``, ``word`` and ``disclosure`` (PMI / IC) of the words that reveal a value."""
+    """``value``, ``word`` and ``disclosure`` (the share of its information) of the words that reveal a value."""
     # All three counts are of documents, copies included.
     documents_with = F.count_distinct("row")
     together = near.groupBy("value", "word").agg(documents_with.alias("together"), F.count_distinct("context").alias("contexts"))
@@ -129,8 +132,8 @@ def disclosing_words(near: DataFrame, docs: DataFrame, text: str, rules: Disclos
     n = F.lit(float(docs.count()))
     # Letters that touch a value are part of a longer word in the text, and may be in fewer documents as such.
     elsewhere = F.greatest("word_n", "together") * (1 + 1 / F.col("contexts"))
-    pmi = F.log(F.col("together") * n / (F.col("value_n") * elsewhere))
-    ratio = F.try_divide(pmi, F.log(n / F.col("value_n")))
+    information = F.least(F.log(n / F.col("value_n")), F.log(F.lit(float(rules.rarest))))
+    ratio = 1 - F.try_divide(F.log(elsewhere / F.col("together")), information)
     scored = together.join(values, "value").join(spread, "word").select("value", "word", ratio.alias("disclosure"))
     return scored.where(F.col("disclosure") >= rules.generalise_from)
 
