@@ -334,3 +334,26 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path, texts
     packed = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().collect()
     kept = {r["doc_id"] for r in packed}
     assert {1, 2, 3, 30, 55} <= kept and not kept & {5, 31, 40, 41, 50, 51, 60}
+
+
+def test_bad_pages_of_small_hosts_do_not_condemn_them(spark):
+    """Every host has one page and most pages are bad: a host's only page says nothing about the host."""
+    good = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, f"host{i}", good if i % 4 == 0 else good + " #" * 60) for i in range(80)]
+    rows += [(100 + i, "mixed", good + " #" * 60 if i < 4 else good) for i in range(5)]
+    rows += [(200 + i, "bad", good + " #" * 60) for i in range(300)]
+    judged = quality_rules.judge_pages(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert {r[0] for r in judged.where("NOT kept").select("page.source").distinct().collect()} == {"bad"}
+
+
+def test_a_larger_corpus_does_not_change_what_gives_a_value_away(spark):
+    """The address is made up for the test; the other documents have nothing to do with it."""
+    rules = disclosure.DisclosureRules(rarest=40)
+    told = [(0, "Write to Quentin at quentin@example.org today"), (1, "Quentin was here"), (2, "today is fine")]
+
+    def clean(n):
+        docs = spark.createDataFrame(told + [(10 + i, f"nothing to see today {i}") for i in range(n)], "doc_id long, text string")
+        return disclosure.sanitise(docs, rules=rules).where("page.doc_id = 0").first()["clean_text"]
+
+    assert clean(60) == clean(1500)
+    assert "today" in clean(60)
