@@ -41,6 +41,8 @@ MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 #: Keys a shard is meant to hold; a fuller shard gets a further filter.
 KEYS_PER_SHARD = 400_000
+#: Insertions that a whole corpus is split into.
+BATCHES = 2
 
 KEY = ["key_hi", "key_lo"]
 
@@ -212,10 +214,16 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, min_documents: int =
     )
 
 
-def dedup_lines(docs: DataFrame) -> DataFrame:
-    """:func:`drop_repeated_lines` with an index of ``docs`` themselves."""
+def dedup_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
+    """:func:`drop_repeated_lines` with an index of ``docs`` themselves, inserted in ``batches``.
+
+    After the first batch the filters hold back all lines that are new, mostly
+    the great majority, from the join with the exact counts.
+    """
     references = stored(line_references(docs).distinct(), "line-index")
-    index = LineIndex.empty(docs.sparkSession, keys=references.count()).insert(references)
+    index = LineIndex.empty(docs.sparkSession, keys=references.count())
+    for batch in range(batches):
+        index = index.insert(references.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
     return drop_repeated_lines(docs, index)
 
 
