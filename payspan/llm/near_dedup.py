@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payspan.llm.grouping import linked_groups
-from payspan.llm.tables import documents, stored
+from payspan.llm.tables import documents, listed_rows, stored
 from payspan.llm.words import mix, phrases, word_hashes
 
 PHRASE = 5
@@ -116,8 +116,7 @@ def phrase_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             elements = pa.array([np.sort(x.astype(np.uint32)).tobytes() for x in own], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, own), pa.int64()), elements], names=["node", "n", "elements"])
 
-    wanted = _texts(docs).join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
-    return wanted.select("doc_id", "text").mapInArrow(units, "node long, n long, elements binary")
+    return listed_rows(_texts(docs), nodes, "doc_id").mapInArrow(units, "node long, n long, elements binary")
 
 
 def band_keys(signatures: np.ndarray) -> np.ndarray:
@@ -142,7 +141,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     originals = sketched.select("doc_id", "digest", "bands").join(
         copies.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi"
     )
-    index = originals.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node")).distinct()
+    originals = originals.dropDuplicates(["digest", "doc_id"])  # dealt by these already
+    index = originals.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node"))
     # Most documents meet no other: only the others' phrases are kept, read from the texts again.
     sets = lambda nodes: phrase_sets(docs, nodes)
     classes = linked_groups(stored(index, JOB), copied, sets, round(100 * similarity), JOB, "uint32")

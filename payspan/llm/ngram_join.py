@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from payspan.llm.frequencies import with_frequencies
 from payspan.llm.grouping import linked_groups
-from payspan.llm.tables import documents, stored
+from payspan.llm.tables import documents, listed_rows, stored
 from payspan.llm.words import mix, phrases, word_hashes
 
 SHINGLE = 3
@@ -101,7 +101,7 @@ def _index(firsts: DataFrame, docs: DataFrame, percent: int) -> tuple[DataFrame,
 
     alone = with_frequencies(firsts, unshared, "node long, alone long", JOB).join(firsts.select("node", "n"), "node")
     able = stored(alone.where(F.col("alone") * 100 <= F.col("n") * (100 - percent)).select("node"), JOB)
-    sets = stored(shingle_sets(docs.join(able.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")), JOB)
+    sets = stored(shingle_sets(listed_rows(docs.select(F.col("doc_id").cast("long"), "text"), able, "doc_id")), JOB)
     return with_frequencies(sets, keys, "key long, node long", JOB), sets
 
 

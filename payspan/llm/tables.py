@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 
 from payspan.sources.sinks import run_dir
 
+#: Places in the bitmaps that :func:`listed_rows` broadcasts: 8 MB, however large the tables are.
+PLACES = 1 << 26
+#: Places in one of Spark's bitmaps.
+BITMAP = 1 << 15
+
 #: Where :func:`stored` notes the folders it makes, if anywhere.
 _noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
 
@@ -51,6 +56,22 @@ def drop_tables(spark: SparkSession, made: list[str]) -> None:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def listed_rows(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is listed in the only column of ``ids``.
+
+    Made for rows that hold whole texts, of which few are listed.  Bitmaps of the hashed ids
+    keep most others out of the shuffle, and the join that follows is exact.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(PLACES))
+    row = df.select(whole_row(df).alias("row"), F.col(key).alias("id"), F.floor(place / BITMAP).alias("part"), (place % BITMAP).cast("int").alias("bit"))
+    listed = ids.toDF(key).where(F.col(key).isNotNull()).distinct()
+    bitmaps = listed.groupBy(F.floor(place / BITMAP).alias("part")).agg(F.bitmap_construct_agg(place % BITMAP).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = row.join(F.broadcast(bitmaps), "part").where(F.getbit(byte, F.col("bit") % 8) == 1)
+    # An inner join, since Spark would move a semi-join in front of the bitmaps.
+    return likely.join(listed.toDF("id"), "id").select("row.*")
+
+
 def whole_row(df: DataFrame) -> Column:
     """All columns as one struct, so added columns cannot clash with a caller's names."""
     return F.struct(*[F.col(f"`{c}`") for c in df.columns])

@@ -9,7 +9,7 @@ import plain
 import pytest
 from pyspark.sql import functions as F
 
-from payspan.llm import hard_negatives, manifest, ngram_join
+from payspan.llm import hard_negatives, manifest, ngram_join, tables
 from payspan.llm.tables import stored
 
 
@@ -73,3 +73,13 @@ def test_manifest_proves_every_document(spark, docs, no_docs, texts):
     none = no_docs.select("doc_id", "source", manifest.row_hash("doc_id", "text").alias("leaf"))
     assert manifest.manifest(none).count() == 0
     assert manifest.manifest(rows.where("doc_id = 1")).select((F.col("subroot") == F.col("root")) & (F.size("path") == 0)).first()[0]
+
+
+def test_listed_rows_equal_those_of_a_semi_join(spark, monkeypatch):
+    monkeypatch.setattr(tables, "PLACES", 1 << 17)  # so few places that ids share them
+    rows = spark.range(20_000).selectExpr("IF(id % 9 = 0, NULL, id % 15000) AS doc_id", "id AS part", "'x' AS bits")
+    ids = spark.range(0, 20_000, 7).union(spark.range(70)).selectExpr("IF(id = 3, NULL, id) AS node")
+    found = tables.listed_rows(rows, ids, "doc_id")
+    expected = rows.join(ids.toDF("doc_id"), "doc_id", "left_semi").select(*rows.columns)
+    assert found.columns == rows.columns and found.count() == expected.count() > 0
+    assert found.exceptAll(expected).isEmpty() and tables.listed_rows(rows, ids.limit(0), "doc_id").isEmpty()
