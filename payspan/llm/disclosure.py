@@ -195,7 +195,8 @@ def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
     base = F.transform("spans", lambda s: F.struct(s["start"], s["kind"], place(s, F.get(kinds, s["kind"])).alias("place")))
     added = F.transform("telling", lambda s: F.struct(s["start"], F.lit(len(KINDS)).alias("kind"), place(s, F.lit("word")).alias("place")))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: s["place"]), ",")
-    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(i).alias(f"n_{k}") for i, k in enumerate(KINDS)]
     return found.select(
         "page.doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.sort_array(F.concat(base, added))).alias("spans")
     )

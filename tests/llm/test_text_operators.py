@@ -105,6 +105,14 @@ def test_personal_data(docs, no_docs, texts):
     assert disclosure.find_disclosures(no_docs).count() == 0
 
 
+def test_personal_data_report_counts_every_kind(spark, docs, texts, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = disclosure.personal_data_report(spark, str(tmp_path)).select("doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256").collect()
+    count = lambda text: tuple(sum(k == kind for _, k, _ in plain.personal_data(text)) for kind in range(4))
+    assert {r[0]: tuple(r[1:]) for r in rows} == {k: (*count(t), plain.personal_digest(t)) for k, t in texts.items()}
+    assert len(set(count(texts[56]))) > 1
+
+
 def test_words_that_give_a_value_away_are_hidden(spark):
     # Invented address and name.
     told = [(i, f"filler{i} Zorblatt writes from jo@example.org about thing{i}") for i in range(5)]
