@@ -7,6 +7,10 @@ so every job that sums them starts from :func:`distinct_hours` and
 before the de-duplication so Spark pushes them into the parquet scan and only
 the rows that matter are shuffled.
 
+Facts are dealt out by :func:`spread`, in numbers that grow with the tables.  Shuffled
+rows compress so well that partitions sized by their bytes would hold millions of
+them, which take gigabytes once they are sorted and hashed.
+
 Dimensions are joined one table at a time and without hints, so Spark knows the
 size of each: it broadcasts the small ones and shuffles for the others.
 """
@@ -20,6 +24,18 @@ from payspan.functions import labels as L
 from payspan.sources.tables import PayrollTables
 
 
+#: Rows of a fact table for each task that joins or groups it.
+TASK_ROWS = 250_000
+
+
+def spread(rows: DataFrame, tables: PayrollTables, facts: tuple[str, ...], *key: str) -> DataFrame:
+    """``rows`` dealt out by ``key``, into a partition for every ``TASK_ROWS`` rows of the largest of ``facts``.
+
+    Frames spread by the same facts and key are joined without another shuffle.
+    """
+    return rows.repartition(max(1, -(-max(map(tables.rows, facts)) // TASK_ROWS)), *key)
+
+
 def distinct_hours(hours: DataFrame, condition: Column | None = None, columns=None) -> DataFrame:
     """One row per PayrollHoursID, filtered first.
 
@@ -113,6 +129,7 @@ def worked_lines(tables: PayrollTables, hours_condition: Column | None = None, h
     # The entry's own EmployeeID and PayBatchID are not carried: the earning
     # line's are the ones paid.
     hours = hour_rows.select(F.col("PayrollHoursID").alias("PayrollID"), *hours_columns)
+    earnings, hours = (spread(side, tables, ("earning_detail", "payroll_hours"), "PayrollID") for side in (earnings, hours))
     # Both facts go straight from their filtered scans into one join on the
     # entry id, so each is shuffled once and Spark's runtime filters can reach
     # either scan.  Repeated deliveries are identical rows, so dropping
