@@ -18,6 +18,7 @@ from payspan.operators.lines import (
     distinct_hours,
     not_voided,
     paid_lines,
+    spread,
     with_departments,
     worked_lines,
 )
@@ -317,16 +318,16 @@ def journal_earnings_reconciliation(tables: PayrollTables, payroll_type: int = 1
     differ (or one is missing) are returned.
     """
     key = ["EmployeeID", "PayBatchID", "GLAccountID"]
-    posted = tables.payroll_journal.where(F.col("PayrollTypeID") == payroll_type).groupBy(*key).agg(
-        F.sum("TransactionAmount").cast(TOTAL).alias("Posted")
-    )
+    facts = ("payroll_journal", "earning_detail")
+    journal = tables.payroll_journal.where(F.col("PayrollTypeID") == payroll_type).select(*key, "TransactionAmount")
+    posted = spread(journal, tables, facts, *key).groupBy(*key).agg(F.sum("TransactionAmount").cast(TOTAL).alias("Posted"))
     on_entries = worked_lines(
         tables, hours_condition=not_voided(), earning_columns=("GLAccountID", "TransactionAmount")
     ).select(*key, "TransactionAmount")
     bonus = distinct_earnings(
         tables.earning_detail, F.col("PayrollID").isNull(), [*key, "TransactionAmount"]
     ).select(*key, "TransactionAmount")
-    earned = on_entries.unionByName(bonus).groupBy(*key).agg(
+    earned = spread(on_entries.unionByName(bonus), tables, facts, *key).groupBy(*key).agg(
         F.sum("TransactionAmount").cast(TOTAL).alias("Earned")
     )
     both = posted.withColumn("_posted", F.lit(True)).join(
