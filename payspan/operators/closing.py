@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payspan.functions.money import TOTAL
-from payspan.operators.lines import paid_lines, with_departments
+from payspan.operators.lines import paid_lines, spread, with_departments
 from payspan.operators.periods import distinct_batches
 from payspan.sources.tables import PayrollTables
 
@@ -45,9 +45,12 @@ def owed_changes(tables: PayrollTables) -> DataFrame:
         paid_lines(tables)
         .join(checks, "PayBatchID", "inner")
         .transform(with_departments, tables)
-        .select(*ACCOUNT, "EmployeeID", "TransactionAmount", F.explode(both).alias("Change"))
-        .where(F.col("Change").isNotNull())
+        .select(*ACCOUNT, "EmployeeID", "TransactionAmount", "WorkDate", "CheckDate")
     )
+    # All that follows is per account and employee, so one shuffle serves both the sums and the running sums.
+    lines = spread(lines, tables, ("earning_detail",), *ACCOUNT, "EmployeeID").select(
+        *ACCOUNT, "EmployeeID", "TransactionAmount", F.explode(both).alias("Change")
+    ).where(F.col("Change").isNotNull())
     sign = F.col("Change.Sign")
     return lines.groupBy(*ACCOUNT, "EmployeeID", F.col("Change.Month").alias("Month")).agg(
         F.sum(F.col("TransactionAmount") * sign).cast(TOTAL).alias("Amount"),

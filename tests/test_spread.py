@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from payspan.operators import lines
+from payspan.operators import closing, lines
 from payspan.sources.tables import PayrollTables
 
 
@@ -25,7 +25,8 @@ def _largest_share(rows):
 
 @pytest.mark.parametrize("job", [
     lines.worked_lines,
-], ids=["lines"])
+    closing.owed_changes,
+], ids=["lines", "owed"])
 def test_no_task_gets_most_rows(tables, job):
     largest, rows = _largest_share(job(tables))
     assert rows > 1000 and largest < rows / 4
