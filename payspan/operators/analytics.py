@@ -151,9 +151,8 @@ def employee_cumulative_wages(tables: PayrollTables) -> DataFrame:
 
 
 def _paid_entries(tables: PayrollTables, columns) -> DataFrame:
-    return distinct_hours(
-        tables.payroll_hours, not_voided() & F.col("WorkDate").isNotNull(), list(columns)
-    )
+    entries = tables.payroll_hours.where(not_voided() & F.col("WorkDate").isNotNull()).select("PayrollHoursID", *columns)
+    return distinct_hours(spread(entries, tables, ("payroll_hours",), "PayrollHoursID"))
 
 
 def employee_department_history(tables: PayrollTables) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from payspan.operators import closing, lines
+from payspan.operators import analytics, closing, lines
 from payspan.sources.tables import PayrollTables
 
 
@@ -25,8 +25,9 @@ def _largest_share(rows):
 
 @pytest.mark.parametrize("job", [
     lines.worked_lines,
+    lambda tables: analytics._paid_entries(tables, ["EmployeeID"]),
     closing.owed_changes,
-], ids=["lines", "owed"])
+], ids=["lines", "entries", "owed"])
 def test_no_task_gets_most_rows(tables, job):
     largest, rows = _largest_share(job(tables))
     assert rows > 1000 and largest < rows / 4
