@@ -6,6 +6,10 @@ other keys, and only sets of different groups go on.  Two of them that resemble
 differ from each other only where they differ from it, so they can only be similar if
 their *differences* from the centre overlap.  These are short, and mostly a variant's own; so
 variants that have grown too far apart are never paired, however many there are.
+
+Of the pairs left, most are still unlike.  Each set has *marks*, a bitmap that tells for each part of the
+element space if the set has an odd number of elements there.  Where two sets' marks differ, at least one
+element does, so pairs whose marks differ in too many places are dropped before their elements are read.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from payspan.llm.tables import stored
 
 #: Elements of a difference that are kept beside the next one, to tell the first shared one from later ones.
 BEFORE = 8
+#: The bitmap of a set that is kept beside its differences, 64 places in each column.
+MARKS = [f"mark{k}" for k in range(8)]
 
 
 def _pairs(left: str, right: str) -> list:
@@ -40,6 +46,18 @@ def _column_apart(n: Column, other_n: Column, percent: int) -> Column:
     return F.floor((n + other_n) * (100 - percent) / (100 + percent) + 1e-9)
 
 
+def marks(elements: np.ndarray) -> np.ndarray:
+    """A bit for each place that ``elements`` fall into: 1 if an odd number of them does."""
+    places = 64 * len(MARKS)
+    odd = np.bincount((elements % places).astype(np.int64), minlength=places) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _marks_apart() -> Column:
+    """How many places differ: no more than the elements that only one of the two sets has."""
+    return sum((F.bit_count(F.col(m).bitwiseXOR(F.col(f"other_{m}"))) for m in MARKS), F.lit(0))
+
+
 def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int, kind: str) -> DataFrame:
     """The rows of ``pairs`` (a, b) whose sets have an intersection of at least ``percent`` of their union."""
 
@@ -107,13 +125,13 @@ def differences(sets: DataFrame, percent: int, kind: str) -> DataFrame:
     difference: what only the set has, then what only the centre has.  A set that is linked with it
     leaves out at most ``_most_apart`` of these, so the first one both have is among them.  Of any
     other set a single row without an element.  ``size`` is the whole difference, and ``before`` are
-    the elements just before this one.
+    the elements just before this one.  ``MARKS`` are those of the whole set.
     """
 
     def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A few sets at a time, since each can have many rows.
         for batch in (whole.slice(start, 64) for whole in batches for start in range(0, len(whole), 64)):
-            size, near, at, elements, before, rows = [], [], [], [], [], []
+            size, near, at, elements, before, rows, marked = [], [], [], [], [], [], []
             for row, (n, own, centre) in enumerate(zip(batch.column(3).to_pylist(), batch.column(4), batch.column(5), strict=True)):
                 own, centre = np.frombuffer(own.as_buffer(), kind), np.frombuffer(centre.as_buffer(), kind)
                 new = np.setdiff1d(own, centre, assume_unique=True)
@@ -122,6 +140,7 @@ def differences(sets: DataFrame, percent: int, kind: str) -> DataFrame:
                 close = 3 * len(apart) <= len(own) + len(centre)
                 first = apart[: _most_apart(n, 100 * n // percent, percent) + 1] if close else apart[:1]
                 rows.append(np.full(len(first), row))
+                marked.append(marks(own))
                 size.append(np.full(len(first), len(apart)))
                 near.append(np.full(len(first), close))
                 at.append(np.arange(len(first)))
@@ -134,14 +153,16 @@ def differences(sets: DataFrame, percent: int, kind: str) -> DataFrame:
                 more = [pa.array(np.concatenate(c)) for c in (size, near, at, elements)]
                 ends = np.cumsum(np.minimum(np.concatenate(at), BEFORE))
                 lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(np.concatenate(before)))
-                yield pa.RecordBatch.from_arrays([*kept, *more, lists], names)
+                of_set = [pa.array(c).take(which) for c in np.stack(marked, axis=1)]
+                yield pa.RecordBatch.from_arrays([*kept, *more, lists, *of_set], names)
 
     signed, signed_type = (np.int32, "int") if kind == "uint32" else (np.int64, "long")
-    names = ["centre", "node", "class", "n", "size", "near", "at", "element", "before"]
+    names = ["centre", "node", "class", "n", "size", "near", "at", "element", "before", *MARKS]
     columns = sets.select("centre", "node", "class", "n", "elements", "centre_elements")
     return columns.mapInArrow(
         differ,
-        f"centre long, node long, class long, n long, size long, near boolean, at long, element long, before array<{signed_type}>",
+        f"centre long, node long, class long, n long, size long, near boolean, at long, element long, before array<{signed_type}>, "
+        + ", ".join(f"{m} long" for m in MARKS),
     )
 
 
@@ -160,14 +181,16 @@ def _other_members(members: DataFrame, classes: DataFrame, sets: DataFrame, perc
     close = apart.where("near").drop("near")
     shared = (F.col("size") + F.col("other_size") - _column_apart(F.col("n"), F.col("other_n"), percent)) / 2
     left = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
+    likely = _marks_apart() <= _column_apart(F.col("n"), F.col("other_n"), percent)
     alike = close.join(other(close, ["centre", "element"]), ["centre", "element"]).where(
-        (F.col("class") < F.col("other_class")) & (left >= shared) & ~F.arrays_overlap("before", "other_before")
+        (F.col("class") < F.col("other_class")) & (left >= shared) & ~F.arrays_overlap("before", "other_before") & likely
     )
     # A set far from its key's centre is paired with those about as far from it.
-    placed = classed.join(apart.where("at = 0").select("centre", "node", "n", "size", "near"), ["centre", "node"]).drop("centre")
+    placed = classed.join(apart.where("at = 0").select("centre", "node", "n", "size", "near", *MARKS), ["centre", "node"]).drop("centre")
     far = placed.where("NOT near").join(other(placed, ["key"]), "key").where(
         (F.col("class") != F.col("other_class"))
         & (F.abs(F.col("size") - F.col("other_size")) <= _column_apart(F.col("n"), F.col("other_n"), percent))
         & (F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent)
+        & likely
     )
     return alike.select(*_pairs("node", "other_node")).union(far.select(*_pairs("node", "other_node"))).distinct()

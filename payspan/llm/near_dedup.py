@@ -135,8 +135,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     """
     sketched = stored(sketches(docs), JOB)
     copies = stored(sketched.groupBy("digest").agg(F.min("doc_id").alias("first")), JOB)
-    copied = sketched.select("doc_id", "digest").join(copies, "digest").where("doc_id <> first")
-    copied = stored(copied.select(F.col("first").alias("a"), F.col("doc_id").alias("b")), JOB)
+    # A copy belongs where the first document with its text does, so only these are grouped.
+    texts = stored(sketched.select("doc_id", "digest").join(copies, "digest").select("doc_id", "first"), JOB)
+    ids = stored(texts.groupBy("doc_id").agg(F.min("first").alias("first")), JOB)
+    # A doc_id with several texts holds their groups together.
+    same_id = texts.join(ids.withColumnRenamed("first", "a"), "doc_id").where("first > a").select("a", F.col("first").alias("b")).distinct()
 
     originals = sketched.select("doc_id", "digest", "bands").join(
         copies.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi"
@@ -145,10 +148,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     index = originals.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node"))
     # Most documents meet no other: only the others' phrases are kept, read from the texts again.
     sets = lambda nodes: phrase_sets(docs, nodes)
-    classes = linked_groups(stored(index, JOB), copied, sets, round(100 * similarity), JOB, "uint32")
-    ids = sketched.select("doc_id").distinct()
-    return ids.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")
+    classes = linked_groups(stored(index, JOB), stored(same_id, JOB), sets, round(100 * similarity), JOB, "uint32")
+    return ids.join(classes.withColumnRenamed("node", "first"), "first", "left").select(
+        "doc_id", F.coalesce("class_id", "first").alias("class_id")
     )
 
 

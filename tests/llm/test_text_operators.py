@@ -258,6 +258,29 @@ def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypat
     assert sum(compared) < 10 * len(pages)
 
 
+def test_copies_follow_the_first_document_with_their_text(spark, monkeypatch):
+    # Invented texts; two of them share the id 7.
+    repeated, other = "one text that many pages repeat word for word", "another text under an id that is taken"
+    rows, linked = [(i, repeated) for i in range(200)] + [(7, other), (300, other)], []
+    connected = grouping.connected_components
+    monkeypatch.setattr(grouping, "connected_components", lambda links: linked.append(links.count()) or connected(links))
+    classes = near_dedup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["class_id"]) for r in classes) == [(i, 0) for i in [*range(200), 300]]
+    assert max(linked) == 1
+
+
+@pytest.mark.parametrize("kind", ["uint32", "uint64"])
+def test_marks_tell_unlike_sets_apart_but_never_similar_ones(kind):
+    rng = np.random.default_rng(5)
+    for shared, own in [(300, 0), (300, 30), (200, 150), (0, 200), (5000, 400), (0, 0)]:
+        both, left, right = (rng.integers(0, 2**32, n).astype(kind) for n in (shared, own, own))
+        a, b = np.unique(np.concatenate([both, left])), np.unique(np.concatenate([both, right]))
+        differ = sum(int(x).bit_count() for x in (grouping.marks(a) ^ grouping.marks(b)).view(np.uint64))
+        assert differ <= len(np.setxor1d(a, b))
+        if (shared, own) == (200, 150):
+            assert differ > (len(a) + len(b)) * 20 // 180  # more than sets with a similarity of 80 % have
+
+
 def test_leaked_questions_with_other_values(spark, docs, no_docs):
     question = "Yesterday the trader Anna sold 12 kg of rice and 12 kg of beans to her old neighbour near the river"
     again = question.replace("12", "35").replace("Anna", "Peter").replace("kg", "pounds")
