Typed load: count rows while they are written, and read a table again only for rows that need it

Symptom: payroll_tables_load read each large table about six times, and shuffled more data than it ever read back.
Evidence: On 8.3 million fact rows it read 49.8 million rows and wrote 292 MB of shuffle data, of which 207 MB were read. The counts came from one plan of twelve joined summaries, which took more than 1500 MB of the driver's memory.
Fix: Rows read and rows refused are counted during the write of the good rows. The second pass for the quarantine runs only if a row was refused. Ids that occur twice are found first, so whole rows are compared for these only.
Effect: at 1 GB of input CPU 885 -> 964 s, shuffle 3.18 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 2.01 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4481 -> 2570 s, shuffle 19.01 -> 2.87 GB, spill 3.85 -> 0.00 GB, read 21.39 -> 12.02 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 1074 -> 570 MB; with hot keys, at 1 GB of input CPU 1118 -> 800 s, shuffle 3.20 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 2.04 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -13,9 +13,7 @@ referenced table, by the join that Spark chooses for their size.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from payspan.sources.tables import FILLED, SCHEMAS, TABLE_NAMES, read_table
@@ -29,6 +27,8 @@ REFERENCES = {
     "AccountID": ("account_chart", "AccountID"),
 }
 
+SUMMARY_SCHEMA = "TableName string, RowsRead bigint, RowsLoaded bigint, RowsBad bigint, RepeatedRows bigint"
+
 
 def _checked(raw: dict[str, DataFrame], name: str) -> DataFrame:
     """``name`` with a ``_reasons`` array column (empty for good rows)."""
@@ -50,35 +50,35 @@ def _checked(raw: dict[str, DataFrame], name: str) -> DataFrame:
     return out.drop(*[c for c in out.columns if c.startswith("_has_")])
 
 
+def _repeated_rows(rows: DataFrame) -> int:
+    """How many of ``rows`` are equal to an earlier one."""
+    # Equal rows share their first column, so only rows that repeat it are compared whole.  Those values are
+    # found first: Spark then knows how few they are, and need not shuffle the table to join them.
+    first = rows.columns[0]
+    shared = rows.groupBy(F.col(first).alias("_id")).count().where("count > 1").select("_id").persist()
+    try:
+        if shared.count() == 0:
+            return 0
+        suspects = rows.join(shared, rows[first].eqNullSafe(shared["_id"]), "left_semi")
+        return suspects.groupBy(*rows.columns).count().agg(F.sum(F.col("count") - 1)).first()[0]
+    finally:
+        shared.unpersist()
+
+
 def load_payroll_tables(spark: SparkSession, source_root: str, out: str) -> DataFrame:
     """Load all twelve tables from ``source_root`` into ``out``; returns one summary row per table."""
     raw = {n: read_table(spark, source_root, n) for n in TABLE_NAMES}
     summaries = []
     for name in TABLE_NAMES:
-        checked = _checked(raw, name)
-        good = checked.where(F.size("_reasons") == 0).drop("_reasons")
-        bad = checked.where(F.size("_reasons") > 0).withColumn("Reason", F.array_join("_reasons", "; ")).drop("_reasons")
-        good.write.mode("errorifexists").parquet(f"{out}/tables/{name}")
-        bad.write.mode("errorifexists").parquet(f"{out}/quarantine/{name}")
-        loaded = spark.read.schema(SCHEMAS[name]).parquet(f"{out}/tables/{name}")
-        quarantined = spark.read.parquet(f"{out}/quarantine/{name}")
-        read_rows = raw[name]
-        # Equal rows share their first column, so only rows that repeat it are compared whole.
-        first = read_rows.columns[0]
-        shared = read_rows.groupBy(F.col(first).alias("_id")).count().where("count > 1")
-        suspects = read_rows.join(shared, read_rows[first].eqNullSafe(shared["_id"]), "left_semi")
-        repeats = suspects.groupBy(*read_rows.columns).count().agg(
-            F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("RepeatedRows")
-        )
-        tag = F.lit(name).alias("TableName")
-        summaries.append(
-            loaded.agg(tag, F.count(F.lit(1)).alias("RowsLoaded"))
-            .join(quarantined.agg(tag, F.count(F.lit(1)).alias("RowsBad")), "TableName")
-            .join(repeats.select(tag, "RepeatedRows"), "TableName")
-            .join(read_rows.agg(tag, F.count(F.lit(1)).alias("RowsRead")), "TableName")
-            .select(
-                "TableName", "RowsRead",
-                "RowsLoaded", "RowsBad", F.col("RepeatedRows").cast("bigint").alias("RepeatedRows"),
-            )
-        )
-    return reduce(DataFrame.unionByName, summaries)
+        checked, is_bad = _checked(raw, name), F.size("_reasons") > 0
+        # Rows are counted while the good ones are written; most tables then have no others to look for.
+        seen = Observation()
+        counted = checked.observe(seen, F.count(F.lit(1)).alias("read"), F.count_if(is_bad).alias("bad"))
+        counted.where(~is_bad).drop("_reasons").write.mode("errorifexists").parquet(f"{out}/tables/{name}")
+        read, bad = seen.get["read"], seen.get["bad"]
+        quarantined = checked.where(is_bad) if bad else checked.limit(0)
+        quarantined.withColumn("Reason", F.array_join("_reasons", "; ")).drop("_reasons").write.mode(
+            "errorifexists"
+        ).parquet(f"{out}/quarantine/{name}")
+        summaries.append((name, read, read - bad, bad, _repeated_rows(raw[name])))
+    return spark.createDataFrame(summaries, SUMMARY_SCHEMA)

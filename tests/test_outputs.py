@@ -104,6 +104,26 @@ def test_load_quarantines_bad_rows(spark, scratch):
     assert loaded == summary["payroll_journal"]["RowsLoaded"] == len(fx.JOURNAL)
 
 
+def test_load_counts_are_kept_and_not_taken_again(spark, scratch):
+    """Made-up rows: copies without an id, two different rows of one id, and no account chart at all."""
+    nameless = (None, 1, 2, fx.d(2020, 1, 9), "1.00", "10.00", False, 1)
+    other = (1, *fx.ENTRIES[0][1:4], "7.00", *fx.ENTRIES[0][5:])
+    frames = fx.frames(spark, entries=[*fx.ENTRIES, fx.ENTRIES[0], other, nameless, nameless, nameless], account_chart=[])
+    for name, df in frames.items():
+        df.write.parquet(f"{scratch}/raw/{name}.parquet")
+    summary = jobs.payroll_tables_load(spark, f"{scratch}/raw", f"{scratch}/out")
+    assert summary.inputFiles() == []
+    counts = {name: tuple(rest) for name, *rest in summary.collect()}
+    n = len(fx.ENTRIES)
+    assert counts["payroll_hours"] == (n + 5, n + 2, 3, 3)
+    assert counts["gl_account"] == (1, 0, 1, 0)
+    assert counts["account_chart"] == (0, 0, 0, 0)
+    for name, (_, loaded, bad, _) in counts.items():
+        assert spark.read.parquet(f"{scratch}/out/tables/{name}").count() == loaded
+        quarantined = spark.read.parquet(f"{scratch}/out/quarantine/{name}")
+        assert quarantined.columns == [*frames[name].columns, "Reason"] and quarantined.count() == bad
+
+
 def test_table_without_a_declared_column_is_refused(spark, scratch):
     from payspan.sources.tables import read_table
 
