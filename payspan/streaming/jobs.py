@@ -19,7 +19,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payspan.functions import dates as D
@@ -83,14 +84,25 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if fs.exists(folder) else spark.createDataFrame([], schema)
 
 
-def _entered_wages(lines: DataFrame, entries: DataFrame, tables: PayrollTables) -> DataFrame:
-    """Daily totals per department of the ``lines`` whose time entry counts."""
-    valid = entries.where(not_voided() & F.col("WorkDate").isNotNull()).select(
-        F.col("PayrollHoursID").alias("PayrollID"), "OrgStructureID", D.day_of("WorkDate").alias("WorkDay")
+def _with_entries(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """``lines`` with the org unit and day of their time entry, and whether it ``Counts`` (null without an entry).
+
+    A repeated entry repeats the line.
+    """
+    counts = F.coalesce(not_voided() & F.col("WorkDate").isNotNull(), F.lit(False))
+    found = entries.select(
+        F.col("PayrollHoursID").alias("PayrollID"), "OrgStructureID", D.day_of("WorkDate").alias("WorkDay"), counts.alias("Counts")
     )
-    # A repeated entry repeats the line.
-    found = lines.join(valid, "PayrollID", "inner").dropDuplicates(["EarningDetailID"])
-    return found.transform(with_departments, tables).groupBy("Department", "WorkDay").agg(
+    return lines.join(found, "PayrollID", "left")
+
+
+def _entered_wages(lines: DataFrame, tables: PayrollTables) -> DataFrame:
+    """Daily totals per department of the ``lines`` whose time entry counts (see :func:`_with_entries`)."""
+    # A line names one entry.  With the entry's id in the key, repeats are dropped where the join left them; numbering
+    # them takes one sort, where dropping duplicates would hash a task's lines twice.
+    copy = F.row_number().over(Window.partitionBy("PayrollID", "EarningDetailID").orderBy("WorkDay"))
+    valid = lines.where("Counts").withColumn("Copy", copy).where("Copy = 1")
+    return valid.transform(with_departments, tables).groupBy("Department", "WorkDay").agg(
         F.sum("TransactionAmount").cast(TOTAL).alias("Wages"), F.count(F.lit(1)).alias("Lines")
     )
 
@@ -109,8 +121,10 @@ def _updated_totals(stored: DataFrame, new: DataFrame, batch_id: int) -> DataFra
         F.when(~again, F.col("Batch")).alias("Batch"),
     )
     new = new.withColumn("Month", F.date_format("WorkDay", "yyyy-MM"))
-    touched = new.select("Month").union(before.where("Again").select("Month")).distinct()
-    rows = before.join(touched, "Month", "left_semi").join(new, ["Department", "WorkDay", "Month"], "full")
+    rows = before.join(new, ["Department", "WorkDay", "Month"], "full")
+    # A month has one row per department and day.  Finding the touched ones here keeps ``new`` from being summed twice.
+    touched = F.max(F.col("Lines").isNotNull() | F.col("Again")).over(Window.partitionBy("Month"))
+    rows = rows.withColumn("Touched", touched).where("Touched")
     # A sum skips nulls: days whose lines have no amount stay null.
     wages = F.coalesce(F.col("WagesBefore") + F.col("Wages"), "WagesBefore", "Wages")
     return rows.select(
@@ -140,15 +154,17 @@ def daily_wage_totals_stream(spark: SparkSession, source: StreamSource, tables:
         session, current = batch.sparkSession, tables.reopened()
         waiting, totals = f"{table_path}/waiting", f"{table_path}/totals"
         lines = batch.unionByName(_read_or_empty(session, f"{waiting}/{batch_id - 1}", WAITING_SCHEMA))
-        known = current.payroll_hours.select(F.col("PayrollHoursID").alias("PayrollID"))
-        lines.join(known, "PayrollID", "left_anti").select("EarningDetailID", "PayrollID", "TransactionAmount").write.mode(
-            "overwrite"
-        ).parquet(f"{waiting}/{batch_id}")
-        # An entry that arrives between the two look-ups must not count and wait as well.
-        still = session.read.schema(WAITING_SCHEMA).parquet(f"{waiting}/{batch_id}").select("EarningDetailID")
-        new = _entered_wages(lines.join(still, "EarningDetailID", "left_anti"), current.payroll_hours, current)
-        stored = _read_or_empty(session, totals, TOTALS_SCHEMA)
-        _overwrite_partitions(totals, "Month")(_updated_totals(stored, new, batch_id), batch_id)
+        # Both outputs come from one look-up.  It is kept on disk, as a micro-batch may hold more than memory does.
+        found = _with_entries(lines, current.payroll_hours).persist(StorageLevel.DISK_ONLY)
+        try:
+            found.where("Counts IS NULL").select("EarningDetailID", "PayrollID", "TransactionAmount").write.mode(
+                "overwrite"
+            ).parquet(f"{waiting}/{batch_id}")
+            stored = _read_or_empty(session, totals, TOTALS_SCHEMA)
+            new = _entered_wages(found, current)
+            _overwrite_partitions(totals, "Month")(_updated_totals(stored, new, batch_id), batch_id)
+        finally:
+            found.unpersist()
         made.append(f"{waiting}/{batch_id}")
         if len(made) > 2:  # a micro-batch reads the one before, also when it is run again
             fs, oldest = _folder(session, made.pop(0))
@@ -171,7 +187,7 @@ def read_daily_wage_totals(spark: SparkSession, tables: PayrollTables, table_pat
     last = max((int(f.getPath().getName()) for f in fs.listStatus(folder)), default=-1) if fs.exists(folder) else -1
     waiting = _read_or_empty(spark, f"{table_path}/waiting/{last}", WAITING_SCHEMA)
     current = tables.reopened()
-    late = _entered_wages(waiting, current.payroll_hours, current)
+    late = _entered_wages(_with_entries(waiting, current.payroll_hours), current)
     return totals.select("Department", "WorkDay", "Wages", "Lines").unionByName(late).groupBy("Department", "WorkDay").agg(
         F.sum("Wages").cast(TOTAL).alias("Wages"), F.sum("Lines").alias("Lines")
     )

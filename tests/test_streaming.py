@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+import edge_fixture as fx
 from oracle import assert_same, duck
 from payspan.operators.reference_sql import reference_sql
 from payspan.plans import jobs
@@ -76,6 +77,32 @@ def test_daily_totals_count_a_repeated_micro_batch_once(spark):
     assert got == {("A", day): (money("35"), 4), ("A", other): (None, 0), ("B", day): (money("4"), 2)}
 
 
+def test_daily_totals_sum_new_lines_once(spark):
+    new = spark.range(3).selectExpr("'A' AS Department", "timestamp_ntz'2024-03-01' AS WorkDay", "CAST(id AS decimal(28,2)) AS Wages", "id AS Lines")
+    updated = S._updated_totals(spark.createDataFrame([], S.TOTALS_SCHEMA), new, 0)
+    assert updated._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+
+
+def test_daily_totals_of_odd_entries(spark, scratch):
+    """Made-up entries: copies that differ, a voided one, one without a day, and one that never comes."""
+    day = fx.d(2024, 3, 1, 9)
+    entry = lambda i, voided, worked=day: (i, 1, 1, 1, worked, None, voided, day, None)
+    line = lambda i, entry, amount: (i, entry, 1, 1, 0, 1, "REG", fx.money(amount))
+    frames = fx.frames(
+        spark,
+        payroll_hours=[entry(1, True), entry(1, False), entry(1, False), entry(2, True), entry(3, None), entry(4, False, None), entry(5, False)],
+        earning_detail=[line(1, 1, "10.00"), line(1, 1, "10.00"), line(2, 1, None), line(3, 2, "1.00"), line(4, 3, "2.00"),
+                        line(5, 4, "4.00"), line(6, 5, "20.00"), line(7, 6, "8.00"), line(8, None, "16.00"), line(None, 5, "40.00")],
+    )
+    frames["earning_detail"].write.parquet(f"{scratch}/lines")
+    tables, table = PayrollTables.of(frames), f"{scratch}/table"
+    S.daily_wage_totals_stream(spark, S.StreamSource(f"{scratch}/lines"), tables, table, f"{scratch}/checkpoint")
+    totals = [tuple(r) for r in S.read_daily_wage_totals(spark, tables, table).collect()]
+    assert totals == [("10 - Field", dt.datetime(2024, 3, 1), Decimal("70.00"), 4)]
+    waiting = spark.read.schema(S.WAITING_SCHEMA).option("recursiveFileLookup", True).parquet(f"{table}/waiting")
+    assert {tuple(r) for r in waiting.collect()} == {(7, 6, Decimal("8.00"))}
+
+
 def test_late_alerts_land_once_across_restarts(spark, root, scratch):
     tables = PayrollTables.parquet(spark, root)
     watched = os.path.join(scratch, "incoming")
